@@ -1,0 +1,24 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A lookup side is broadcast only when it provably holds at most this many rows.
+LOOKUP_MAX_ROWS = 1_000_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` rows."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when its size is proven small, else leave the choice to Spark.
+
+    A broadcast side is copied to every executor, so it must not grow with the data. The check
+    is bounded: it stops reading after ``max_rows + 1`` rows. Beyond the bound the join stays a
+    shuffled join, which adaptive execution may still turn into a broadcast from runtime sizes.
+    """
+    return F.broadcast(df) if has_at_most(df, max_rows) else df
