@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.columns import nonzero_flag
+from ordermart.operators.marts import DIM_CUSTOMERS_SQL, DIM_SELLERS_SQL, FACT_SALES_SQL
 
 
 @dataclass(frozen=True)
@@ -159,3 +160,58 @@ def check_suite(models: Mapping[str, DataFrame], tests: Sequence[DataTest] = DEC
         nonzero_flag("failures").alias("should_warn"),
         nonzero_flag("failures").alias("should_error"),
     )
+
+
+# Reference SQL (DuckDB dialect, over the raw tables by name) stating what each test returns.
+
+_DIM_CUSTOMERS = f"({DIM_CUSTOMERS_SQL})"
+_DIM_SELLERS = f"({DIM_SELLERS_SQL})"
+_FACT_SALES = f"({FACT_SALES_SQL})"
+
+NOT_NULL_DIM_CUSTOMERS_CUSTOMER_ID_SQL = f"SELECT customer_id FROM {_DIM_CUSTOMERS} d WHERE customer_id IS NULL"
+NOT_NULL_DIM_SELLERS_SELLER_ID_SQL = f"SELECT seller_id FROM {_DIM_SELLERS} d WHERE seller_id IS NULL"
+NOT_NULL_FACT_SALES_ORDER_ID_SQL = f"SELECT order_id FROM {_FACT_SALES} f WHERE order_id IS NULL"
+NOT_NULL_FACT_SALES_CUSTOMER_ID_SQL = f"SELECT customer_id FROM {_FACT_SALES} f WHERE customer_id IS NULL"
+NOT_NULL_FACT_SALES_SELLER_ID_SQL = f"SELECT seller_id FROM {_FACT_SALES} f WHERE seller_id IS NULL"
+NOT_NULL_FACT_SALES_PRICE_SQL = f"SELECT price FROM {_FACT_SALES} f WHERE price IS NULL"
+
+UNIQUE_DIM_CUSTOMERS_CUSTOMER_ID_SQL = f"""
+SELECT customer_id AS unique_field, count(*) AS n_records
+FROM {_DIM_CUSTOMERS} d WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(*) > 1"""
+
+UNIQUE_DIM_SELLERS_SELLER_ID_SQL = f"""
+SELECT seller_id AS unique_field, count(*) AS n_records
+FROM {_DIM_SELLERS} d WHERE seller_id IS NOT NULL GROUP BY seller_id HAVING count(*) > 1"""
+
+RELATIONSHIPS_FACT_SALES_CUSTOMER_ID_SQL = f"""
+SELECT f.customer_id AS from_field
+FROM {_FACT_SALES} f LEFT JOIN {_DIM_CUSTOMERS} d ON f.customer_id = d.customer_id
+WHERE f.customer_id IS NOT NULL AND d.customer_id IS NULL"""
+
+RELATIONSHIPS_FACT_SALES_SELLER_ID_SQL = f"""
+SELECT f.seller_id AS from_field
+FROM {_FACT_SALES} f LEFT JOIN (SELECT DISTINCT seller_id FROM {_DIM_SELLERS} d0) d ON f.seller_id = d.seller_id
+WHERE f.seller_id IS NOT NULL AND d.seller_id IS NULL"""
+
+CHECK_VERDICT_FACT_SALES_PRICE_SQL = f"""
+SELECT count(*) AS failures, count(*) <> 0 AS should_warn, count(*) <> 0 AS should_error
+FROM ({NOT_NULL_FACT_SALES_PRICE_SQL}) t"""
+
+CHECK_SUITE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS test_name, count(*) AS failures,
+       CASE WHEN count(*) = 0 THEN 'pass' ELSE 'fail' END AS status,
+       count(*) <> 0 AS should_warn, count(*) <> 0 AS should_error
+FROM ({sql}) t"""
+    for name, sql in (
+        ("not_null_dim_customers_customer_id", NOT_NULL_DIM_CUSTOMERS_CUSTOMER_ID_SQL),
+        ("unique_dim_customers_customer_id", UNIQUE_DIM_CUSTOMERS_CUSTOMER_ID_SQL),
+        ("not_null_dim_sellers_seller_id", NOT_NULL_DIM_SELLERS_SELLER_ID_SQL),
+        ("unique_dim_sellers_seller_id", UNIQUE_DIM_SELLERS_SELLER_ID_SQL),
+        ("not_null_fact_sales_order_id", NOT_NULL_FACT_SALES_ORDER_ID_SQL),
+        ("not_null_fact_sales_customer_id", NOT_NULL_FACT_SALES_CUSTOMER_ID_SQL),
+        ("not_null_fact_sales_seller_id", NOT_NULL_FACT_SALES_SELLER_ID_SQL),
+        ("not_null_fact_sales_price", NOT_NULL_FACT_SALES_PRICE_SQL),
+        ("relationships_fact_sales_customer_id", RELATIONSHIPS_FACT_SALES_CUSTOMER_ID_SQL),
+        ("relationships_fact_sales_seller_id", RELATIONSHIPS_FACT_SALES_SELLER_ID_SQL),
+    )
+)

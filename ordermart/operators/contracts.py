@@ -228,3 +228,69 @@ def contract_gate(
     return spark.createDataFrame(
         [(table_name, True, 0, True)], "table_name string, has_contract boolean, failures bigint, passed boolean"
     )
+
+
+# Reference SQL (DuckDB dialect) for the orders contract over the raw orders table; column
+# presence and types come from the catalog's information schema.
+
+_ORDER_CONTRACT_COLUMNS = "('order_id', 1), ('customer_id', 2), ('order_status', 3), ('order_purchase_timestamp', 4)"
+_ALLOWED_STATUSES = "('delivered', 'shipped', 'canceled', 'invoiced', 'processing', 'unavailable', 'approved', 'created')"
+_DUCKDB_TO_SPARK_TYPE = """CASE i.data_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint'
+       WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+       WHEN 'DATE' THEN 'date' WHEN 'BOOLEAN' THEN 'boolean' ELSE lower(i.data_type) END"""
+
+CONTRACT_REQUIRED_SQL = f"""
+SELECT c.column_name, i.column_name IS NOT NULL AS present,
+       CASE WHEN i.column_name IS NOT NULL THEN 0 ELSE (SELECT count(*) FROM raw_orders) END AS failures
+FROM (VALUES {_ORDER_CONTRACT_COLUMNS}) c(column_name, pos)
+LEFT JOIN information_schema.columns i ON i.table_name = 'raw_orders' AND i.column_name = c.column_name"""
+
+CONTRACT_TYPES_SQL = f"""
+SELECT c.column_name, 'string' AS declared_type,
+       {_DUCKDB_TO_SPARK_TYPE} AS actual_type,
+       0 AS failures
+FROM (VALUES {_ORDER_CONTRACT_COLUMNS}) c(column_name, pos)
+LEFT JOIN information_schema.columns i ON i.table_name = 'raw_orders' AND i.column_name = c.column_name"""
+
+CONTRACT_ENUM_SQL = f"""
+SELECT order_status, count(*) AS n_rows
+FROM raw_orders
+WHERE order_status IS NULL OR order_status NOT IN {_ALLOWED_STATUSES}
+GROUP BY order_status"""
+
+CONTRACT_VIOLATIONS_SQL = f"""
+SELECT 'raw_orders' AS table_name, 'required' AS rule, column_name, failures FROM ({CONTRACT_REQUIRED_SQL}) r
+UNION ALL
+SELECT 'raw_orders', 'type', column_name, failures FROM ({CONTRACT_TYPES_SQL}) t
+UNION ALL
+SELECT 'raw_orders', 'enum', 'order_status', coalesce(sum(n_rows), 0) FROM ({CONTRACT_ENUM_SQL}) e"""
+
+CONTRACT_GATE_SQL = f"""
+SELECT 'raw_orders' AS table_name, true AS has_contract, sum(failures) AS failures,
+       sum(failures) = 0 AS passed
+FROM ({CONTRACT_VIOLATIONS_SQL}) v
+UNION ALL
+SELECT t, false, 0, true FROM (VALUES ('raw_customers'), ('raw_order_items'), ('raw_order_payments'),
+    ('raw_order_reviews'), ('raw_products'), ('raw_product_category_name_translation'),
+    ('raw_sellers'), ('raw_geolocation')) n(t)"""
+
+CONTRACT_GATE_STRICT_SQL = f"""
+WITH n AS (SELECT count(*) AS n FROM raw_orders),
+typed AS (
+    SELECT c.column_name, i.column_name IS NOT NULL AS present, i.data_type
+    FROM (VALUES {_ORDER_CONTRACT_COLUMNS}) c(column_name, pos)
+    LEFT JOIN information_schema.columns i ON i.table_name = 'raw_orders' AND i.column_name = c.column_name
+),
+rules AS (
+    SELECT CASE WHEN present THEN 0 ELSE greatest(n.n, 1) END AS failures FROM typed, n
+    UNION ALL
+    SELECT CASE WHEN present AND data_type <> 'VARCHAR' THEN greatest(n.n, 1) ELSE 0 END FROM typed, n
+    UNION ALL
+    SELECT count(*) FROM raw_orders WHERE order_status IS NULL OR order_status NOT IN {_ALLOWED_STATUSES}
+)
+SELECT 'raw_orders' AS table_name, true AS has_contract, sum(failures) AS failures, sum(failures) = 0 AS passed
+FROM rules
+UNION ALL
+SELECT t, false, 0, true FROM (VALUES ('raw_customers'), ('raw_order_items'), ('raw_order_payments'),
+    ('raw_order_reviews'), ('raw_products'), ('raw_product_category_name_translation'),
+    ('raw_sellers'), ('raw_geolocation')) n(t)"""

@@ -11,6 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.joins import broadcast_if_small
+from ordermart.operators.staging import (
+    STG_CATEGORY_TRANSLATIONS_SQL,
+    STG_CUSTOMERS_SQL,
+    STG_ORDER_ITEMS_SQL,
+    STG_ORDER_PAYMENTS_SQL,
+    STG_ORDER_REVIEWS_SQL,
+    STG_ORDERS_SQL,
+    STG_PRODUCTS_SQL,
+    STG_SELLERS_SQL,
+)
 
 FACT_SALES_COLUMNS = (
     "order_id",
@@ -109,3 +119,34 @@ def fact_reviews(stg_order_reviews: DataFrame, stg_orders: DataFrame) -> DataFra
         F.col("r.review_creation_ts").alias("review_creation_ts"),
         F.col("r.review_answer_ts").alias("review_answer_ts"),
     )
+
+
+# Reference SQL (DuckDB dialect, over the raw tables by name) stating what each mart holds.
+
+DIM_CUSTOMERS_SQL = f"SELECT DISTINCT * FROM ({STG_CUSTOMERS_SQL}) c"
+
+DIM_SELLERS_SQL = f"SELECT DISTINCT * FROM ({STG_SELLERS_SQL}) s"
+
+DIM_PRODUCTS_SQL = f"""
+SELECT p.product_id,
+       COALESCE(t.product_category_name_english, p.product_category_name, 'unknown') AS category_name,
+       p.product_weight_g, p.product_length_cm, p.product_height_cm, p.product_width_cm
+FROM ({STG_PRODUCTS_SQL}) p
+LEFT JOIN ({STG_CATEGORY_TRANSLATIONS_SQL}) t ON p.product_category_name = t.product_category_name"""
+
+FACT_SALES_SQL = f"""
+SELECT i.order_id, i.order_item_id, o.customer_id, i.product_id, i.seller_id,
+       o.purchase_ts, o.delivered_ts, o.updated_at, i.price, i.freight_value, i.total_item_value
+FROM ({STG_ORDER_ITEMS_SQL}) i
+JOIN ({STG_ORDERS_SQL}) o ON i.order_id = o.order_id"""
+
+FACT_PAYMENTS_SQL = f"""
+SELECT p.order_id, o.customer_id, p.payment_sequential, p.payment_type, p.payment_installments,
+       p.payment_value, o.purchase_ts
+FROM ({STG_ORDER_PAYMENTS_SQL}) p
+JOIN ({STG_ORDERS_SQL}) o ON p.order_id = o.order_id"""
+
+FACT_REVIEWS_SQL = f"""
+SELECT r.review_id, r.order_id, o.customer_id, r.review_score, r.review_creation_ts, r.review_answer_ts
+FROM ({STG_ORDER_REVIEWS_SQL}) r
+JOIN ({STG_ORDERS_SQL}) o ON r.order_id = o.order_id"""

@@ -13,7 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_ONE = F.lit(1)
+from ordermart.tables import RAW_COLUMNS
+
 
 # Declared relations between raw tables: (child table, child column, parent table, parent column).
 RAW_RELATIONS: tuple[tuple[str, str, str, str], ...] = (
@@ -49,12 +50,12 @@ def orphan_counts(child: DataFrame, column: str, parent: DataFrame, parent_colum
     The child is reduced to ``(value, rows)`` before the anti join, so the join shuffles distinct
     values only and a hot value travels as one row.
     """
-    values = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("__v")).agg(F.count(_ONE).alias("__n"))
+    values = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("__v")).agg(F.count(F.lit(1)).alias("__n"))
     parents = parent.select(F.col(parent_column).alias("__p"))
     orphans = values.join(parents, F.col("__v") == F.col("__p"), "left_anti")
     return orphans.agg(
         F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("orphan_rows"),
-        F.count(_ONE).alias("orphan_values"),
+        F.count(F.lit(1)).alias("orphan_values"),
     )
 
 
@@ -71,10 +72,10 @@ def orphan_rows_report(tables: Mapping[str, DataFrame], relations=RAW_RELATIONS)
 
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """``(n_rows, n_distinct, repeated_rows)`` over whole rows; NULLs compare equal."""
-    groups = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(_ONE).alias("__n"))
+    groups = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("__n"))
     return groups.agg(
         F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("n_rows"),
-        F.count(_ONE).alias("n_distinct"),
+        F.count(F.lit(1)).alias("n_distinct"),
     ).withColumn("repeated_rows", F.col("n_rows") - F.col("n_distinct"))
 
 
@@ -85,7 +86,7 @@ def duplicate_rows_report(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def key_uniqueness(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``(null_keys, repeated_keys, rows_in_repeats)`` for the key ``keys``."""
-    groups = df.groupBy(*keys).agg(F.count(_ONE).alias("__n"))
+    groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
     any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
     repeated = ~any_null & (F.col("__n") >= 2)
     return groups.agg(
@@ -107,7 +108,7 @@ def raw_key_uniqueness(tables: Mapping[str, DataFrame], keys=RAW_KEYS) -> DataFr
 
 def null_profile_of(df: DataFrame, table_name: str) -> DataFrame:
     """``(table_name, column_name, n_rows, n_nulls)`` per column, from one pass over ``df``."""
-    aggs = [F.count(_ONE).alias("__n")] + [F.count_if(F.col(f"`{c}`").isNull()).alias(f"__null_{i}") for i, c in enumerate(df.columns)]
+    aggs = [F.count(F.lit(1)).alias("__n")] + [F.count_if(F.col(f"`{c}`").isNull()).alias(f"__null_{i}") for i, c in enumerate(df.columns)]
     rows = [
         F.struct(
             F.lit(table_name).alias("table_name"),
@@ -123,3 +124,35 @@ def null_profile_of(df: DataFrame, table_name: str) -> DataFrame:
 def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """NULL counts of every column of every table; one pass per table."""
     return _union([null_profile_of(df, n) for n, df in tables.items()])
+
+
+# Reference SQL (DuckDB dialect, over the raw tables by name) stating what each report returns.
+
+ORPHAN_ROWS_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS child_table, '{cc}' AS child_column, '{p}' AS parent_table,
+       count(*) AS orphan_rows, count(DISTINCT x.{cc}) AS orphan_values
+FROM {c} x WHERE x.{cc} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {p} y WHERE y.{pc} = x.{cc})"""
+    for c, cc, p, pc in RAW_RELATIONS
+)
+
+DUPLICATE_ROWS_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS n_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM {t}) d) AS n_distinct,
+       (SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t}) d) AS repeated_rows"""
+    for t in RAW_COLUMNS
+)
+
+RAW_KEY_UNIQUENESS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{", ".join(k)}' AS key_columns,
+       (SELECT count(*) FROM {t} WHERE {" OR ".join(f"{c} IS NULL" for c in k)}) AS null_keys,
+       count(*) AS repeated_keys, coalesce(sum(n), 0) AS rows_in_repeats
+FROM (SELECT count(*) AS n FROM {t} WHERE {" AND ".join(f"{c} IS NOT NULL" for c in k)}
+      GROUP BY {", ".join(k)} HAVING count(*) > 1) g"""
+    for t, k in RAW_KEYS
+)
+
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS n_rows, count(*) - count({c}) AS n_nulls FROM {t}"
+    for t, cols in RAW_COLUMNS.items()
+    for c, _ in cols
+)

@@ -13,8 +13,15 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.columns import month_start, to_timestamp_ntz
+from ordermart.operators.marts import (
+    DIM_CUSTOMERS_SQL,
+    DIM_PRODUCTS_SQL,
+    FACT_PAYMENTS_SQL,
+    FACT_REVIEWS_SQL,
+    FACT_SALES_SQL,
+)
+from ordermart.operators.staging import STG_GEOLOCATION_SQL, STG_ORDERS_SQL
 
-_ONE = F.lit(1)
 
 
 def _distinct_orders() -> F.Column:
@@ -24,7 +31,7 @@ def _distinct_orders() -> F.Column:
 def sales_by_month(fact: DataFrame) -> DataFrame:
     """Items, orders, revenue, freight and total value per purchase month (NULL month kept)."""
     return fact.groupBy(month_start("purchase_ts").alias("month")).agg(
-        F.count(_ONE).alias("n_items"),
+        F.count(F.lit(1)).alias("n_items"),
         _distinct_orders(),
         F.sum("price").alias("revenue"),
         F.sum("freight_value").alias("freight"),
@@ -43,14 +50,14 @@ def sales_by_category(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
     return (
         _attach(fact, dim_products, "product_id", "category_name")
         .groupBy("category_name")
-        .agg(F.count(_ONE).alias("n_items"), _distinct_orders(), F.sum("price").alias("revenue"))
+        .agg(F.count(F.lit(1)).alias("n_items"), _distinct_orders(), F.sum("price").alias("revenue"))
     )
 
 
 def seller_sales(fact: DataFrame) -> DataFrame:
     """Items, orders, revenue and freight per seller (NULL seller kept)."""
     return fact.groupBy("seller_id").agg(
-        F.count(_ONE).alias("n_items"),
+        F.count(F.lit(1)).alias("n_items"),
         _distinct_orders(),
         F.sum("price").alias("revenue"),
         F.sum("freight_value").alias("freight"),
@@ -62,7 +69,7 @@ def customer_state_sales(fact: DataFrame, dim_customers: DataFrame) -> DataFrame
     return (
         _attach(fact, dim_customers, "customer_id", "state")
         .groupBy("state")
-        .agg(F.count(_ONE).alias("n_items"), _distinct_orders(), F.sum("price").alias("revenue"))
+        .agg(F.count(F.lit(1)).alias("n_items"), _distinct_orders(), F.sum("price").alias("revenue"))
     )
 
 
@@ -75,7 +82,7 @@ def top_products_by_category(fact: DataFrame, dim_products: DataFrame, k: int =
     revenue = (
         fact.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
-        .agg(F.sum("price").alias("revenue"), F.count(_ONE).alias("n_items"))
+        .agg(F.sum("price").alias("revenue"), F.count(F.lit(1)).alias("n_items"))
         .where(F.col("revenue").isNotNull())
     )
     pairs = dim_products.select("product_id", "category_name").distinct()
@@ -124,7 +131,7 @@ def active_buyers_by_month_approx(stg_orders: DataFrame, raw_customers: DataFram
 def payment_mix(fact_payments: DataFrame) -> DataFrame:
     """Payments, orders, total value and mean instalments per payment type."""
     return fact_payments.groupBy("payment_type").agg(
-        F.count(_ONE).alias("n_payments"),
+        F.count(F.lit(1)).alias("n_payments"),
         _distinct_orders(),
         F.sum("payment_value").alias("total_value"),
         F.avg("payment_installments").alias("avg_installments"),
@@ -136,7 +143,7 @@ def review_score_summary(fact_reviews: DataFrame) -> DataFrame:
     scored = F.count("review_score")
     low = F.count_if(F.col("review_score").isin(1, 2))
     return fact_reviews.groupBy(month_start("review_creation_ts").alias("month")).agg(
-        F.count(_ONE).alias("n_reviews"),
+        F.count(F.lit(1)).alias("n_reviews"),
         F.avg("review_score").alias("avg_score"),
         F.when(scored > 0, low / scored).alias("low_share"),
     )
@@ -156,7 +163,7 @@ def delivery_performance(raw_orders: DataFrame) -> DataFrame:
     )
     seconds = F.expr("timestampdiff(SECOND, purchase_ts, delivered_ts)")
     return orders.groupBy(month_start("purchase_ts").alias("month")).agg(
-        F.count(_ONE).alias("n_orders"),
+        F.count(F.lit(1)).alias("n_orders"),
         F.avg(seconds / F.lit(86400.0)).alias("avg_delivery_days"),
         F.count_if(F.col("delivered_ts") > F.col("estimated_ts")).alias("late_orders"),
     )
@@ -171,7 +178,7 @@ def seller_review_scores(fact: DataFrame, fact_reviews: DataFrame) -> DataFrame:
         .groupBy("seller_id")
         .agg(
             _distinct_orders(),
-            F.count(_ONE).alias("n_reviews"),
+            F.count(F.lit(1)).alias("n_reviews"),
             F.avg("review_score").alias("avg_score"),
         )
     )
@@ -180,7 +187,7 @@ def seller_review_scores(fact: DataFrame, fact_reviews: DataFrame) -> DataFrame:
 def geolocation_centroids(stg_geolocation: DataFrame) -> DataFrame:
     """Points and mean latitude and longitude per zip prefix (NULL zip kept)."""
     return stg_geolocation.groupBy("zip_code").agg(
-        F.count(_ONE).alias("n_points"), F.avg("lat").alias("lat"), F.avg("lng").alias("lng")
+        F.count(F.lit(1)).alias("n_points"), F.avg("lat").alias("lat"), F.avg("lng").alias("lng")
     )
 
 
@@ -194,14 +201,14 @@ def order_value_reconciliation(raw_order_items: DataFrame, raw_order_payments: D
         raw_order_items.where(F.col("order_id").isNotNull())
         .groupBy("order_id")
         .agg(
-            F.count(_ONE).alias("n_items"),
+            F.count(F.lit(1)).alias("n_items"),
             F.sum(F.col("price").cast("double") + F.col("freight_value").cast("double")).alias("items_total"),
         )
     )
     payments = (
         raw_order_payments.where(F.col("order_id").isNotNull())
         .groupBy("order_id")
-        .agg(F.count(_ONE).alias("n_payments"), F.sum(F.col("payment_value").cast("double")).alias("payments_total"))
+        .agg(F.count(F.lit(1)).alias("n_payments"), F.sum(F.col("payment_value").cast("double")).alias("payments_total"))
     )
     return items.join(payments, "order_id", "full_outer").select(
         "order_id",
@@ -211,3 +218,110 @@ def order_value_reconciliation(raw_order_items: DataFrame, raw_order_payments: D
         "payments_total",
         (F.col("payments_total") - F.col("items_total")).alias("difference"),
     )
+
+
+# Reference SQL (DuckDB dialect, over the raw tables by name) stating what each report returns.
+
+_FACT = f"({FACT_SALES_SQL})"
+_PRODUCTS = f"({DIM_PRODUCTS_SQL})"
+
+SALES_BY_MONTH_SQL = f"""
+SELECT CAST(date_trunc('month', purchase_ts) AS DATE) AS month, count(*) AS n_items,
+       count(DISTINCT order_id) AS n_orders, sum(price) AS revenue, sum(freight_value) AS freight,
+       sum(total_item_value) AS total_value
+FROM {_FACT} f GROUP BY 1"""
+
+SALES_BY_CATEGORY_SQL = f"""
+SELECT p.category_name, count(*) AS n_items, count(DISTINCT f.order_id) AS n_orders, sum(f.price) AS revenue
+FROM {_FACT} f LEFT JOIN (SELECT DISTINCT product_id, category_name FROM {_PRODUCTS} d) p
+  ON f.product_id = p.product_id
+GROUP BY p.category_name"""
+
+SELLER_SALES_SQL = f"""
+SELECT seller_id, count(*) AS n_items, count(DISTINCT order_id) AS n_orders, sum(price) AS revenue,
+       sum(freight_value) AS freight
+FROM {_FACT} f GROUP BY seller_id"""
+
+CUSTOMER_STATE_SALES_SQL = f"""
+SELECT c.state, count(*) AS n_items, count(DISTINCT f.order_id) AS n_orders, sum(f.price) AS revenue
+FROM {_FACT} f LEFT JOIN (SELECT DISTINCT customer_id, state FROM ({DIM_CUSTOMERS_SQL}) d) c
+  ON f.customer_id = c.customer_id
+GROUP BY c.state"""
+
+TOP_PRODUCTS_BY_CATEGORY_SQL = f"""
+WITH revenue AS (
+    SELECT product_id, sum(price) AS revenue, count(*) AS n_items
+    FROM {_FACT} f WHERE product_id IS NOT NULL GROUP BY product_id HAVING sum(price) IS NOT NULL
+), ranked AS (
+    SELECT p.category_name, r.product_id, r.revenue, r.n_items,
+           row_number() OVER (PARTITION BY p.category_name ORDER BY r.revenue DESC, r.product_id ASC) AS rank
+    FROM revenue r JOIN (SELECT DISTINCT product_id, category_name FROM {_PRODUCTS} d) p
+      ON r.product_id = p.product_id
+)
+SELECT category_name, rank, product_id, revenue, n_items FROM ranked WHERE rank <= 10"""
+
+_ACCOUNTS = """(SELECT DISTINCT customer_id, customer_unique_id FROM raw_customers
+   WHERE customer_id IS NOT NULL AND customer_unique_id IS NOT NULL)"""
+
+REPEAT_CUSTOMERS_SQL = f"""
+SELECT a.customer_unique_id, count(DISTINCT o.order_id) AS n_orders,
+       min(o.purchase_ts) AS first_purchase_ts, max(o.purchase_ts) AS last_purchase_ts
+FROM ({STG_ORDERS_SQL}) o JOIN {_ACCOUNTS} a ON o.customer_id = a.customer_id
+WHERE o.order_id IS NOT NULL
+GROUP BY a.customer_unique_id HAVING count(DISTINCT o.order_id) >= 2"""
+
+ACTIVE_BUYERS_BY_MONTH_SQL = f"""
+SELECT CAST(date_trunc('month', o.purchase_ts) AS DATE) AS month,
+       CAST(count(DISTINCT a.customer_unique_id) AS DOUBLE) AS approx_buyers
+FROM ({STG_ORDERS_SQL}) o JOIN {_ACCOUNTS} a ON o.customer_id = a.customer_id
+WHERE o.purchase_ts IS NOT NULL
+GROUP BY 1"""
+
+PAYMENT_MIX_SQL = f"""
+SELECT payment_type, count(*) AS n_payments, count(DISTINCT order_id) AS n_orders,
+       sum(payment_value) AS total_value, avg(payment_installments) AS avg_installments
+FROM ({FACT_PAYMENTS_SQL}) p GROUP BY payment_type"""
+
+REVIEW_SCORE_SUMMARY_SQL = f"""
+SELECT CAST(date_trunc('month', review_creation_ts) AS DATE) AS month, count(*) AS n_reviews,
+       avg(review_score) AS avg_score,
+       CASE WHEN count(review_score) > 0
+            THEN count(*) FILTER (WHERE review_score IN (1, 2)) / count(review_score) END AS low_share
+FROM ({FACT_REVIEWS_SQL}) r GROUP BY 1"""
+
+DELIVERY_PERFORMANCE_SQL = """
+WITH o AS (
+    SELECT CAST(order_purchase_timestamp AS TIMESTAMP) AS purchase_ts,
+           CAST(order_delivered_customer_date AS TIMESTAMP) AS delivered_ts,
+           CAST(order_estimated_delivery_date AS TIMESTAMP) AS estimated_ts
+    FROM raw_orders WHERE order_status = 'delivered'
+)
+SELECT CAST(date_trunc('month', purchase_ts) AS DATE) AS month, count(*) AS n_orders,
+       avg((epoch(delivered_ts) - epoch(purchase_ts)) / 86400.0) AS avg_delivery_days,
+       count(*) FILTER (WHERE delivered_ts > estimated_ts) AS late_orders
+FROM o WHERE purchase_ts IS NOT NULL AND delivered_ts IS NOT NULL
+GROUP BY 1"""
+
+SELLER_REVIEW_SCORES_SQL = f"""
+WITH pairs AS (SELECT DISTINCT seller_id, order_id FROM {_FACT} f WHERE seller_id IS NOT NULL)
+SELECT p.seller_id, count(DISTINCT p.order_id) AS n_orders, count(*) AS n_reviews,
+       avg(r.review_score) AS avg_score
+FROM pairs p JOIN ({FACT_REVIEWS_SQL}) r ON p.order_id = r.order_id
+GROUP BY p.seller_id"""
+
+GEOLOCATION_CENTROIDS_SQL = f"""
+SELECT zip_code, count(*) AS n_points, avg(lat) AS lat, avg(lng) AS lng
+FROM ({STG_GEOLOCATION_SQL}) g GROUP BY zip_code"""
+
+ORDER_VALUE_RECONCILIATION_SQL = """
+WITH i AS (
+    SELECT order_id, count(*) AS n_items, sum(price + freight_value) AS items_total
+    FROM raw_order_items WHERE order_id IS NOT NULL GROUP BY order_id
+), p AS (
+    SELECT order_id, count(*) AS n_payments, sum(payment_value) AS payments_total
+    FROM raw_order_payments WHERE order_id IS NOT NULL GROUP BY order_id
+)
+SELECT coalesce(i.order_id, p.order_id) AS order_id, coalesce(i.n_items, 0) AS n_items, i.items_total,
+       coalesce(p.n_payments, 0) AS n_payments, p.payments_total,
+       p.payments_total - i.items_total AS difference
+FROM i FULL OUTER JOIN p ON i.order_id = p.order_id"""

@@ -167,3 +167,55 @@ def stg_order_payments(raw_order_payments: DataFrame) -> DataFrame:
 
 def stg_order_reviews(raw_order_reviews: DataFrame) -> DataFrame:
     return stage("stg_order_reviews", raw_order_reviews)
+
+
+# Reference SQL (DuckDB dialect, over the raw tables by name) stating what each staging model
+# returns; the tests compare the models with it.
+
+STG_CUSTOMERS_SQL = """
+SELECT customer_id, customer_unique_id, customer_zip_code_prefix AS zip_code,
+       customer_city AS city, customer_state AS state
+FROM raw_customers"""
+
+STG_SELLERS_SQL = """
+SELECT seller_id, seller_zip_code_prefix AS zip_code, seller_city AS city, seller_state AS state
+FROM raw_sellers"""
+
+STG_GEOLOCATION_SQL = """
+SELECT geolocation_zip_code_prefix AS zip_code, geolocation_lat AS lat, geolocation_lng AS lng,
+       geolocation_city AS city, geolocation_state AS state
+FROM raw_geolocation"""
+
+STG_PRODUCTS_SQL = """
+SELECT product_id, product_category_name, product_weight_g, product_length_cm,
+       product_height_cm, product_width_cm
+FROM raw_products"""
+
+STG_CATEGORY_TRANSLATIONS_SQL = """
+SELECT product_category_name, product_category_name_english
+FROM raw_product_category_name_translation"""
+
+STG_ORDERS_SQL = """
+SELECT order_id, customer_id, order_status,
+       CAST(order_purchase_timestamp AS TIMESTAMP) AS purchase_ts,
+       CAST(order_delivered_customer_date AS TIMESTAMP) AS delivered_ts,
+       GREATEST(CAST(order_purchase_timestamp AS TIMESTAMP),
+                CAST(order_approved_at AS TIMESTAMP),
+                CAST(order_delivered_carrier_date AS TIMESTAMP),
+                CAST(order_delivered_customer_date AS TIMESTAMP)) AS updated_at
+FROM raw_orders"""
+
+STG_ORDER_ITEMS_SQL = """
+SELECT order_id, order_item_id, product_id, seller_id, price, freight_value,
+       price + freight_value AS total_item_value
+FROM raw_order_items"""
+
+STG_ORDER_PAYMENTS_SQL = """
+SELECT order_id, payment_sequential, payment_type, payment_installments, payment_value
+FROM raw_order_payments"""
+
+STG_ORDER_REVIEWS_SQL = """
+SELECT review_id, order_id, review_score,
+       CAST(review_creation_date AS TIMESTAMP) AS review_creation_ts,
+       CAST(review_answer_timestamp AS TIMESTAMP) AS review_answer_ts
+FROM raw_order_reviews"""

@@ -192,3 +192,20 @@ def replay_snapshot(warehouse: Warehouse, lake_root: str, date: str | dt.date, t
     rows = [(t, load_raw(warehouse, lake_root, t, date).first()["n_rows"]) for t in tables]
     build_star_schema(warehouse, full_refresh=True)
     return spark.createDataFrame(rows, "table_name string, n_rows bigint")
+
+
+def _build_star_schema_sql() -> str:
+    from ordermart.operators import marts as m
+    from ordermart.operators import staging as s
+
+    relations = [(v, "view", getattr(s, f"{v.upper()}_SQL")) for v in STAGING_VIEWS] + [
+        (t, "table", getattr(m, f"{t.upper()}_SQL")) for t in MART_TABLES
+    ]
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS relation, '{kind}' AS kind, count(*) AS n_rows FROM ({sql}) r" for name, kind, sql in relations
+    )
+
+
+# Reference SQL (DuckDB dialect, over the raw tables by name): the relations a first build
+# publishes and their row counts.
+BUILD_STAR_SCHEMA_SQL = _build_star_schema_sql()
