@@ -118,3 +118,22 @@ def batch_stats(batch: DataFrame, stored: DataFrame, keys=FACT_SALES_KEY) -> dic
 def full_refresh(warehouse: Warehouse, stg_order_items: DataFrame, stg_orders: DataFrame, relation: str = "fact_sales") -> DataFrame:
     """Rebuild the sales fact from scratch, ignoring the stored table, and publish it."""
     return warehouse.publish_table(fact_sales(stg_order_items, stg_orders), relation)
+
+
+def incremental_run_summary(warehouse: Warehouse, stg_order_items: DataFrame, stg_orders: DataFrame) -> DataFrame:
+    """Run one incremental load of the sales fact and summarise it in one row.
+
+    ``(mark_before, batch_rows, replaced_rows, inserted_rows, rows_after, mark_after)``.
+    """
+    spark = warehouse.spark
+    before = warehouse.read("fact_sales") if warehouse.exists("fact_sales") else None
+    mark_before = high_water_mark(before).first()["mark"] if before is not None else None
+    result, run = fact_sales_incremental(warehouse, stg_order_items, stg_orders)
+    after = result.agg(F.count(F.lit(1)).alias("n"), F.max("updated_at").alias("mark")).first()
+    batch_rows = run.batch_rows if run.mode == "incremental" else after["n"]
+    replaced = run.replaced_rows if run.mode == "incremental" else 0
+    return spark.createDataFrame(
+        [(mark_before, batch_rows, replaced, batch_rows - replaced, after["n"], after["mark"])],
+        "mark_before timestamp_ntz, batch_rows bigint, replaced_rows bigint, inserted_rows bigint, "
+        "rows_after bigint, mark_after timestamp_ntz",
+    )

@@ -209,3 +209,29 @@ def _build_star_schema_sql() -> str:
 # Reference SQL (DuckDB dialect, over the raw tables by name): the relations a first build
 # publishes and their row counts.
 BUILD_STAR_SCHEMA_SQL = _build_star_schema_sql()
+
+_ALLOWED_STATUSES = "('delivered', 'shipped', 'canceled', 'invoiced', 'processing', 'unavailable', 'approved', 'created')"
+_BAD_ORDERS = f"(SELECT count(*) FROM raw_orders WHERE order_status IS NULL OR order_status NOT IN {_ALLOWED_STATUSES})"
+
+# Reference SQL (DuckDB dialect) of the ingest jobs over the raw tables by name, for run date
+# 2022-08-01: every table but raw_orders passes (it has no contract); raw_orders passes only
+# when all its statuses are allowed.
+EXTRACT_TO_LAKE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, DATE '2022-08-01' AS run_date, count(*) AS n_rows FROM {t}"
+    + (f" HAVING {_BAD_ORDERS} = 0" if t == "raw_orders" else "")
+    for t in ("raw_customers", "raw_orders", "raw_order_items", "raw_products", "raw_sellers", "raw_geolocation",
+              "raw_order_payments", "raw_order_reviews", "raw_product_category_name_translation")
+)
+
+DAILY_INGEST_SQL = "\nUNION ALL\n".join(
+    (
+        f"SELECT 'raw_orders' AS table_name, CASE WHEN {_BAD_ORDERS} = 0 THEN 'loaded' ELSE 'rejected' END AS status, "
+        f"CASE WHEN {_BAD_ORDERS} = 0 THEN count(*) END AS n_rows, {_BAD_ORDERS} AS failures FROM raw_orders"
+    )
+    if t == "raw_orders"
+    else f"SELECT '{t}' AS table_name, 'loaded' AS status, count(*) AS n_rows, 0 AS failures FROM {t}"
+    for t in ("raw_customers", "raw_orders", "raw_order_items", "raw_products", "raw_sellers", "raw_geolocation",
+              "raw_order_payments", "raw_order_reviews", "raw_product_category_name_translation")
+)
+
+SNAPSHOT_WRITE_SQL = "SELECT 'raw_orders' AS table_name, DATE '2022-08-01' AS run_date, count(*) AS n_rows FROM raw_orders"

@@ -307,3 +307,47 @@ def raw_key_uniqueness(spark, folder):
 def null_profile(spark, folder):
     return quality.null_profile(raw_tables(spark, folder))
 
+
+
+# Lake and ingest jobs -----------------------------------------------------------------------------
+
+# Run date used when these jobs are run as queries over a folder of tables.
+RUN_DATE = "2022-08-01"
+
+
+def _source(spark, folder):
+    return lambda table: raw(spark, folder, table)
+
+
+def snapshot_write(spark, folder):
+    """Write raw_orders as the lake snapshot of the run date; ``(table_name, run_date, n_rows)``."""
+    import datetime as dt
+
+    from ordermart.sources.lake import write_snapshot
+
+    lake = f"{run_dir(spark, 'snapshot_write')}/lake"
+    n = write_snapshot(raw(spark, folder, "raw_orders"), lake, "raw_orders", RUN_DATE)
+    return spark.createDataFrame(
+        [("raw_orders", dt.date.fromisoformat(RUN_DATE), n)], "table_name string, run_date date, n_rows bigint"
+    )
+
+
+def extract_to_lake(spark, folder):
+    """Extract each raw table to the lake for the run date; rows for the tables that passed their contract."""
+    from functools import reduce
+
+    lake = f"{run_dir(spark, 'extract_to_lake')}/lake"
+    written = []
+    for t in RAW_TABLES:
+        try:
+            written.append(jobs.extract_to_lake(raw(spark, folder, t), t, RUN_DATE, lake))
+        except contracts.ContractViolation:
+            continue
+    return reduce(DataFrame.unionByName, written)
+
+
+def daily_ingest(spark, folder):
+    """Ingest the nine raw tables for the run date into a fresh lake and warehouse."""
+    base = run_dir(spark, "daily_ingest")
+    wh = Warehouse.open(spark, f"ordermart_daily_ingest_{uuid.uuid4().hex[:8]}", f"{base}/warehouse")
+    return jobs.daily_ingest(_source(spark, folder), wh, f"{base}/lake", RUN_DATE, RAW_TABLES)
