@@ -150,3 +150,20 @@ FACT_REVIEWS_SQL = f"""
 SELECT r.review_id, r.order_id, o.customer_id, r.review_score, r.review_creation_ts, r.review_answer_ts
 FROM ({STG_ORDER_REVIEWS_SQL}) r
 JOIN ({STG_ORDERS_SQL}) o ON r.order_id = o.order_id"""
+
+
+def _spark_sql_fact_sales() -> str:
+    from ordermart.operators.staging import view_sql
+
+    return f"""
+WITH orders AS ({view_sql("stg_orders", "{raw_orders}")}),
+items AS ({view_sql("stg_order_items", "{raw_order_items}")})
+SELECT i.order_id, i.order_item_id, o.customer_id, i.product_id, i.seller_id,
+       o.purchase_ts, o.delivered_ts, o.updated_at, i.price, i.freight_value, i.total_item_value
+FROM items i
+JOIN orders o ON i.order_id = o.order_id"""
+
+
+# The sales fact in Spark SQL with named subqueries; ``{raw_orders}`` and ``{raw_order_items}``
+# are bound to DataFrames by ``spark.sql(..., raw_orders=df, raw_order_items=df)``.
+FACT_SALES_SPARK_SQL = _spark_sql_fact_sales()

@@ -351,3 +351,40 @@ def daily_ingest(spark, folder):
     base = run_dir(spark, "daily_ingest")
     wh = Warehouse.open(spark, f"ordermart_daily_ingest_{uuid.uuid4().hex[:8]}", f"{base}/warehouse")
     return jobs.daily_ingest(_source(spark, folder), wh, f"{base}/lake", RUN_DATE, RAW_TABLES)
+
+
+# Further queries ---------------------------------------------------------------------------------
+
+def global_row_counts(spark, folder):
+    """Rows of each raw table: ``(table_name, n_rows)``."""
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+
+    parts = [df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(n).alias("table_name"), "n_rows") for n, df in raw_tables(spark, folder).items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def items_per_order(spark, folder):
+    """Item rows and distinct products per order id (NULL id kept as one group)."""
+    from pyspark.sql import functions as F
+
+    return raw(spark, folder, "raw_order_items").groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("n_items"), F.countDistinct("product_id").alias("n_products")
+    )
+
+
+def fact_sales_sql(spark, folder):
+    """The sales fact as one Spark SQL statement with named subqueries."""
+    return spark.sql(
+        marts.FACT_SALES_SPARK_SQL,
+        raw_orders=raw(spark, folder, "raw_orders"),
+        raw_order_items=raw(spark, folder, "raw_order_items"),
+    )
+
+
+GLOBAL_ROW_COUNTS_SQL = "\nUNION ALL\n".join(f"SELECT '{t}' AS table_name, count(*) AS n_rows FROM {t}" for t in RAW_TABLES)
+
+ITEMS_PER_ORDER_SQL = """
+SELECT order_id, count(*) AS n_items, count(DISTINCT product_id) AS n_products
+FROM raw_order_items GROUP BY order_id"""

@@ -64,6 +64,9 @@ CASES = {
     "duplicate_rows_report": (q.duplicate_rows_report, quality.DUPLICATE_ROWS_REPORT_SQL),
     "raw_key_uniqueness": (q.raw_key_uniqueness, quality.RAW_KEY_UNIQUENESS_SQL),
     "null_profile": (q.null_profile, quality.NULL_PROFILE_SQL),
+    "global_row_counts": (q.global_row_counts, q.GLOBAL_ROW_COUNTS_SQL),
+    "items_per_order": (q.items_per_order, q.ITEMS_PER_ORDER_SQL),
+    "fact_sales_sql": (q.fact_sales_sql, marts.FACT_SALES_SQL),
 }
 
 
