@@ -12,13 +12,12 @@ orders stay; a NULL key part never matches. A full refresh repairs what these ru
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.joins import LOOKUP_MAX_ROWS, broadcast_if_small
-from ordermart.operators.marts import fact_sales
+from ordermart.operators.marts import FACT_SALES_COLUMNS, fact_sales
 from ordermart.session import shared_dir
 from ordermart.sources.catalog import Warehouse
 from ordermart.tables import FACT_SALES_KEY
@@ -62,12 +61,36 @@ def upsert_by_key(target: DataFrame, batch: DataFrame, keys=FACT_SALES_KEY, max_
     return kept.unionByName(batch.select(*target.columns))
 
 
+# The stored sales fact is partitioned by purchase month, so an incremental run rewrites only
+# the months that hold a changed key.
+PARTITION_COLUMN = "purchase_month"
+UNKNOWN_MONTH = "unknown"
+
+
+def with_purchase_month(fact: DataFrame) -> DataFrame:
+    """Add the storage partition ``purchase_month`` (``YYYY-MM``, or ``unknown`` without a purchase time)."""
+    return fact.withColumn(
+        PARTITION_COLUMN, F.coalesce(F.date_format("purchase_ts", "yyyy-MM"), F.lit(UNKNOWN_MONTH))
+    )
+
+
+def stored_fact_columns(stored: DataFrame) -> DataFrame:
+    """The fact's own columns of a stored fact (without the storage partition column)."""
+    return stored.select(*FACT_SALES_COLUMNS)
+
+
 @dataclass(frozen=True)
 class IncrementalResult:
     mode: str  # "full" or "incremental"
     mark_before: object
     batch_rows: int | None
     replaced_rows: int | None
+    months_rewritten: tuple[str, ...] = ()
+
+
+def _full_build(warehouse: Warehouse, stg_order_items: DataFrame, stg_orders: DataFrame, relation: str) -> DataFrame:
+    fact = with_purchase_month(fact_sales(stg_order_items, stg_orders))
+    return warehouse.publish_partitions(fact, relation, PARTITION_COLUMN)
 
 
 def fact_sales_incremental(
@@ -80,44 +103,50 @@ def fact_sales_incremental(
     """Update the stored sales fact and publish the new version; returns it with a summary.
 
     Builds the whole fact when asked to, when the table is absent, or when its mark is NULL (an
-    empty target would otherwise never load). Otherwise upserts the batch of newer orders. The
-    new version replaces the stored one only when it is completely written.
+    empty target would otherwise never load). Otherwise:
+
+    1. the batch (fact rows of orders newer than the mark) is built and checkpointed;
+    2. the months to rewrite are the batch's months plus the months of stored rows whose key is
+       in the batch, found by a broadcast semi-join over the fact's key columns only;
+    3. those months are rebuilt (stored rows minus batch keys, plus batch rows) and written to a
+       new version folder; then only those partitions are repointed, and emptied ones dropped.
+
+    Untouched months are neither read in full nor rewritten.
     """
     if full_refresh or not warehouse.exists(relation):
-        return warehouse.publish_table(fact_sales(stg_order_items, stg_orders), relation), IncrementalResult(
-            "full", None, None, None
-        )
-    shared_dir(warehouse.spark)
+        return _full_build(warehouse, stg_order_items, stg_orders, relation), IncrementalResult("full", None, None, None)
+    spark = warehouse.spark
+    shared_dir(spark)
     stored = warehouse.read(relation)
+    if PARTITION_COLUMN not in stored.columns:
+        stored = with_purchase_month(stored)
     mark = high_water_mark(stored).first()["mark"]
     if mark is None:
-        return warehouse.publish_table(fact_sales(stg_order_items, stg_orders), relation), IncrementalResult(
-            "full", None, None, None
-        )
-    batch = fact_sales(stg_order_items, stg_orders.where(F.col("updated_at") > F.lit(mark)))
-    # The batch is small relative to the fact; materialise it once for the upsert and counts.
+        return _full_build(warehouse, stg_order_items, stg_orders, relation), IncrementalResult("full", None, None, None)
+    batch = with_purchase_month(fact_sales(stg_order_items, stg_orders.where(F.col("updated_at") > F.lit(mark))))
     batch = batch.checkpoint(eager=True)
-    stats = batch_stats(batch, stored)
-    result = warehouse.publish_table(upsert_by_key(stored, batch), relation)
-    return result, IncrementalResult("incremental", mark, stats["batch_rows"], stats["replaced_rows"])
-
-
-def batch_stats(batch: DataFrame, stored: DataFrame, keys=FACT_SALES_KEY) -> dict:
-    """Rows of ``batch`` and how many of them replace a stored row (non-NULL key in ``stored``)."""
-    not_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    stored_keys = stored.select(*keys).where(not_null).distinct()
-    flagged = batch.join(
-        stored_keys.withColumn("__hit", F.lit(1)), list(keys), "left"
-    )
-    row = flagged.agg(
-        F.count(F.lit(1)).alias("batch_rows"), F.count("__hit").alias("replaced_rows")
-    ).first()
-    return {"batch_rows": row["batch_rows"], "replaced_rows": row["replaced_rows"]}
+    keys = list(FACT_SALES_KEY)
+    batch_keys = broadcast_if_small(batch.select(*keys).distinct())
+    # Stored rows replaced by the batch; a narrow scan of the key columns, filtered map-side.
+    hits = stored.select(*keys, PARTITION_COLUMN).join(batch_keys, keys, "left_semi").distinct().persist()
+    try:
+        months = {r[0] for r in hits.select(PARTITION_COLUMN).distinct().collect()}
+        replaced = batch.join(hits.select(*keys), keys, "left_semi").count()
+    finally:
+        hits.unpersist()
+    summary = batch.agg(F.count(F.lit(1)).alias("n"), F.collect_set(PARTITION_COLUMN).alias("months")).first()
+    months = sorted(months | set(summary["months"]))
+    if not months:
+        return warehouse.read(relation), IncrementalResult("incremental", mark, 0, 0, ())
+    touched = stored.where(F.col(PARTITION_COLUMN).isin(months))
+    rebuilt = upsert_by_key(touched, batch)
+    result = warehouse.publish_partitions(rebuilt, relation, PARTITION_COLUMN, replace=months)
+    return result, IncrementalResult("incremental", mark, summary["n"], replaced, tuple(months))
 
 
 def full_refresh(warehouse: Warehouse, stg_order_items: DataFrame, stg_orders: DataFrame, relation: str = "fact_sales") -> DataFrame:
     """Rebuild the sales fact from scratch, ignoring the stored table, and publish it."""
-    return warehouse.publish_table(fact_sales(stg_order_items, stg_orders), relation)
+    return _full_build(warehouse, stg_order_items, stg_orders, relation)
 
 
 def incremental_run_summary(warehouse: Warehouse, stg_order_items: DataFrame, stg_orders: DataFrame) -> DataFrame:

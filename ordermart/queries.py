@@ -124,7 +124,11 @@ def dim_products(spark, folder):
 
 
 def fact_sales(spark, folder):
-    return new_warehouse(spark, "fact_sales").publish_table(build_fact_sales(spark, folder), "fact_sales")
+    """Build the sales fact fully and publish it (stored partitioned by purchase month)."""
+    from ordermart.operators.incremental import full_refresh as refresh, stored_fact_columns
+
+    wh = new_warehouse(spark, "fact_sales")
+    return stored_fact_columns(refresh(wh, stg_order_items(spark, folder), stg_orders(spark, folder)))
 
 
 def fact_payments(spark, folder):
@@ -137,10 +141,10 @@ def fact_reviews(spark, folder):
 
 def full_refresh(spark, folder):
     """Rebuild and publish the sales fact from scratch."""
-    from ordermart.operators.incremental import full_refresh as refresh
+    from ordermart.operators.incremental import full_refresh as refresh, stored_fact_columns
 
     wh = new_warehouse(spark, "full_refresh")
-    return refresh(wh, stg_order_items(spark, folder), stg_orders(spark, folder))
+    return stored_fact_columns(refresh(wh, stg_order_items(spark, folder), stg_orders(spark, folder)))
 
 
 def publish_table(spark, folder):

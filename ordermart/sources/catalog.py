@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermart.sources import fs
 from ordermart.tables import MART_TABLES, RAW_TABLES, STAGING_VIEWS
 
 
@@ -91,6 +92,70 @@ class Warehouse:
         self.spark.catalog.refreshTable(f"{self.database}.{relation}")
         return self.read(relation)
 
+    def partitions(self, relation: str) -> list[str]:
+        """Values of the single partition column of ``relation``."""
+        return [r[0].split("=", 1)[1] for r in self.spark.sql(f"SHOW PARTITIONS {self.name(relation)}").collect()]
+
+    def publish_partitions(
+        self, df: DataFrame, relation: str, partition_column: str, replace: list[str] | None = None
+    ) -> DataFrame:
+        """Store ``df`` as partitions of table ``relation``, partitioned by ``partition_column``.
+
+        Every partition present in ``df`` is written to a new version folder; once all are
+        complete, those partitions are pointed at the new folders. Partitions named in
+        ``replace`` but absent from ``df`` are dropped from the table (their files stay). With
+        ``replace=None`` the whole table is replaced. Partitions not mentioned are untouched, so
+        a run rewrites only what changed. Each partition swap is one catalog update; the swaps
+        of one publish follow each other but are not one atomic step.
+        """
+        version = f"{self.root}/{relation}/version-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").partitionBy(partition_column).parquet(version)
+        written = [n.split("=", 1)[1] for n in fs.list_names(self.spark, version) if n.startswith(f"{partition_column}=")]
+        qualified = self.name(relation)
+        data_cols = [f for f in df.schema.fields if f.name != partition_column]
+        if self.exists(relation) and not self._same_partitioned_schema(relation, df.schema, partition_column):
+            self.spark.sql(f"DROP TABLE {qualified}")
+        if not self.exists(relation):
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_cols)
+            self.spark.sql(
+                f"CREATE TABLE {qualified} ({cols}, `{partition_column}` string) USING parquet "
+                f"PARTITIONED BY (`{partition_column}`) LOCATION '{_quote_path(version)}'"
+            )
+            existing: set[str] = set()
+        else:
+            existing = set(self.partitions(relation))
+        targets = set(existing) if replace is None else set(replace)
+
+        def spec(v: str) -> str:
+            return f"PARTITION (`{partition_column}` = '{v}')"
+
+        added = [v for v in written if v not in existing]
+        if added:
+            self.spark.sql(
+                f"ALTER TABLE {qualified} ADD "
+                + " ".join(f"{spec(v)} LOCATION '{_quote_path(f'{version}/{partition_column}={v}')}'" for v in added)
+            )
+        for v in written:
+            if v in existing:
+                self.spark.sql(
+                    f"ALTER TABLE {qualified} {spec(v)} SET LOCATION '{_quote_path(f'{version}/{partition_column}={v}')}'"
+                )
+        emptied = sorted((targets & existing) - set(written))
+        if emptied:
+            self.spark.sql(f"ALTER TABLE {qualified} DROP " + ", ".join(spec(v) for v in emptied))
+        self.spark.catalog.refreshTable(f"{self.database}.{relation}")
+        return self.read(relation)
+
+    def _same_partitioned_schema(self, relation: str, schema, partition_column: str) -> bool:
+        current = self.read(relation).schema
+        wanted = [f for f in schema.fields if f.name != partition_column]
+        cols = self.spark.catalog.listColumns(f"{self.database}.{relation}")
+        parts = [c.name for c in cols if c.isPartition]
+        if parts != [partition_column]:
+            return False
+        body = [f for f in current.fields if f.name != partition_column]
+        return [(f.name, f.dataType.simpleString()) for f in body] == [(f.name, f.dataType.simpleString()) for f in wanted]
+
     def publish_view(self, relation: str, select_sql: str) -> DataFrame:
         """Register ``select_sql`` as view ``relation``; readers see its sources as they are."""
         qualified = self.name(relation)

@@ -73,3 +73,32 @@ def test_batch_is_strictly_newer_than_the_mark(spark):
     assert sorted({r.order_id for r in batch.collect()}) == ["o2", "o7"]
     empty = stored.limit(0)
     assert incremental.high_water_filter(items, orders, empty).count() == 0
+
+
+def _partition_location(spark, warehouse, month):
+    rows = spark.sql(f"DESCRIBE FORMATTED {warehouse.name('fact_sales')} PARTITION (purchase_month = '{month}')").collect()
+    return next(r.data_type for r in rows if r.col_name == "Location")
+
+
+def test_incremental_run_rewrites_only_touched_months(spark, warehouse):
+    incremental.fact_sales_incremental(warehouse, *_inputs(day_one(spark)))
+    assert sorted(warehouse.partitions("fact_sales")) == ["2018-01", "unknown"]
+    unknown_before = _partition_location(spark, warehouse, "unknown")
+    january_before = _partition_location(spark, warehouse, "2018-01")
+    _, run = incremental.fact_sales_incremental(warehouse, *_inputs(day_two(spark)))
+    assert run.months_rewritten == ("2018-01",) and run.replaced_rows == 1 and run.batch_rows == 2
+    assert _partition_location(spark, warehouse, "unknown") == unknown_before
+    assert _partition_location(spark, warehouse, "2018-01") != january_before
+
+
+def test_a_key_moving_to_another_month_leaves_its_old_month(spark, warehouse):
+    schema_orders = day_one(spark)["raw_orders"].schema
+    items = stage("stg_order_items", day_one(spark)["raw_order_items"].where("order_id = 'o6'"))
+    # Made-up order o6: first without a purchase time, later bought in February.
+    first = spark.createDataFrame([("o6", "c3", "created", None, "2018-01-10 00:00:00", None, None)], schema_orders)
+    later = spark.createDataFrame([("o6", "c3", "created", "2018-02-01 00:00:00", "2018-02-02 00:00:00", None, None)], schema_orders)
+    incremental.fact_sales_incremental(warehouse, items, stage("stg_orders", first))
+    assert warehouse.partitions("fact_sales") == ["unknown"]
+    fact, run = incremental.fact_sales_incremental(warehouse, items, stage("stg_orders", later))
+    assert sorted(run.months_rewritten) == ["2018-02", "unknown"]
+    assert warehouse.partitions("fact_sales") == ["2018-02"] and fact.count() == 1
