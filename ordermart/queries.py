@@ -392,3 +392,108 @@ GLOBAL_ROW_COUNTS_SQL = "\nUNION ALL\n".join(f"SELECT '{t}' AS table_name, count
 ITEMS_PER_ORDER_SQL = """
 SELECT order_id, count(*) AS n_items, count(DISTINCT product_id) AS n_products
 FROM raw_order_items GROUP BY order_id"""
+
+
+# Building blocks, each shown on the given tables -------------------------------------------------
+
+def items_without_price(spark, folder):
+    """Order items whose price is NULL (a NULL filter)."""
+    from pyspark.sql import functions as F
+
+    return raw(spark, folder, "raw_order_items").where(F.col("price").isNull())
+
+
+def persons_with_several_accounts(spark, folder):
+    """Persons holding more than one customer account (a filter on an aggregate)."""
+    from pyspark.sql import functions as F
+
+    return (
+        raw(spark, folder, "raw_customers")
+        .where(F.col("customer_unique_id").isNotNull())
+        .groupBy("customer_unique_id")
+        .agg(F.countDistinct("customer_id").alias("n_accounts"))
+        .where(F.col("n_accounts") > 1)
+    )
+
+
+def items_without_order(spark, folder):
+    """Order items whose non-NULL order id matches no order (an anti join)."""
+    from pyspark.sql import functions as F
+
+    items = raw(spark, folder, "raw_order_items").where(F.col("order_id").isNotNull())
+    orders = raw(spark, folder, "raw_orders").select(F.col("order_id").alias("__o"))
+    return items.join(orders, F.col("order_id") == F.col("__o"), "left_anti")
+
+
+def rows_per_order(spark, folder):
+    """Item rows per order id: ``(order_id, n_records)`` (a grouped count)."""
+    from pyspark.sql import functions as F
+
+    return raw(spark, folder, "raw_order_items").groupBy("order_id").agg(F.count(F.lit(1)).alias("n_records"))
+
+
+def latest_update(spark, folder):
+    """The latest ``updated_at`` of the fully built sales fact (an ungrouped maximum)."""
+    from ordermart.operators.incremental import high_water_mark
+
+    return high_water_mark(build_fact_sales(spark, folder))
+
+
+def order_items_as_text(spark, folder):
+    """raw_order_items with every value rendered as text, as a record validator sees it."""
+    from ordermart.functions.columns import stringify_columns
+
+    return stringify_columns(raw(spark, folder, "raw_order_items"))
+
+
+def review_times(spark, folder):
+    """Review creation and answer times read as zoneless timestamps."""
+    from ordermart.functions.columns import to_timestamp_ntz
+
+    return raw(spark, folder, "raw_order_reviews").select(
+        "review_id",
+        to_timestamp_ntz("review_creation_date").alias("review_creation_ts"),
+        to_timestamp_ntz("review_answer_timestamp").alias("review_answer_ts"),
+    )
+
+
+def order_last_event(spark, folder):
+    """Each order's latest lifecycle event, ignoring missing steps."""
+    return stg_orders(spark, folder).select("order_id", "updated_at")
+
+
+def product_categories(spark, folder):
+    """Each product's category with fallbacks: English name, else original name, else 'unknown'."""
+    return build_dim_products(spark, folder).select("product_id", "category_name")
+
+
+def item_values(spark, folder):
+    """Each item's price plus freight, unrounded, NULL when either is NULL."""
+    return stg_order_items(spark, folder).select("order_id", "order_item_id", "price", "freight_value", "total_item_value")
+
+
+ITEMS_WITHOUT_PRICE_SQL = "SELECT * FROM raw_order_items WHERE price IS NULL"
+
+PERSONS_WITH_SEVERAL_ACCOUNTS_SQL = """
+SELECT customer_unique_id, count(DISTINCT customer_id) AS n_accounts
+FROM raw_customers WHERE customer_unique_id IS NOT NULL
+GROUP BY customer_unique_id HAVING count(DISTINCT customer_id) > 1"""
+
+ITEMS_WITHOUT_ORDER_SQL = """
+SELECT * FROM raw_order_items i
+WHERE i.order_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM raw_orders o WHERE o.order_id = i.order_id)"""
+
+ROWS_PER_ORDER_SQL = "SELECT order_id, count(*) AS n_records FROM raw_order_items GROUP BY order_id"
+
+REVIEW_TIMES_SQL = """
+SELECT review_id, CAST(review_creation_date AS TIMESTAMP) AS review_creation_ts,
+       CAST(review_answer_timestamp AS TIMESTAMP) AS review_answer_ts
+FROM raw_order_reviews"""
+
+LATEST_UPDATE_SQL = f"SELECT max(updated_at) AS mark FROM ({marts.FACT_SALES_SQL}) f"
+
+ORDER_LAST_EVENT_SQL = f"SELECT order_id, updated_at FROM ({staging.STG_ORDERS_SQL}) o"
+
+PRODUCT_CATEGORIES_SQL = f"SELECT product_id, category_name FROM ({marts.DIM_PRODUCTS_SQL}) p"
+
+ITEM_VALUES_SQL = f"SELECT order_id, order_item_id, price, freight_value, total_item_value FROM ({staging.STG_ORDER_ITEMS_SQL}) i"

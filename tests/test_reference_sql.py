@@ -67,9 +67,29 @@ CASES = {
     "global_row_counts": (q.global_row_counts, q.GLOBAL_ROW_COUNTS_SQL),
     "items_per_order": (q.items_per_order, q.ITEMS_PER_ORDER_SQL),
     "fact_sales_sql": (q.fact_sales_sql, marts.FACT_SALES_SQL),
+    "items_without_order": (q.items_without_order, q.ITEMS_WITHOUT_ORDER_SQL),
+    "items_without_price": (q.items_without_price, q.ITEMS_WITHOUT_PRICE_SQL),
+    "persons_with_several_accounts": (q.persons_with_several_accounts, q.PERSONS_WITH_SEVERAL_ACCOUNTS_SQL),
+    "rows_per_order": (q.rows_per_order, q.ROWS_PER_ORDER_SQL),
+    "latest_update": (q.latest_update, q.LATEST_UPDATE_SQL),
+    "review_times": (q.review_times, q.REVIEW_TIMES_SQL),
+    "order_last_event": (q.order_last_event, q.ORDER_LAST_EVENT_SQL),
+    "product_categories": (q.product_categories, q.PRODUCT_CATEGORIES_SQL),
+    "item_values": (q.item_values, q.ITEM_VALUES_SQL),
 }
 
 
+def test_values_rendered_as_text(spark, sf01):
+    from ordermart.queries import order_items_as_text, raw
+
+    text = order_items_as_text(spark, sf01)
+    assert set(dict(text.dtypes).values()) == {"string"}
+    original = raw(spark, sf01, "raw_order_items")
+    assert text.count() == original.count()
+    nulls = [f"sum(CASE WHEN `{c}` IS NULL THEN 1 ELSE 0 END)" for c in original.columns]
+    assert text.selectExpr(*nulls).first() == original.selectExpr(*nulls).first()
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_query_matches_reference_sql(spark, name, scale):
