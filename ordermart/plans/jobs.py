@@ -137,9 +137,10 @@ def build_marts(warehouse: Warehouse, full_refresh: bool = False, parallelism: i
             f.result()
 
 
-def relation_counts(warehouse: Warehouse, relations: Sequence[str]) -> DataFrame:
-    """``(relation, kind, n_rows)`` for published relations."""
-    rows = [(r, warehouse.kind(r), warehouse.read(r).count()) for r in relations]
+def relation_counts(warehouse: Warehouse, relations: Sequence[str], parallelism: int = 4) -> DataFrame:
+    """``(relation, kind, n_rows)`` for published relations; the counts run concurrently."""
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        rows = list(pool.map(lambda r: (r, warehouse.kind(r), warehouse.read(r).count()), relations))
     return warehouse.spark.createDataFrame(rows, "relation string, kind string, n_rows bigint")
 
 
@@ -189,7 +190,8 @@ def replay_snapshot(warehouse: Warehouse, lake_root: str, date: str | dt.date, t
     for t in tables:
         if not fs.exists(spark, snapshot_path(lake_root, t, date)):
             raise SnapshotNotFound(f"no snapshot of {t} for {run_date(date)}")
-    rows = [(t, load_raw(warehouse, lake_root, t, date).first()["n_rows"]) for t in tables]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        rows = list(pool.map(lambda t: (t, load_raw(warehouse, lake_root, t, date).first()["n_rows"]), tables))
     build_star_schema(warehouse, full_refresh=True)
     return spark.createDataFrame(rows, "table_name string, n_rows bigint")
 
