@@ -43,16 +43,26 @@ def high_water_filter(stg_order_items: DataFrame, stg_orders: DataFrame, stored_
     return fact_sales(stg_order_items, newer_than_mark(stg_orders, stored_fact))
 
 
-def upsert_by_key(target: DataFrame, batch: DataFrame, keys=FACT_SALES_KEY, max_batch_keys: int = LOOKUP_MAX_ROWS) -> DataFrame:
+def upsert_by_key(
+    target: DataFrame,
+    batch: DataFrame,
+    keys=FACT_SALES_KEY,
+    max_batch_keys: int = LOOKUP_MAX_ROWS,
+    batch_is_small: bool | None = None,
+) -> DataFrame:
     """Target rows whose key is in no batch row, plus every batch row.
 
     Key equality is exact; a NULL key part matches nothing, so such target rows stay. Every
     target row sharing a batch key is removed and repeated batch keys are all kept. The batch's
     distinct keys are broadcast when provably small, so the large target is filtered where it
-    lies instead of being shuffled.
+    lies instead of being shuffled. ``batch_is_small`` skips the size check when the caller
+    already knows the answer.
     """
     batch_keys = batch.select(*[F.col(k).alias(f"__b_{k}") for k in keys]).distinct()
-    batch_keys = broadcast_if_small(batch_keys, max_batch_keys)
+    if batch_is_small is None:
+        batch_keys = broadcast_if_small(batch_keys, max_batch_keys)
+    elif batch_is_small:
+        batch_keys = F.broadcast(batch_keys)
     cond = None
     for k in keys:
         c = F.col(k) == F.col(f"__b_{k}")
@@ -124,22 +134,28 @@ def fact_sales_incremental(
     if mark is None:
         return _full_build(warehouse, stg_order_items, stg_orders, relation), IncrementalResult("full", None, None, None)
     batch = with_purchase_month(fact_sales(stg_order_items, stg_orders.where(F.col("updated_at") > F.lit(mark))))
-    batch = batch.checkpoint(eager=True)
+    # Materialise the batch once in the shared checkpoint folder: it is read four more times, and
+    # its lineage (a scan of all orders and items) is cut, so a lost executor re-reads files.
+    cached = batch.persist()
+    batch = cached.checkpoint(eager=True)
+    cached.unpersist()
+    summary = batch.agg(F.count(F.lit(1)).alias("n"), F.collect_set(PARTITION_COLUMN).alias("months")).first()
+    if summary["n"] == 0:
+        return warehouse.read(relation), IncrementalResult("incremental", mark, 0, 0, ())
     keys = list(FACT_SALES_KEY)
-    batch_keys = broadcast_if_small(batch.select(*keys).distinct())
+    batch_keys = batch.select(*keys).distinct()
+    if summary["n"] <= LOOKUP_MAX_ROWS:
+        batch_keys = F.broadcast(batch_keys)
     # Stored rows replaced by the batch; a narrow scan of the key columns, filtered map-side.
     hits = stored.select(*keys, PARTITION_COLUMN).join(batch_keys, keys, "left_semi").distinct().persist()
     try:
         months = {r[0] for r in hits.select(PARTITION_COLUMN).distinct().collect()}
-        replaced = batch.join(hits.select(*keys), keys, "left_semi").count()
+        replaced = batch.join(hits.select(*keys), keys, "left_semi").count() if months else 0
     finally:
         hits.unpersist()
-    summary = batch.agg(F.count(F.lit(1)).alias("n"), F.collect_set(PARTITION_COLUMN).alias("months")).first()
     months = sorted(months | set(summary["months"]))
-    if not months:
-        return warehouse.read(relation), IncrementalResult("incremental", mark, 0, 0, ())
     touched = stored.where(F.col(PARTITION_COLUMN).isin(months))
-    rebuilt = upsert_by_key(touched, batch)
+    rebuilt = upsert_by_key(touched, batch, batch_is_small=summary["n"] <= LOOKUP_MAX_ROWS)
     result = warehouse.publish_partitions(rebuilt, relation, PARTITION_COLUMN, replace=months)
     return result, IncrementalResult("incremental", mark, summary["n"], replaced, tuple(months))
 

@@ -5,7 +5,7 @@
 ingest, build and the data tests, and ``replay_snapshot`` rebuilds everything from a past date
 of the lake without touching the source.
 
-Rows never pass through the driver; only counts and verdicts do.
+Rows never pass through the Spark driver; only counts and verdicts do.
 """
 
 from __future__ import annotations

@@ -109,7 +109,10 @@ class Warehouse:
         of one publish follow each other but are not one atomic step.
         """
         version = f"{self.root}/{relation}/version-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").partitionBy(partition_column).parquet(version)
+        # Rebalancing by the partition column lets adaptive execution size the files of each
+        # partition: a large month is split across tasks, small months are combined, and no task
+        # writes one small file per partition it happens to hold.
+        df.hint("rebalance", partition_column).write.mode("errorifexists").partitionBy(partition_column).parquet(version)
         written = [n.split("=", 1)[1] for n in fs.list_names(self.spark, version) if n.startswith(f"{partition_column}=")]
         qualified = self.name(relation)
         data_cols = [f for f in df.schema.fields if f.name != partition_column]
