@@ -7,15 +7,22 @@ fresh warehouse database below the session's shared folder, and return the publi
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ordermart.operators import checks, contracts, diff, marts, quality, reports, staging
+from ordermart.functions.columns import stringify_columns, to_timestamp_ntz
+from ordermart.operators import checks, contracts, marts, quality, reports, staging
+from ordermart.operators.incremental import full_refresh as refresh_fact_sales
+from ordermart.operators.incremental import high_water_mark, stored_fact_columns
 from ordermart.plans import jobs
 from ordermart.session import run_dir
 from ordermart.sources.catalog import Warehouse, source_scan
 from ordermart.sources.files import parquet_table
+from ordermart.sources.lake import write_snapshot
 from ordermart.tables import RAW_TABLES
 
 
@@ -125,10 +132,8 @@ def dim_products(spark, folder):
 
 def fact_sales(spark, folder):
     """Build the sales fact fully and publish it (stored partitioned by purchase month)."""
-    from ordermart.operators.incremental import full_refresh as refresh, stored_fact_columns
-
     wh = new_warehouse(spark, "fact_sales")
-    return stored_fact_columns(refresh(wh, stg_order_items(spark, folder), stg_orders(spark, folder)))
+    return stored_fact_columns(refresh_fact_sales(wh, stg_order_items(spark, folder), stg_orders(spark, folder)))
 
 
 def fact_payments(spark, folder):
@@ -141,10 +146,8 @@ def fact_reviews(spark, folder):
 
 def full_refresh(spark, folder):
     """Rebuild and publish the sales fact from scratch."""
-    from ordermart.operators.incremental import full_refresh as refresh, stored_fact_columns
-
     wh = new_warehouse(spark, "full_refresh")
-    return stored_fact_columns(refresh(wh, stg_order_items(spark, folder), stg_orders(spark, folder)))
+    return stored_fact_columns(refresh_fact_sales(wh, stg_order_items(spark, folder), stg_orders(spark, folder)))
 
 
 def publish_table(spark, folder):
@@ -325,10 +328,6 @@ def _source(spark, folder):
 
 def snapshot_write(spark, folder):
     """Write raw_orders as the lake snapshot of the run date; ``(table_name, run_date, n_rows)``."""
-    import datetime as dt
-
-    from ordermart.sources.lake import write_snapshot
-
     lake = f"{run_dir(spark, 'snapshot_write')}/lake"
     n = write_snapshot(raw(spark, folder, "raw_orders"), lake, "raw_orders", RUN_DATE)
     return spark.createDataFrame(
@@ -338,8 +337,6 @@ def snapshot_write(spark, folder):
 
 def extract_to_lake(spark, folder):
     """Extract each raw table to the lake for the run date; rows for the tables that passed their contract."""
-    from functools import reduce
-
     lake = f"{run_dir(spark, 'extract_to_lake')}/lake"
     written = []
     for t in RAW_TABLES:
@@ -361,18 +358,12 @@ def daily_ingest(spark, folder):
 
 def global_row_counts(spark, folder):
     """Rows of each raw table: ``(table_name, n_rows)``."""
-    from functools import reduce
-
-    from pyspark.sql import functions as F
-
     parts = [df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(n).alias("table_name"), "n_rows") for n, df in raw_tables(spark, folder).items()]
     return reduce(DataFrame.unionByName, parts)
 
 
 def items_per_order(spark, folder):
     """Item rows and distinct products per order id (NULL id kept as one group)."""
-    from pyspark.sql import functions as F
-
     return raw(spark, folder, "raw_order_items").groupBy("order_id").agg(
         F.count(F.lit(1)).alias("n_items"), F.countDistinct("product_id").alias("n_products")
     )
@@ -398,15 +389,11 @@ FROM raw_order_items GROUP BY order_id"""
 
 def items_without_price(spark, folder):
     """Order items whose price is NULL (a NULL filter)."""
-    from pyspark.sql import functions as F
-
     return raw(spark, folder, "raw_order_items").where(F.col("price").isNull())
 
 
 def persons_with_several_accounts(spark, folder):
     """Persons holding more than one customer account (a filter on an aggregate)."""
-    from pyspark.sql import functions as F
-
     return (
         raw(spark, folder, "raw_customers")
         .where(F.col("customer_unique_id").isNotNull())
@@ -418,8 +405,6 @@ def persons_with_several_accounts(spark, folder):
 
 def items_without_order(spark, folder):
     """Order items whose non-NULL order id matches no order (an anti join)."""
-    from pyspark.sql import functions as F
-
     items = raw(spark, folder, "raw_order_items").where(F.col("order_id").isNotNull())
     orders = raw(spark, folder, "raw_orders").select(F.col("order_id").alias("__o"))
     return items.join(orders, F.col("order_id") == F.col("__o"), "left_anti")
@@ -427,29 +412,21 @@ def items_without_order(spark, folder):
 
 def rows_per_order(spark, folder):
     """Item rows per order id: ``(order_id, n_records)`` (a grouped count)."""
-    from pyspark.sql import functions as F
-
     return raw(spark, folder, "raw_order_items").groupBy("order_id").agg(F.count(F.lit(1)).alias("n_records"))
 
 
 def latest_update(spark, folder):
     """The latest ``updated_at`` of the fully built sales fact (an ungrouped maximum)."""
-    from ordermart.operators.incremental import high_water_mark
-
     return high_water_mark(build_fact_sales(spark, folder))
 
 
 def order_items_as_text(spark, folder):
     """raw_order_items with every value rendered as text, as a record validator sees it."""
-    from ordermart.functions.columns import stringify_columns
-
     return stringify_columns(raw(spark, folder, "raw_order_items"))
 
 
 def review_times(spark, folder):
     """Review creation and answer times read as zoneless timestamps."""
-    from ordermart.functions.columns import to_timestamp_ntz
-
     return raw(spark, folder, "raw_order_reviews").select(
         "review_id",
         to_timestamp_ntz("review_creation_date").alias("review_creation_ts"),
