@@ -113,7 +113,7 @@ def publish_staging_views(warehouse: Warehouse) -> None:
         warehouse.publish_view(model, view_sql(model, warehouse.name(raw)))
 
 
-def build_marts(warehouse: Warehouse, full_refresh: bool = False, parallelism: int = 3) -> None:
+def build_marts(warehouse: Warehouse, full_refresh: bool = False, parallelism: int = 6) -> None:
     """Publish the six marts from the staging views; ``fact_sales`` incrementally when it exists."""
     read = warehouse.read
     builders = {
@@ -137,7 +137,7 @@ def build_marts(warehouse: Warehouse, full_refresh: bool = False, parallelism: i
             f.result()
 
 
-def relation_counts(warehouse: Warehouse, relations: Sequence[str], parallelism: int = 4) -> DataFrame:
+def relation_counts(warehouse: Warehouse, relations: Sequence[str], parallelism: int = 8) -> DataFrame:
     """``(relation, kind, n_rows)`` for published relations; the counts run concurrently."""
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         rows = list(pool.map(lambda r: (r, warehouse.kind(r), warehouse.read(r).count()), relations))

@@ -92,6 +92,29 @@ class Warehouse:
         self.spark.catalog.refreshTable(f"{self.database}.{relation}")
         return self.read(relation)
 
+    def publish_bucketed(self, df: DataFrame, relation: str, column: str, buckets: int) -> DataFrame:
+        """Store ``df`` as table ``relation`` hashed into ``buckets`` buckets by ``column``, sorted.
+
+        A later join on ``column`` reads the table already partitioned, so only the other side
+        is shuffled; a stream joined to it shuffles just each micro-batch. The new version is
+        written complete under a temporary name, then renamed in place of the old entry.
+        """
+        stamp = f"{int(time.time() * 1000)}_{uuid.uuid4().hex[:8]}"
+        version = f"{self.root}/{relation}/version-{stamp}"
+        temporary = f"{relation}__v{stamp}"
+        (
+            df.write.mode("errorifexists")
+            .bucketBy(buckets, column)
+            .sortBy(column)
+            .option("path", version)
+            .saveAsTable(f"{self.database}.{temporary}")
+        )
+        if self.exists(relation):
+            drop = "DROP VIEW" if self.kind(relation) == "view" else "DROP TABLE"
+            self.spark.sql(f"{drop} {self.name(relation)}")
+        self.spark.sql(f"ALTER TABLE {self.name(temporary)} RENAME TO {self.name(relation)}")
+        return self.read(relation)
+
     def partitions(self, relation: str) -> list[str]:
         """Values of the single partition column of ``relation``."""
         return [r[0].split("=", 1)[1] for r in self.spark.sql(f"SHOW PARTITIONS {self.name(relation)}").collect()]

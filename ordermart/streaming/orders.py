@@ -5,7 +5,9 @@ stopped, and neither uses a watermark: an order arriving long after later-purcha
 still counted, never dropped as late.
 
 * :func:`start_fact_sales_stream` joins each micro-batch of orders to the order items table and
-  appends the fact rows to a Parquet sink. The file sink commits each batch exactly once.
+  appends the fact rows to a Parquet sink. The file sink commits each batch exactly once. With
+  the items stored bucketed by ``order_id`` (:func:`items_by_order`), a micro-batch shuffles
+  only its own orders.
 * :func:`start_daily_order_counts` keeps running counts per purchase date in the state store
   and republishes the complete counts table after every micro-batch; rerunning a batch after a
   failure republishes the same rows, so nothing is double counted.
@@ -30,6 +32,16 @@ def read_order_stream(spark: SparkSession, path: str, schema, max_files_per_trig
     return reader.parquet(path)
 
 
+def items_by_order(warehouse: Warehouse, stg_order_items: DataFrame, buckets: int, relation: str = "order_items_by_order") -> DataFrame:
+    """The items table stored bucketed by ``order_id`` for the stream-static join.
+
+    Each micro-batch then shuffles only its own orders; the items are read in place, already
+    partitioned by the join key. Choose ``buckets`` so one bucket is a few hundred megabytes, and
+    at least ``spark.sql.shuffle.partitions``: with fewer buckets Spark shuffles both sides.
+    """
+    return warehouse.publish_bucketed(stg_order_items, relation, "order_id", buckets)
+
+
 def fact_sales_from_stream(raw_orders_stream: DataFrame, stg_order_items: DataFrame) -> DataFrame:
     """Fact rows of each arriving order: a stream-static inner join with the items table."""
     return fact_sales(stg_order_items, stage("stg_orders", raw_orders_stream))

@@ -119,3 +119,31 @@ def test_daily_counts_stream_counts_each_row_once(spark, scratch_dir):
         streams.start_daily_order_counts(streams.read_order_stream(spark, incoming, orders.schema, 1), wh, ckpt).awaitTermination()
     counts = {r.purchase_date: r.n_orders for r in wh.read("daily_order_counts").collect()}
     assert sum(counts.values()) == orders.count() and counts[None] == 2
+
+
+def test_stream_join_shuffles_only_the_orders_when_items_are_bucketed(spark, scratch_dir):
+    raw = day_two(spark)
+    orders = raw["raw_orders"]
+    incoming = os.path.join(scratch_dir, "incoming")
+    orders.write.parquet(os.path.join(incoming, "part-0"))
+    wh = Warehouse.open(spark, f"t_{uuid.uuid4().hex[:8]}", os.path.join(scratch_dir, "wh"))
+    items = streams.items_by_order(wh, stage("stg_order_items", raw["raw_order_items"]), buckets=8)
+    stream = streams.read_order_stream(spark, os.path.join(incoming, "*"), orders.schema)
+    # Large tables are not broadcast; switch broadcasting off to see the plan they get.
+    settings = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    for k in settings:
+        spark.conf.set(k, "-1")
+    try:
+        query = streams.start_fact_sales_stream(stream, items, os.path.join(scratch_dir, "fact"), os.path.join(scratch_dir, "ckpt"))
+        query.awaitTermination()
+        plan = query._jsq.streamingQuery().lastExecution().executedPlan().toString()
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    final = plan.split("== Initial Plan ==")[0]
+    assert "SortMergeJoin" in final and final.count("Exchange hashpartitioning") == 1
+    assert spark.read.parquet(os.path.join(scratch_dir, "fact")).count() == 9
