@@ -34,22 +34,53 @@ def _parser() -> argparse.ArgumentParser:
             cmd.add_argument("--date", required=True, help="run date, YYYY-MM-DD")
             cmd.add_argument("--lake", required=True, help="root folder of the dated lake")
         if name in ("nightly", "ingest"):
-            cmd.add_argument("--source", required=True, help="folder of <table>.parquet extracts")
+            source = cmd.add_mutually_exclusive_group(required=True)
+            source.add_argument("--source", help="folder of <table>.parquet extracts")
+            source.add_argument("--jdbc-url", help="JDBC URL of the operational database")
+            cmd.add_argument("--jdbc-driver", default=None, help="JDBC driver class")
+            cmd.add_argument("--jdbc-user", default=None)
+            cmd.add_argument("--jdbc-password-env", default=None, help="environment variable holding the password")
+            cmd.add_argument("--split-columns", default="", help="table=column pairs of text keys to split reads on")
             cmd.add_argument("--contracts", default=None, help="folder of <table>.json data contracts")
         if name == "build":
             cmd.add_argument("--full-refresh", action="store_true")
     return p
 
 
+def _jdbc_source(spark, args):
+    import os
+
+    from ordermart.sources.jdbc import jdbc_scan, text_key_predicates
+
+    props = {}
+    if args.jdbc_driver:
+        props["driver"] = args.jdbc_driver
+    if args.jdbc_user:
+        props["user"] = args.jdbc_user
+    if args.jdbc_password_env:
+        props["password"] = os.environ[args.jdbc_password_env]
+    splits = dict(pair.split("=", 1) for pair in args.split_columns.split(",") if pair)
+
+    def read(table: str):
+        preds = text_key_predicates(splits[table]) if table in splits else None
+        return jdbc_scan(spark, args.jdbc_url, table, props, predicates=preds)
+
+    return read
+
+
+def _source(spark, args):
+    return _jdbc_source(spark, args) if args.jdbc_url else parquet_folder(spark, args.source)
+
+
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = build_session(f"ordermart-{args.command}")
     warehouse = Warehouse.open(spark, args.database, args.warehouse)
     tables = [t for t in args.tables.split(",") if t]
     if args.command == "nightly":
-        report = jobs.nightly_refresh(parquet_folder(spark, args.source), warehouse, args.lake, args.date, tables, args.contracts)
+        report = jobs.nightly_refresh(_source(spark, args), warehouse, args.lake, args.date, tables, args.contracts)
     elif args.command == "ingest":
-        report = jobs.daily_ingest(parquet_folder(spark, args.source), warehouse, args.lake, args.date, tables, args.contracts)
+        report = jobs.daily_ingest(_source(spark, args), warehouse, args.lake, args.date, tables, args.contracts)
     elif args.command == "replay":
         report = jobs.replay_snapshot(warehouse, args.lake, args.date, tables)
     elif args.command == "build":
