@@ -54,16 +54,36 @@ def schema_drift(spark: SparkSession, previous: DataFrame, new: DataFrame) -> Da
     return spark.createDataFrame(rows, "column_name string, change string, old_type string, new_type string")
 
 
+# Copies of one surplus row expanded by one task at most.
+EXPAND_CHUNK = 10_000
+
+
+def expand_counts(df: DataFrame, count_column: str, chunk: int = EXPAND_CHUNK) -> DataFrame:
+    """Each row of ``df`` repeated ``count_column`` times, without the count column.
+
+    A large count is first cut into chunks of at most ``chunk`` copies; the chunks are spread
+    across tasks by a shuffle, and each task expands only its own chunks. A row repeated a
+    billion times therefore never sits in one task.
+    """
+    cols = [c for c in df.columns if c != count_column]
+    n = F.col(count_column)
+    chunks = df.select(
+        *cols, n.alias("__n"), F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk).cast("long"))).alias("__chunk")
+    )
+    spread = chunks.repartition(F.xxhash64(*[F.col(f"`{c}`") for c in cols], F.col("__chunk")))
+    size = F.least(F.lit(chunk).cast("long"), F.col("__n") - F.col("__chunk") * chunk)
+    return spread.select(*cols, F.explode(F.sequence(F.lit(1).cast("long"), size)).alias("__copy")).drop("__copy")
+
+
 def multiset_drift(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Multiset difference both ways, with ``side`` ``'stored_only'`` or ``'fresh_only'``.
 
     A row occurring ``k`` times more on one side appears ``k`` times. One aggregation over the
-    tagged union of both sides computes every row's surplus.
+    tagged union of both sides computes every row's surplus; surpluses are then expanded in
+    bounded chunks.
     """
     cols = stored.columns
     tagged = stored.select(*cols, F.lit(1).alias("__d")).unionByName(fresh.select(*cols, F.lit(-1).alias("__d")))
     surplus = tagged.groupBy(*cols).agg(F.sum("__d").alias("__d")).where(F.col("__d") != 0)
     side = F.when(F.col("__d") > 0, "stored_only").otherwise("fresh_only")
-    return surplus.select(
-        side.alias("side"), *cols, F.explode(F.sequence(F.lit(1), F.abs("__d"))).alias("__copy")
-    ).drop("__copy")
+    return expand_counts(surplus.select(side.alias("side"), *cols, F.abs("__d").alias("__count")), "__count")
