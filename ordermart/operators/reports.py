@@ -128,6 +128,26 @@ def active_buyers_by_month_approx(stg_orders: DataFrame, raw_customers: DataFram
     )
 
 
+def customer_cohorts(stg_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
+    """Persons grouped by the month of their first purchase, with the share who bought again later.
+
+    ``(cohort_month, n_buyers, n_returning, returning_share)``: a person returns when they have an
+    order in a later month than their first. Two aggregations, each partial before its shuffle.
+    """
+    orders = stg_orders.where(F.col("purchase_ts").isNotNull()).select("customer_id", "purchase_ts")
+    persons = (
+        orders.join(_accounts(raw_customers), "customer_id")
+        .groupBy("customer_unique_id")
+        .agg(F.min("purchase_ts").alias("__first"), F.max("purchase_ts").alias("__last"))
+    )
+    later = month_start("__last") > month_start("__first")
+    return persons.groupBy(month_start("__first").alias("cohort_month")).agg(
+        F.count(F.lit(1)).alias("n_buyers"),
+        F.count_if(later).alias("n_returning"),
+        (F.count_if(later) / F.count(F.lit(1))).alias("returning_share"),
+    )
+
+
 def payment_mix(fact_payments: DataFrame) -> DataFrame:
     """Payments, orders, total value and mean instalments per payment type."""
     return fact_payments.groupBy("payment_type").agg(
@@ -277,6 +297,18 @@ FROM ({STG_ORDERS_SQL}) o JOIN {_ACCOUNTS} a ON o.customer_id = a.customer_id
 WHERE o.purchase_ts IS NOT NULL
 GROUP BY 1"""
 
+CUSTOMER_COHORTS_SQL = f"""
+WITH persons AS (
+    SELECT a.customer_unique_id, min(o.purchase_ts) AS first_ts, max(o.purchase_ts) AS last_ts
+    FROM ({STG_ORDERS_SQL}) o JOIN {_ACCOUNTS} a ON o.customer_id = a.customer_id
+    WHERE o.purchase_ts IS NOT NULL
+    GROUP BY a.customer_unique_id
+)
+SELECT CAST(date_trunc('month', first_ts) AS DATE) AS cohort_month, count(*) AS n_buyers,
+       count(*) FILTER (WHERE date_trunc('month', last_ts) > date_trunc('month', first_ts)) AS n_returning,
+       count(*) FILTER (WHERE date_trunc('month', last_ts) > date_trunc('month', first_ts)) / count(*) AS returning_share
+FROM persons GROUP BY 1"""
+
 PAYMENT_MIX_SQL = f"""
 SELECT payment_type, count(*) AS n_payments, count(DISTINCT order_id) AS n_orders,
        sum(payment_value) AS total_value, avg(payment_installments) AS avg_installments

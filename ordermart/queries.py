@@ -273,6 +273,10 @@ def active_buyers_by_month_approx(spark, folder):
     return reports.active_buyers_by_month_approx(stg_orders(spark, folder), raw(spark, folder, "raw_customers"))
 
 
+def customer_cohorts(spark, folder):
+    return reports.customer_cohorts(stg_orders(spark, folder), raw(spark, folder, "raw_customers"))
+
+
 def payment_mix(spark, folder):
     return reports.payment_mix(build_fact_payments(spark, folder))
 

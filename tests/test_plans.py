@@ -15,7 +15,7 @@ LAZY = [
     "repeat_customers", "active_buyers_by_month_approx", "payment_mix", "review_score_summary",
     "delivery_performance", "seller_review_scores", "geolocation_centroids", "order_value_reconciliation",
     "orphan_rows_report", "duplicate_rows_report", "raw_key_uniqueness", "null_profile",
-    "contract_violations", "contract_enum", "fact_sales_sql", "items_without_order",
+    "contract_violations", "contract_enum", "fact_sales_sql", "items_without_order", "customer_cohorts",
 ]
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
