@@ -204,6 +204,29 @@ def seller_review_scores(fact: DataFrame, fact_reviews: DataFrame) -> DataFrame:
     )
 
 
+def seller_handling_times(raw_order_items: DataFrame, raw_orders: DataFrame) -> DataFrame:
+    """Per seller: items handed to the carrier, how many after the item's shipping limit, mean lateness.
+
+    Items need a seller, a shipping limit and their order's carrier hand-off time.
+    ``(seller_id, n_items, late_items, avg_days_after_limit)``; negative days are early hand-offs.
+    """
+    items = raw_order_items.where(F.col("seller_id").isNotNull()).select(
+        "order_id", "seller_id", to_timestamp_ntz("shipping_limit_date").alias("limit_ts")
+    )
+    orders = raw_orders.select(
+        F.col("order_id").alias("__order"), to_timestamp_ntz("order_delivered_carrier_date").alias("carrier_ts")
+    )
+    joined = items.join(orders, F.col("order_id") == F.col("__order")).where(
+        F.col("limit_ts").isNotNull() & F.col("carrier_ts").isNotNull()
+    )
+    seconds = F.expr("timestampdiff(SECOND, limit_ts, carrier_ts)")
+    return joined.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("n_items"),
+        F.count_if(F.col("carrier_ts") > F.col("limit_ts")).alias("late_items"),
+        F.avg(seconds / F.lit(86400.0)).alias("avg_days_after_limit"),
+    )
+
+
 def geolocation_centroids(stg_geolocation: DataFrame) -> DataFrame:
     """Points and mean latitude and longitude per zip prefix (NULL zip kept)."""
     return stg_geolocation.groupBy("zip_code").agg(
@@ -341,6 +364,18 @@ SELECT p.seller_id, count(DISTINCT p.order_id) AS n_orders, count(*) AS n_review
 FROM pairs p JOIN ({FACT_REVIEWS_SQL}) r ON p.order_id = r.order_id
 GROUP BY p.seller_id"""
 
+SELLER_HANDLING_TIMES_SQL = """
+WITH j AS (
+    SELECT i.seller_id, CAST(i.shipping_limit_date AS TIMESTAMP) AS limit_ts,
+           CAST(o.order_delivered_carrier_date AS TIMESTAMP) AS carrier_ts
+    FROM raw_order_items i JOIN raw_orders o ON i.order_id = o.order_id
+    WHERE i.seller_id IS NOT NULL
+)
+SELECT seller_id, count(*) AS n_items, count(*) FILTER (WHERE carrier_ts > limit_ts) AS late_items,
+       avg((epoch(carrier_ts) - epoch(limit_ts)) / 86400.0) AS avg_days_after_limit
+FROM j WHERE limit_ts IS NOT NULL AND carrier_ts IS NOT NULL
+GROUP BY seller_id"""
+
 GEOLOCATION_CENTROIDS_SQL = f"""
 SELECT zip_code, count(*) AS n_points, avg(lat) AS lat, avg(lng) AS lng
 FROM ({STG_GEOLOCATION_SQL}) g GROUP BY zip_code"""

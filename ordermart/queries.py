@@ -293,6 +293,10 @@ def seller_review_scores(spark, folder):
     return reports.seller_review_scores(build_fact_sales(spark, folder), build_fact_reviews(spark, folder))
 
 
+def seller_handling_times(spark, folder):
+    return reports.seller_handling_times(raw(spark, folder, "raw_order_items"), raw(spark, folder, "raw_orders"))
+
+
 def geolocation_centroids(spark, folder):
     return reports.geolocation_centroids(stg_geolocation(spark, folder))
 
