@@ -140,7 +140,7 @@ class Warehouse:
         qualified = self.name(relation)
         data_cols = [f for f in df.schema.fields if f.name != partition_column]
         if self.exists(relation) and not self._same_partitioned_schema(relation, df.schema, partition_column):
-            self.spark.sql(f"DROP TABLE {qualified}")
+            self.spark.sql(f"{'DROP VIEW' if self.kind(relation) == 'view' else 'DROP TABLE'} {qualified}")
         if not self.exists(relation):
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_cols)
             self.spark.sql(
@@ -173,6 +173,8 @@ class Warehouse:
         return self.read(relation)
 
     def _same_partitioned_schema(self, relation: str, schema, partition_column: str) -> bool:
+        if self.kind(relation) == "view":
+            return False
         current = self.read(relation).schema
         wanted = [f for f in schema.fields if f.name != partition_column]
         cols = self.spark.catalog.listColumns(f"{self.database}.{relation}")

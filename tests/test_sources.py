@@ -109,3 +109,16 @@ def test_view_reads_the_raw_table_at_query_time(spark, scratch_dir):
     assert source_scan(wh, "raw_orders").count() == 2
     with pytest.raises(ValueError):
         source_scan(wh, "not_a_table")
+
+
+def test_partitioned_publish_replaces_a_view_and_keeps_untouched_partitions(spark, scratch_dir):
+    wh = Warehouse.open(spark, f"t_{uuid.uuid4().hex[:8]}", os.path.join(scratch_dir, "wh"))
+    wh.publish_view("sales", "SELECT 1 AS x")
+    df = spark.createDataFrame([("a", 1, "2020-01"), ("b", 2, "2020-02")], "k string, v bigint, month string")
+    wh.publish_partitions(df, "sales", "month")
+    assert wh.kind("sales") == "table" and sorted(wh.partitions("sales")) == ["2020-01", "2020-02"]
+    update = spark.createDataFrame([("c", 3, "2020-02"), ("d", 4, "2020-03")], "k string, v bigint, month string")
+    got = wh.publish_partitions(update, "sales", "month", replace=["2020-02", "2020-03"])
+    assert sorted((r.k, r.month) for r in got.collect()) == [("a", "2020-01"), ("c", "2020-02"), ("d", "2020-03")]
+    emptied = wh.publish_partitions(update.limit(0), "sales", "month", replace=["2020-03"])
+    assert sorted(wh.partitions("sales")) == ["2020-01", "2020-02"] and emptied.count() == 2
