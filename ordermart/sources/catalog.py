@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -117,7 +118,8 @@ class Warehouse:
 
     def partitions(self, relation: str) -> list[str]:
         """Values of the single partition column of ``relation``."""
-        return [r[0].split("=", 1)[1] for r in self.spark.sql(f"SHOW PARTITIONS {self.name(relation)}").collect()]
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.name(relation)}").collect()
+        return [unquote(r[0].split("=", 1)[1]) for r in rows]
 
     def publish_partitions(
         self, df: DataFrame, relation: str, partition_column: str, replace: list[str] | None = None
@@ -136,7 +138,13 @@ class Warehouse:
         # partition: a large month is split across tasks, small months are combined, and no task
         # writes one small file per partition it happens to hold.
         df.hint("rebalance", partition_column).write.mode("errorifexists").partitionBy(partition_column).parquet(version)
-        written = [n.split("=", 1)[1] for n in fs.list_names(self.spark, version) if n.startswith(f"{partition_column}=")]
+        # Folder names carry the partition values path-escaped (%XX), as Spark writes them.
+        folders = {
+            unquote(n.split("=", 1)[1]): f"{version}/{n}"
+            for n in fs.list_names(self.spark, version)
+            if n.startswith(f"{partition_column}=")
+        }
+        written = sorted(folders)
         qualified = self.name(relation)
         data_cols = [f for f in df.schema.fields if f.name != partition_column]
         if self.exists(relation) and not self._same_partitioned_schema(relation, df.schema, partition_column):
@@ -153,18 +161,19 @@ class Warehouse:
         targets = set(existing) if replace is None else set(replace)
 
         def spec(v: str) -> str:
-            return f"PARTITION (`{partition_column}` = '{v}')"
+            literal = v.replace("\\", "\\\\").replace("'", "\\'")
+            return f"PARTITION (`{partition_column}` = '{literal}')"
 
         added = [v for v in written if v not in existing]
         if added:
             self.spark.sql(
                 f"ALTER TABLE {qualified} ADD "
-                + " ".join(f"{spec(v)} LOCATION '{_quote_path(f'{version}/{partition_column}={v}')}'" for v in added)
+                + " ".join(f"{spec(v)} LOCATION '{_quote_path(folders[v])}'" for v in added)
             )
         for v in written:
             if v in existing:
                 self.spark.sql(
-                    f"ALTER TABLE {qualified} {spec(v)} SET LOCATION '{_quote_path(f'{version}/{partition_column}={v}')}'"
+                    f"ALTER TABLE {qualified} {spec(v)} SET LOCATION '{_quote_path(folders[v])}'"
                 )
         emptied = sorted((targets & existing) - set(written))
         if emptied:

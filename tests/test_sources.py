@@ -122,3 +122,13 @@ def test_partitioned_publish_replaces_a_view_and_keeps_untouched_partitions(spar
     assert sorted((r.k, r.month) for r in got.collect()) == [("a", "2020-01"), ("c", "2020-02"), ("d", "2020-03")]
     emptied = wh.publish_partitions(update.limit(0), "sales", "month", replace=["2020-03"])
     assert sorted(wh.partitions("sales")) == ["2020-01", "2020-02"] and emptied.count() == 2
+
+
+def test_partition_values_with_spaces_slashes_and_quotes(spark, scratch_dir):
+    wh = Warehouse.open(spark, f"t_{uuid.uuid4().hex[:8]}", os.path.join(scratch_dir, "wh"))
+    # Made-up partition values chosen for their awkward characters.
+    df = spark.createDataFrame([("a", "x y/z"), ("b", "it's"), ("c", "50%")], "k string, p string")
+    wh.publish_partitions(df, "t", "p")
+    assert sorted(wh.partitions("t")) == sorted(["x y/z", "it's", "50%"])
+    again = wh.publish_partitions(df.where("k = 'a'"), "t", "p", replace=["x y/z", "50%"])
+    assert sorted((r.k, r.p) for r in again.collect()) == [("a", "x y/z"), ("b", "it's")]
