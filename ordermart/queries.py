@@ -352,6 +352,8 @@ def extract_to_lake(spark, folder):
             written.append(jobs.extract_to_lake(raw(spark, folder, t), t, RUN_DATE, lake))
         except contracts.ContractViolation:
             continue
+    if not written:
+        return spark.createDataFrame([], "table_name string, run_date date, n_rows bigint")
     return reduce(DataFrame.unionByName, written)
 
 
