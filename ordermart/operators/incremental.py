@@ -128,7 +128,9 @@ def fact_sales_incremental(
     spark = warehouse.spark
     shared_dir(spark)
     stored = warehouse.read(relation)
-    if PARTITION_COLUMN not in stored.columns:
+    # A fact stored before it was partitioned by month is rewritten whole, once.
+    unpartitioned = PARTITION_COLUMN not in stored.columns
+    if unpartitioned:
         stored = with_purchase_month(stored)
     mark = high_water_mark(stored).first()["mark"]
     if mark is None:
@@ -154,9 +156,9 @@ def fact_sales_incremental(
     finally:
         hits.unpersist()
     months = sorted(months | set(summary["months"]))
-    touched = stored.where(F.col(PARTITION_COLUMN).isin(months))
+    touched = stored if unpartitioned else stored.where(F.col(PARTITION_COLUMN).isin(months))
     rebuilt = upsert_by_key(touched, batch, batch_is_small=summary["n"] <= LOOKUP_MAX_ROWS)
-    result = warehouse.publish_partitions(rebuilt, relation, PARTITION_COLUMN, replace=months)
+    result = warehouse.publish_partitions(rebuilt, relation, PARTITION_COLUMN, replace=None if unpartitioned else months)
     return result, IncrementalResult("incremental", mark, summary["n"], replaced, tuple(months))
 
 

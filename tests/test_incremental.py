@@ -102,3 +102,11 @@ def test_a_key_moving_to_another_month_leaves_its_old_month(spark, warehouse):
     fact, run = incremental.fact_sales_incremental(warehouse, items, stage("stg_orders", later))
     assert sorted(run.months_rewritten) == ["2018-02", "unknown"]
     assert warehouse.partitions("fact_sales") == ["2018-02"] and fact.count() == 1
+
+
+def test_unpartitioned_stored_fact_is_rewritten_whole(spark, warehouse):
+    items, orders = _inputs(day_one(spark))
+    warehouse.publish_table(marts.fact_sales(items, orders), "fact_sales")
+    fact, run = incremental.fact_sales_incremental(warehouse, *_inputs(day_two(spark)))
+    assert run.mode == "incremental" and fact.count() == 8
+    assert sorted(warehouse.partitions("fact_sales")) == ["2018-01", "unknown"]
