@@ -24,6 +24,30 @@ RECOMMENDED_CONF = {
 }
 
 
+# Target bytes per task: large enough to amortise task start-up, small enough to sort and
+# aggregate in executor memory without heavy spilling.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def sizing_conf(largest_shuffle_bytes: int, executor_cores_total: int) -> dict[str, str]:
+    """Settings sized for a job whose largest shuffle moves ``largest_shuffle_bytes``.
+
+    The initial shuffle partition count gives each reducer about 256 MB (at least three waves of
+    the cluster's cores); adaptive execution then coalesces small partitions to the same advisory
+    size and splits skewed ones. Input splits are 256 MB as well. For 100 TB of input whose
+    largest shuffle moves ~30 TB this gives ~120,000 shuffle partitions.
+    """
+    partitions = max(3 * executor_cores_total, -(-largest_shuffle_bytes // TARGET_PARTITION_BYTES))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * TARGET_PARTITION_BYTES),
+    }
+
+
 def build_session(app_name: str = "ordermart", master: str | None = None, **conf: str) -> SparkSession:
     """Create or reuse a session with :data:`RECOMMENDED_CONF` plus ``conf``."""
     builder = SparkSession.builder.appName(app_name)

@@ -55,3 +55,11 @@ def test_grouped_reports_aggregate_before_the_shuffle(spark, sf01):
 def test_top_k_limits_each_category_before_the_shuffle(spark, sf01):
     plan = _plan(q.top_products_by_category(spark, sf01))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_sizing_gives_about_256_megabytes_per_partition():
+    from ordermart.session import sizing_conf
+
+    conf = sizing_conf(30 * 1024**4, 8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 30 * 1024**4 // (256 * 1024**2)
+    assert int(sizing_conf(1024, 100)["spark.sql.shuffle.partitions"]) == 300
