@@ -15,9 +15,9 @@ from ordermart.sources.lake import SnapshotNotFound, snapshot_path
 from ordermart.streaming import orders as streams
 from ordermart.operators.marts import fact_sales
 from ordermart.operators.staging import stage
-from tests.fixtures import day_one, day_two
+from tests.fixtures import DAY_ONE, day_one, day_two
 
-TABLES = tuple(day_one.__globals__["DAY_ONE"])
+TABLES = tuple(DAY_ONE)
 
 
 @pytest.fixture
