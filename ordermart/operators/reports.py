@@ -73,6 +73,21 @@ def customer_state_sales(fact: DataFrame, dim_customers: DataFrame) -> DataFrame
     )
 
 
+def freight_share_by_state(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """Freight relative to item prices per customer state, to price shipping by region.
+
+    ``(state, n_items, revenue, freight, freight_share)`` over fact rows with both amounts;
+    ``freight_share`` is freight divided by revenue, NULL when revenue is 0.
+    """
+    priced = fact.where(F.col("price").isNotNull() & F.col("freight_value").isNotNull())
+    totals = (
+        _attach(priced, dim_customers, "customer_id", "state")
+        .groupBy("state")
+        .agg(F.count(F.lit(1)).alias("n_items"), F.sum("price").alias("revenue"), F.sum("freight_value").alias("freight"))
+    )
+    return totals.withColumn("freight_share", F.when(F.col("revenue") != 0, F.col("freight") / F.col("revenue")))
+
+
 def top_products_by_category(fact: DataFrame, dim_products: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` products with the highest revenue per category; ties go to the smaller id.
 
@@ -291,6 +306,16 @@ FROM {_FACT} f LEFT JOIN (SELECT DISTINCT customer_id, state FROM ({DIM_CUSTOMER
   ON f.customer_id = c.customer_id
 GROUP BY c.state"""
 
+FREIGHT_SHARE_BY_STATE_SQL = f"""
+WITH t AS (
+    SELECT c.state, count(*) AS n_items, sum(f.price) AS revenue, sum(f.freight_value) AS freight
+    FROM {_FACT} f LEFT JOIN (SELECT DISTINCT customer_id, state FROM ({DIM_CUSTOMERS_SQL}) d) c
+      ON f.customer_id = c.customer_id
+    WHERE f.price IS NOT NULL AND f.freight_value IS NOT NULL
+    GROUP BY c.state
+)
+SELECT state, n_items, revenue, freight, CASE WHEN revenue <> 0 THEN freight / revenue END AS freight_share FROM t"""
+
 TOP_PRODUCTS_BY_CATEGORY_SQL = f"""
 WITH revenue AS (
     SELECT product_id, sum(price) AS revenue, count(*) AS n_items

@@ -261,6 +261,10 @@ def customer_state_sales(spark, folder):
     return reports.customer_state_sales(build_fact_sales(spark, folder), build_dim_customers(spark, folder))
 
 
+def freight_share_by_state(spark, folder):
+    return reports.freight_share_by_state(build_fact_sales(spark, folder), build_dim_customers(spark, folder))
+
+
 def top_products_by_category(spark, folder):
     return reports.top_products_by_category(build_fact_sales(spark, folder), build_dim_products(spark, folder))
 
