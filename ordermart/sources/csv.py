@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import warnings
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,19 +66,27 @@ def csv_bulk_load(
     mapping: Mapping[str, str],
     write_table: Callable[[DataFrame, str], DataFrame],
     types: Mapping[str, str] | None = None,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Load each CSV file ``folder/<file>`` into table ``mapping[file]`` through ``write_table``.
 
     ``write_table(df, name)`` replaces the table and returns it. A missing file is skipped with
     a warning and its table is left untouched. Returns ``(table_name, status, n_rows)``.
     """
-    rows = []
-    for file_name, table in mapping.items():
+    missing = []
+
+    def load(item):
+        file_name, table = item
         path = f"{folder.rstrip('/')}/{file_name}"
         if not fs.exists(spark, path):
-            warnings.warn(f"{path} not found; {table} is left as it was", stacklevel=2)
-            rows.append((table, "skipped", None))
-            continue
+            missing.append(path)
+            return (table, "skipped", None)
         loaded = write_table(csv_scan(spark, path, types), table)
-        rows.append((table, "loaded", loaded.count()))
+        return (table, "loaded", loaded.count())
+
+    # Tables are independent, so their loads run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(mapping)))) as pool:
+        rows = list(pool.map(load, mapping.items()))
+    for path in missing:
+        warnings.warn(f"{path} not found; its table is left as it was", stacklevel=2)
     return spark.createDataFrame(rows, "table_name string, status string, n_rows bigint")
