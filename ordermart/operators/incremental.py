@@ -11,6 +11,7 @@ orders stay; a NULL key part never matches. A full refresh repairs what these ru
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -98,9 +99,28 @@ class IncrementalResult:
     months_rewritten: tuple[str, ...] = ()
 
 
+# Table property holding the stored fact's high-water mark, written after each build or run.
+MARK_PROPERTY = "ordermart.high_water_mark"
+
+
+def _record_mark(warehouse: Warehouse, relation: str, mark) -> None:
+    if mark is not None:
+        warehouse.set_property(relation, MARK_PROPERTY, mark.isoformat())
+
+
+def stored_mark(warehouse: Warehouse, relation: str, stored: DataFrame):
+    """The stored fact's mark: from its table property when present, else by scanning it."""
+    recorded = warehouse.properties(relation).get(MARK_PROPERTY)
+    if recorded is not None:
+        return dt.datetime.fromisoformat(recorded)
+    return high_water_mark(stored).first()["mark"]
+
+
 def _full_build(warehouse: Warehouse, stg_order_items: DataFrame, stg_orders: DataFrame, relation: str) -> DataFrame:
     fact = with_purchase_month(fact_sales(stg_order_items, stg_orders))
-    return warehouse.publish_partitions(fact, relation, PARTITION_COLUMN)
+    result = warehouse.publish_partitions(fact, relation, PARTITION_COLUMN)
+    _record_mark(warehouse, relation, high_water_mark(result).first()["mark"])
+    return result
 
 
 def fact_sales_incremental(
@@ -132,7 +152,7 @@ def fact_sales_incremental(
     unpartitioned = PARTITION_COLUMN not in stored.columns
     if unpartitioned:
         stored = with_purchase_month(stored)
-    mark = high_water_mark(stored).first()["mark"]
+    mark = stored_mark(warehouse, relation, stored)
     if mark is None:
         return _full_build(warehouse, stg_order_items, stg_orders, relation), IncrementalResult("full", None, None, None)
     batch = with_purchase_month(fact_sales(stg_order_items, stg_orders.where(F.col("updated_at") > F.lit(mark))))
@@ -141,7 +161,9 @@ def fact_sales_incremental(
     cached = batch.persist()
     batch = cached.checkpoint(eager=True)
     cached.unpersist()
-    summary = batch.agg(F.count(F.lit(1)).alias("n"), F.collect_set(PARTITION_COLUMN).alias("months")).first()
+    summary = batch.agg(
+        F.count(F.lit(1)).alias("n"), F.collect_set(PARTITION_COLUMN).alias("months"), F.max("updated_at").alias("mark")
+    ).first()
     if summary["n"] == 0:
         return warehouse.read(relation), IncrementalResult("incremental", mark, 0, 0, ())
     keys = list(FACT_SALES_KEY)
@@ -159,6 +181,8 @@ def fact_sales_incremental(
     touched = stored if unpartitioned else stored.where(F.col(PARTITION_COLUMN).isin(months))
     rebuilt = upsert_by_key(touched, batch, batch_is_small=summary["n"] <= LOOKUP_MAX_ROWS)
     result = warehouse.publish_partitions(rebuilt, relation, PARTITION_COLUMN, replace=None if unpartitioned else months)
+    # Every batch row is newer than every kept row, so the batch's maximum is the new mark.
+    _record_mark(warehouse, relation, summary["mark"])
     return result, IncrementalResult("incremental", mark, summary["n"], replaced, tuple(months))
 
 

@@ -56,6 +56,27 @@ class Warehouse:
     def read(self, relation: str) -> DataFrame:
         return self.spark.table(self.name(relation))
 
+    # Table properties under this prefix describe the data (for example a high-water mark);
+    # every publish clears them before it changes the data, so they are never stale.
+    PROPERTY_PREFIX = "ordermart."
+
+    def properties(self, relation: str) -> dict[str, str]:
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(relation)}").collect()
+        return {r[0]: r[1] for r in rows if r[0].startswith(self.PROPERTY_PREFIX)}
+
+    def set_property(self, relation: str, key: str, value: str) -> None:
+        if not key.startswith(self.PROPERTY_PREFIX):
+            raise ValueError(f"property keys start with {self.PROPERTY_PREFIX}")
+        literal = value.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"ALTER TABLE {self.name(relation)} SET TBLPROPERTIES ('{key}' = '{literal}')")
+
+    def _clear_properties(self, relation: str) -> None:
+        if self.exists(relation) and self.kind(relation) == "table":
+            keys = list(self.properties(relation))
+            if keys:
+                quoted = ", ".join(f"'{k}'" for k in keys)
+                self.spark.sql(f"ALTER TABLE {self.name(relation)} UNSET TBLPROPERTIES IF EXISTS ({quoted})")
+
     def location(self, relation: str) -> str:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(relation)}").collect()
         for r in rows:
@@ -81,6 +102,7 @@ class Warehouse:
         loc = _quote_path(folder)
         if schema is None:
             schema = self.spark.read.parquet(folder).schema
+        self._clear_properties(relation)
         if not self.exists(relation):
             self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{loc}'")
         elif self.kind(relation) == "table" and _same_columns(self.read(relation).schema, schema):
@@ -147,6 +169,7 @@ class Warehouse:
         written = sorted(folders)
         qualified = self.name(relation)
         data_cols = [f for f in df.schema.fields if f.name != partition_column]
+        self._clear_properties(relation)
         if self.exists(relation) and not self._same_partitioned_schema(relation, df.schema, partition_column):
             self.spark.sql(f"{'DROP VIEW' if self.kind(relation) == 'view' else 'DROP TABLE'} {qualified}")
         if not self.exists(relation):

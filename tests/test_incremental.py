@@ -110,3 +110,15 @@ def test_unpartitioned_stored_fact_is_rewritten_whole(spark, warehouse):
     fact, run = incremental.fact_sales_incremental(warehouse, *_inputs(day_two(spark)))
     assert run.mode == "incremental" and fact.count() == 8
     assert sorted(warehouse.partitions("fact_sales")) == ["2018-01", "unknown"]
+
+
+def test_recorded_mark_follows_each_run_and_any_other_publish_clears_it(spark, warehouse):
+    incremental.fact_sales_incremental(warehouse, *_inputs(day_one(spark)))
+    props = warehouse.properties("fact_sales")
+    assert props[incremental.MARK_PROPERTY] == "2018-01-05T12:00:00"
+    fact, _ = incremental.fact_sales_incremental(warehouse, *_inputs(day_two(spark)))
+    scanned = incremental.high_water_mark(fact).first().mark
+    assert warehouse.properties("fact_sales")[incremental.MARK_PROPERTY] == scanned.isoformat() == "2018-01-07T15:00:00"
+    warehouse.publish_partitions(fact, "fact_sales", incremental.PARTITION_COLUMN, replace=[])
+    assert incremental.MARK_PROPERTY not in warehouse.properties("fact_sales")
+    assert incremental.stored_mark(warehouse, "fact_sales", warehouse.read("fact_sales")) == scanned
