@@ -41,6 +41,8 @@ def _parser() -> argparse.ArgumentParser:
             cmd.add_argument("--jdbc-user", default=None)
             cmd.add_argument("--jdbc-password-env", default=None, help="environment variable holding the password")
             cmd.add_argument("--split-columns", default="", help="table=column pairs of text keys to split reads on")
+            cmd.add_argument("--split-groups", type=int, default=64, help="read tasks per split table")
+            cmd.add_argument("--split-prefix-length", type=int, default=2, help="leading characters used to split")
             cmd.add_argument("--contracts", default=None, help="folder of <table>.json data contracts")
         if name == "build":
             cmd.add_argument("--full-refresh", action="store_true")
@@ -62,7 +64,11 @@ def _jdbc_source(spark, args):
     splits = dict(pair.split("=", 1) for pair in args.split_columns.split(",") if pair)
 
     def read(table: str):
-        preds = text_key_predicates(splits[table]) if table in splits else None
+        preds = (
+            text_key_predicates(splits[table], groups=args.split_groups, prefix_length=args.split_prefix_length)
+            if table in splits
+            else None
+        )
         return jdbc_scan(spark, args.jdbc_url, table, props, predicates=preds)
 
     return read

@@ -132,3 +132,16 @@ def test_partition_values_with_spaces_slashes_and_quotes(spark, scratch_dir):
     assert sorted(wh.partitions("t")) == sorted(["x y/z", "it's", "50%"])
     again = wh.publish_partitions(df.where("k = 'a'"), "t", "p", replace=["x y/z", "50%"])
     assert sorted((r.k, r.p) for r in again.collect()) == [("a", "x y/z"), ("b", "it's")]
+
+
+def test_two_character_prefix_split_reads_every_row_once(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    # Made-up ids: hexadecimal, short, upper case, NULL and empty, to hit the catch-all.
+    ids = ["ab12", "0f", "ff99", "a", "", None, "ZZ", "00", "9c"]
+    df = spark.createDataFrame([(i, n) for n, i in enumerate(ids)], "id string, n bigint")
+    jdbc_source.jdbc_replace(df, url, "keys", props)
+    preds = jdbc_source.text_key_predicates("id", groups=16, prefix_length=2)
+    assert len(preds) == 17
+    back = jdbc_source.jdbc_scan(spark, url, "keys", props, predicates=preds)
+    assert sorted(r.n for r in back.collect()) == list(range(len(ids)))
