@@ -12,6 +12,7 @@ import time
 import uuid
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.sources import fs
@@ -53,6 +54,13 @@ class Warehouse:
         t = self.spark.catalog.getTable(f"{self.database}.{relation}")
         return "view" if t.tableType == "VIEW" else "table"
 
+    def kind_or_none(self, relation: str) -> str | None:
+        """``'view'``, ``'table'``, or None when ``relation`` does not exist (one catalog call)."""
+        try:
+            return self.kind(relation)
+        except AnalysisException:
+            return None
+
     def read(self, relation: str) -> DataFrame:
         return self.spark.table(self.name(relation))
 
@@ -70,8 +78,8 @@ class Warehouse:
         literal = value.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(f"ALTER TABLE {self.name(relation)} SET TBLPROPERTIES ('{key}' = '{literal}')")
 
-    def _clear_properties(self, relation: str) -> None:
-        if self.exists(relation) and self.kind(relation) == "table":
+    def _clear_properties(self, relation: str, kind: str | None) -> None:
+        if kind == "table":
             keys = list(self.properties(relation))
             if keys:
                 quoted = ", ".join(f"'{k}'" for k in keys)
@@ -102,14 +110,15 @@ class Warehouse:
         loc = _quote_path(folder)
         if schema is None:
             schema = self.spark.read.parquet(folder).schema
-        self._clear_properties(relation)
-        if not self.exists(relation):
+        kind = self.kind_or_none(relation)
+        self._clear_properties(relation, kind)
+        if kind is None:
             self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{loc}'")
-        elif self.kind(relation) == "table" and _same_columns(self.read(relation).schema, schema):
+        elif kind == "table" and _same_columns(self.read(relation).schema, schema):
             self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{loc}'")
         else:
             # A view of the same name, or a new schema: the entry itself must be replaced.
-            drop = "DROP VIEW" if self.kind(relation) == "view" else "DROP TABLE"
+            drop = "DROP VIEW" if kind == "view" else "DROP TABLE"
             self.spark.sql(f"{drop} {qualified}")
             self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{loc}'")
         self.spark.catalog.refreshTable(f"{self.database}.{relation}")
@@ -132,8 +141,9 @@ class Warehouse:
             .option("path", version)
             .saveAsTable(f"{self.database}.{temporary}")
         )
-        if self.exists(relation):
-            drop = "DROP VIEW" if self.kind(relation) == "view" else "DROP TABLE"
+        kind = self.kind_or_none(relation)
+        if kind is not None:
+            drop = "DROP VIEW" if kind == "view" else "DROP TABLE"
             self.spark.sql(f"{drop} {self.name(relation)}")
         self.spark.sql(f"ALTER TABLE {self.name(temporary)} RENAME TO {self.name(relation)}")
         return self.read(relation)
@@ -169,10 +179,12 @@ class Warehouse:
         written = sorted(folders)
         qualified = self.name(relation)
         data_cols = [f for f in df.schema.fields if f.name != partition_column]
-        self._clear_properties(relation)
-        if self.exists(relation) and not self._same_partitioned_schema(relation, df.schema, partition_column):
-            self.spark.sql(f"{'DROP VIEW' if self.kind(relation) == 'view' else 'DROP TABLE'} {qualified}")
-        if not self.exists(relation):
+        kind = self.kind_or_none(relation)
+        self._clear_properties(relation, kind)
+        if kind is not None and not self._same_partitioned_schema(relation, kind, df.schema, partition_column):
+            self.spark.sql(f"{'DROP VIEW' if kind == 'view' else 'DROP TABLE'} {qualified}")
+            kind = None
+        if kind is None:
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_cols)
             self.spark.sql(
                 f"CREATE TABLE {qualified} ({cols}, `{partition_column}` string) USING parquet "
@@ -204,8 +216,8 @@ class Warehouse:
         self.spark.catalog.refreshTable(f"{self.database}.{relation}")
         return self.read(relation)
 
-    def _same_partitioned_schema(self, relation: str, schema, partition_column: str) -> bool:
-        if self.kind(relation) == "view":
+    def _same_partitioned_schema(self, relation: str, kind: str, schema, partition_column: str) -> bool:
+        if kind == "view":
             return False
         current = self.read(relation).schema
         wanted = [f for f in schema.fields if f.name != partition_column]
@@ -219,7 +231,7 @@ class Warehouse:
     def publish_view(self, relation: str, select_sql: str) -> DataFrame:
         """Register ``select_sql`` as view ``relation``; readers see its sources as they are."""
         qualified = self.name(relation)
-        if self.exists(relation) and self.kind(relation) == "table":
+        if self.kind_or_none(relation) == "table":
             raise ValueError(f"{relation} is a table; refusing to replace it with a view")
         self.spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS {select_sql}")
         return self.read(relation)
