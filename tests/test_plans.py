@@ -63,3 +63,19 @@ def test_sizing_gives_about_256_megabytes_per_partition():
     conf = sizing_conf(30 * 1024**4, 8000)
     assert int(conf["spark.sql.shuffle.partitions"]) == 30 * 1024**4 // (256 * 1024**2)
     assert int(sizing_conf(1024, 100)["spark.sql.shuffle.partitions"]) == 300
+
+
+def test_every_query_runs_on_empty_tables(spark, sf001, scratch_dir):
+    from ordermart.tables import RAW_TABLES
+
+    for name in RAW_TABLES:
+        spark.read.parquet(f"{sf001}/{name}.parquet").limit(0).write.parquet(f"{scratch_dir}/{name}.parquet")
+    # Reports of fixed shape (one row per test, rule, relation, table or column) keep their rows.
+    fixed_shape = {"check_suite", "contract_violations", "orphan_rows_report", "duplicate_rows_report",
+                   "raw_key_uniqueness", "null_profile"}
+    for name in LAZY:
+        rows = getattr(q, name)(spark, scratch_dir).collect()
+        assert (len(rows) > 0) == (name in fixed_shape), (name, rows[:3])
+    suite = {r.test_name: r.failures for r in q.check_suite(spark, scratch_dir).collect()}
+    assert len(suite) == 10 and set(suite.values()) == {0}
+    assert {r.n_rows for r in q.duplicate_rows_report(spark, scratch_dir).collect()} == {0}
