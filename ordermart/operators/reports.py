@@ -242,6 +242,22 @@ def seller_handling_times(raw_order_items: DataFrame, raw_orders: DataFrame) ->
     )
 
 
+def category_review_scores(fact: DataFrame, dim_products: DataFrame, fact_reviews: DataFrame) -> DataFrame:
+    """Mean review score per product category; a review covers its whole order.
+
+    Each distinct (order, category) of the sales fact is joined to the order's reviews; an order
+    with products of two categories counts for both. ``(category_name, n_orders, n_reviews,
+    avg_score)``.
+    """
+    pairs = dim_products.select("product_id", "category_name").distinct()
+    order_categories = fact.select("order_id", "product_id").join(pairs, "product_id").select("order_id", "category_name").distinct()
+    return (
+        order_categories.join(fact_reviews.select("order_id", "review_score"), "order_id")
+        .groupBy("category_name")
+        .agg(_distinct_orders(), F.count(F.lit(1)).alias("n_reviews"), F.avg("review_score").alias("avg_score"))
+    )
+
+
 def geolocation_centroids(stg_geolocation: DataFrame) -> DataFrame:
     """Points and mean latitude and longitude per zip prefix (NULL zip kept)."""
     return stg_geolocation.groupBy("zip_code").agg(
@@ -401,6 +417,15 @@ SELECT seller_id, count(*) AS n_items, count(*) FILTER (WHERE carrier_ts > limit
 FROM j WHERE limit_ts IS NOT NULL AND carrier_ts IS NOT NULL
 GROUP BY seller_id"""
 
+CATEGORY_REVIEW_SCORES_SQL = f"""
+WITH oc AS (
+    SELECT DISTINCT f.order_id, p.category_name
+    FROM {_FACT} f JOIN (SELECT DISTINCT product_id, category_name FROM {_PRODUCTS} d) p ON f.product_id = p.product_id
+)
+SELECT oc.category_name, count(DISTINCT oc.order_id) AS n_orders, count(*) AS n_reviews, avg(r.review_score) AS avg_score
+FROM oc JOIN ({FACT_REVIEWS_SQL}) r ON oc.order_id = r.order_id
+GROUP BY oc.category_name"""
+
 GEOLOCATION_CENTROIDS_SQL = f"""
 SELECT zip_code, count(*) AS n_points, avg(lat) AS lat, avg(lng) AS lng
 FROM ({STG_GEOLOCATION_SQL}) g GROUP BY zip_code"""

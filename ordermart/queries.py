@@ -301,6 +301,12 @@ def seller_handling_times(spark, folder):
     return reports.seller_handling_times(raw(spark, folder, "raw_order_items"), raw(spark, folder, "raw_orders"))
 
 
+def category_review_scores(spark, folder):
+    return reports.category_review_scores(
+        build_fact_sales(spark, folder), build_dim_products(spark, folder), build_fact_reviews(spark, folder)
+    )
+
+
 def geolocation_centroids(spark, folder):
     return reports.geolocation_centroids(stg_geolocation(spark, folder))
 

@@ -58,6 +58,7 @@ CASES = {
     "customer_cohorts": (q.customer_cohorts, reports.CUSTOMER_COHORTS_SQL),
     "seller_handling_times": (q.seller_handling_times, reports.SELLER_HANDLING_TIMES_SQL),
     "freight_share_by_state": (q.freight_share_by_state, reports.FREIGHT_SHARE_BY_STATE_SQL),
+    "category_review_scores": (q.category_review_scores, reports.CATEGORY_REVIEW_SCORES_SQL),
     "review_score_summary": (q.review_score_summary, reports.REVIEW_SCORE_SUMMARY_SQL),
     "delivery_performance": (q.delivery_performance, reports.DELIVERY_PERFORMANCE_SQL),
     "seller_review_scores": (q.seller_review_scores, reports.SELLER_REVIEW_SCORES_SQL),
