@@ -20,7 +20,10 @@ def data_dir(scale: str) -> str:
     base = os.environ.get("TEST_DATA_DIR")
     if not base:
         pytest.skip("TEST_DATA_DIR is not set")
-    return os.path.join(base, scale)
+    folder = os.path.join(base, scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"{folder} does not exist")
+    return folder
 
 
 @pytest.fixture(scope="session")
