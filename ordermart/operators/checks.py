@@ -105,7 +105,12 @@ def _model_failures(model: DataFrame, tests: Sequence[DataTest], models: Mapping
     null_aggs = [F.count_if(F.col(c).isNull()).alias(f"__null_{c}") for c in null_cols]
     n = F.count(F.lit(1)).alias("__n")
     gid = F.grouping_id().alias("__gid")
-    if grouped:
+    # With one grouped column that also carries every not-null test, a plain groupBy gives all
+    # counts: the NULL group holds the NULL rows. Otherwise grouping sets add a grand-total row.
+    single = len(grouped) == 1 and set(null_cols) <= set(grouped)
+    if single:
+        counts = model.groupBy(grouped[0]).agg(n)
+    elif grouped:
         # One row for the grand total (NULL counts) and one per value of each grouped column.
         sets = [[]] + [[c] for c in grouped]
         counts = model.groupingSets(sets, *grouped).agg(n, gid, *null_aggs)
@@ -130,10 +135,13 @@ def _model_failures(model: DataFrame, tests: Sequence[DataTest], models: Mapping
     total = F.col("__gid") == F.lit(full)
     outputs = []
     for t in tests:
-        if t.kind == "not_null":
+        if t.kind == "not_null" and single:
+            expr = F.sum(F.when(F.col(t.column).isNull(), F.col("__n")).otherwise(0))
+        elif t.kind == "not_null":
             expr = F.sum(F.when(total, F.col(f"__null_{t.column}")).otherwise(0))
         else:
-            in_set = (F.col("__gid") == F.lit(set_of(t.column))) & F.col(t.column).isNotNull()
+            in_group = F.lit(True) if single else F.col("__gid") == F.lit(set_of(t.column))
+            in_set = in_group & F.col(t.column).isNotNull()
             if t.kind == "unique":
                 expr = F.count_if(in_set & (F.col("__n") > 1))
             else:
