@@ -58,15 +58,15 @@ def slice_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mixed((sums[ends] - sums[starts]) * powers(INVERSE, len(values) + 1)[starts])
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """32-bit hashes of all words between ASCII white space, and the number of words per text."""
+def word_hashes(texts: list[bytes], bits: int = 32) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words between ASCII white space, of 32 or 64 bits, and the number of words per text."""
     joined = np.frombuffer(b"".join([text + b" " for text in texts]), np.uint8)
     space = (joined == 32) | ((joined >= 9) & (joined <= 13))
     edges = np.flatnonzero(np.diff(space, prepend=True))
     starts, ends = edges[::2], edges[1::2]
     hashes = slice_hashes(BYTE_VALUES[joined], starts, ends)
     counts = np.diff(np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in texts)])))
-    return (hashes >> np.uint64(32)).astype(np.uint32), counts
+    return hashes if bits == 64 else (hashes >> np.uint64(32)).astype(np.uint32), counts
 
 
 def gathered(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
