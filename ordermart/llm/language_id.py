@@ -93,7 +93,7 @@ def text_groups(texts: list[str]) -> Iterator[list[str]]:
 def profile_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with a ``profile`` in place of text: one signed byte per dimension, NULL without letters."""
     others = [name for name in docs.columns if name != "text"]
-    schema = docs.select(*others, F.lit(b"").alias("profile")).schema
+    schema = docs.select(*others, F.lit(None).cast("binary").alias("profile")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm import line_dedup, packing, substring_dedup, word_bpe
+from ordermart.llm import language_id, line_dedup, packing, perplexity, similarity_join, substring_dedup, toxicity, vector_search, word_bpe
 from ordermart.llm.frames import documents, tokenizer_file
 from ordermart.session import run_dir
 
@@ -30,3 +30,31 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
     """All documents without passages of 13 words and more that a smaller doc_id has."""
     kept = substring_dedup.remove_repeats(documents(spark, folder))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics, perplexities and the quality verdict of all documents."""
+    return perplexity.judge_quality(documents(spark, folder))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class and number of links of all documents."""
+    return similarity_join.near_duplicates(documents(spark, folder))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of all documents, learned from three quarters of them; the others are held out."""
+    found = language_id.identify_languages(documents(spark, folder), "crc32(cast(doc_id AS string)) % 4 <> 2")
+    return found.select("doc_id", (~F.col("learned")).alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of all documents, learned from two thirds of the labels; the others are held out."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    scored = toxicity.score_toxicity(documents(spark, folder), labels, "crc32(cast(doc_id AS string)) % 3 <> 1")
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "score", "predicted")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten embeddings with the largest inner product for every hundredth vec_id."""
+    return vector_search.top_inner_products(spark.read.parquet(f"{folder}/embeddings.parquet"), "vec_id % 100 = 0")

@@ -79,16 +79,21 @@ def word_scores(words: list[str], table: np.ndarray) -> np.ndarray:
 
 def kernel(words: list[str], landmarks: list[str]) -> np.ndarray:
     """Kernel values of all words with all landmarks."""
-    owners, hashes, weights = subsequences(words)
-    order = np.argsort(owners, kind="stable")
-    owners, hashes, weights = owners[order], hashes[order], weights[order]
-    out = np.zeros((len(words), len(landmarks)))
-    for i, landmark in enumerate(landmarks):
-        _, own, value = subsequences([landmark])
-        table = np.zeros(1 << TABLE_BITS)
-        np.add.at(table, own, value)
-        out[:, i] = np.bincount(owners, weights * table[hashes], len(words))
-    return out
+    which, own, value = subsequences(landmarks)
+    known, row = np.unique(own, return_inverse=True)
+    features = np.zeros((len(known) + 1, len(landmarks)), np.float32)
+    np.add.at(features, (row, which), value)
+    rows = np.full(1 << TABLE_BITS, len(known), np.int32)
+    rows[known] = np.arange(len(known))
+    out = np.zeros((len(words), len(landmarks)), np.float32)
+    for first in range(0, len(words), 1000):
+        owners, hashes, weights = subsequences(words[first : first + 1000])
+        shared = np.flatnonzero(rows[hashes] < len(known))
+        shared = shared[np.argsort(owners[shared], kind="stable")]
+        if len(shared):
+            starts = np.flatnonzero(np.diff(owners[shared], prepend=-1))
+            out[first + owners[shared][starts]] = np.add.reduceat(features[rows[hashes[shared]]] * weights[shared, None], starts)
+    return out.astype(np.float64)
 
 
 def fit_machine(features: np.ndarray, signs: np.ndarray, cost: float = 10.0) -> tuple[np.ndarray, float]:
