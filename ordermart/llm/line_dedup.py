@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.llm.cuckoo import CuckooFilter
-from ordermart.llm.frames import texts_of
+from ordermart.llm.frames import stored, texts_of, written
 
 REFERENCES = "doc_id bigint, high bigint, low bigint"
 COUNTS = "high bigint, low bigint, n_docs bigint, last_doc bigint"
@@ -93,6 +93,7 @@ class LineIndex:
             .groupBy("doc_id")
             .agg(F.collect_set(F.struct("high", "low")).alias("drops"))
         )
+        drops = stored(drops, "repeated-lines")
         min_chars = self.min_chars
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,9 +141,7 @@ class LineIndex:
         return known.mapInArrow(run, REFERENCES)
 
     def _write(self, rows: DataFrame, name: str) -> DataFrame:
-        path = f"{self.folder}/{name}-{self.step}"
-        rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return written(rows, f"{self.folder}/{name}-{self.step}")
 
     def _advance(self, counts: DataFrame) -> None:
         """Make ``counts`` the exact table and bring the filters in line with it."""

@@ -26,6 +26,9 @@ from ordermart.llm.substring_dedup import mixed, word_hashes
 LARGE = 1000
 SPLITS = 3
 
+# So many runs are compared before the others.
+EARLY_RUNS = 2
+
 # Bytes of text whose shingles are hashed in one go, and shingles held as columns of a matrix.
 HASHED_TOGETHER = 4 << 20
 COLUMNS = 4096
@@ -79,7 +82,7 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     column, owner = (np.cumsum(shared) - 1)[number[kept]], owner[order][kept]
     for first in range(0, int(shared.sum()), COLUMNS):
         a, b = np.searchsorted(column, [first, first + COLUMNS])
-        block = np.zeros((len(sets), COLUMNS), np.float32)
+        block = np.zeros((len(sets), min(COLUMNS, int(shared.sum()) - first)), np.float32)
         block[owner[a:b], column[a:b] - first] = 1
         out += block[: len(left)] @ block[len(left) :].T
     return out
@@ -158,10 +161,11 @@ def whole_groups(function: Callable[[pa.Table], Iterator[pa.RecordBatch]], keys:
 def shared_buckets(members: DataFrame) -> DataFrame:
     """``members`` (bucket, rep, copies) of buckets with two sets or more, with their size n.
 
-    Of buckets with the same members one stays.
+    Of buckets with the same members one stays, unless they are to be split, which each does anew.
     """
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.sum(F.xxhash64("rep").cast("decimal(38,0)")).alias("who")).where("n > 1")
-    distinct = sizes.groupBy("n", "who").agg(F.min("bucket").alias("bucket")).select("bucket", "n")
+    who = F.when(F.col("n") <= LARGE, F.col("who")).otherwise(F.col("bucket").cast("decimal(38,0)"))
+    distinct = sizes.groupBy("n", who.alias("who")).agg(F.min("bucket").alias("bucket")).select("bucket", "n")
     return members.join(distinct, "bucket").select("bucket", "n", "rep", "copies")
 
 
@@ -222,7 +226,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle: int = 5, r
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            paths = [chosen(np.frombuffer(tokens, np.uint64), bucket % 2**64, share).view(np.int64) for bucket, tokens in zip(batch["bucket"].to_pylist(), batch["tokens"].to_pylist(), strict=True)]
+            paths = [chosen(np.frombuffer(tokens, np.uint64), bucket % 2**64, share / runs).view(np.int64) for bucket, tokens in zip(batch["bucket"].to_pylist(), batch["tokens"].to_pylist(), strict=True)]
             rows = pa.array(np.repeat(np.arange(len(paths)), [len(own) for own in paths]))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.int64), *paths])), batch["rep"].take(rows), batch["copies"].take(rows)], ["bucket", "rep", "copies"])
 
@@ -237,7 +241,15 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle: int = 5, r
     else:
         small = small.unionByName(open_members.where(F.col("n") > LARGE))
 
-    classes = components(compare_cells(small, sets, threshold).select("rep", "root"))
+    # A first part of the runs settles most classes. The others only need buckets that still hold
+    # members of different classes.
+    small = stored(small, "buckets")
+    early = F.pmod("bucket", F.lit(runs)) < EARLY_RUNS
+    classes = components(compare_cells(small.where(early), sets, threshold).select("rep", "root"))
+    later = small.where(~early).join(classes, "rep", "left").withColumn("root", F.coalesce("root", "rep"))
+    undecided = later.groupBy("bucket").agg(F.min("root").alias("first"), F.max("root").alias("last")).where("first < last").select("bucket")
+    links = compare_cells(small.join(undecided, "bucket"), sets, threshold).select("rep", "root")
+    classes = components(classes.unionByName(links))
     roots = classes.select("root").distinct().select(F.col("root").alias("rep"), "root")
     members = stored(classes.unionByName(roots).join(reps.select("rep", "copies"), "rep"), "classes")
     sized = members.join(members.groupBy("root").agg(F.count("*").alias("n")), "root").select(F.col("root").alias("bucket"), "n", "rep", "copies")

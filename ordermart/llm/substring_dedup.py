@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.llm.frames import texts_of
+from ordermart.llm.frames import stored, texts_of
 
 # A run of consecutive windows of one document: ``words`` is empty if they are known repeats.
 RUNS = "doc_id bigint, at int, n int, bucket bigint, words binary"
@@ -215,7 +215,8 @@ def remove_repeats(docs: DataFrame, window: int = 13, seed_words: int = 3) -> Da
     corpora, and shorter runs.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    spans = repeated_windows(docs, window, seed_words).groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("spans"))
+    repeats = stored(repeated_windows(docs, window, seed_words), "repeated-windows")
+    spans = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("spans"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
