@@ -24,7 +24,7 @@ from ordermart.llm.substring_dedup import mixed, word_hashes
 
 # Buckets above this size are split again, at most so many times; sets are compared in such blocks.
 LARGE = 1000
-SPLITS = 3
+SPLITS = 2
 
 # So many runs are compared before the others.
 EARLY_RUNS = 2
@@ -51,6 +51,14 @@ def shingle_sets(texts: list[str], size: int) -> list[np.ndarray]:
     return sets
 
 
+def short(tokens: np.ndarray) -> np.ndarray:
+    """A set with 32 bits per shingle, which is what travels between tasks.
+
+    In one pair of long texts in thousands, two shingles then count as one.
+    """
+    return np.unique((tokens >> np.uint64(32)).astype(np.uint32))
+
+
 def chosen(tokens: np.ndarray, path: int, share: float) -> np.ndarray:
     """The paths that go on from ``path`` with a token, each token with probability ``share`` / n."""
     scattered = mixed(tokens ^ np.uint64(path))
@@ -116,7 +124,7 @@ def compare_cells(members: DataFrame, sets: DataFrame, threshold: float) -> Data
         columns = [rows[name].to_numpy() for name in ("bucket", "low", "high")]
         new = np.flatnonzero(np.r_[True, np.any([c[1:] != c[:-1] for c in columns], axis=0)])
         reps, copies, blocks = (rows[name].to_numpy() for name in ("rep", "copies", "block"))
-        tokens = [np.frombuffer(x, np.uint64) for x in rows["tokens"].to_pylist()]
+        tokens = [np.frombuffer(x, np.uint32) for x in rows["tokens"].to_pylist()]
         found = []
         for a, b in zip(new, [*new[1:], len(reps)], strict=True):
             if b - a < 2 or (columns[1][a] != columns[2][a] and len(np.unique(blocks[a:b])) < 2):
@@ -218,7 +226,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle: int = 5, r
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, sets in set_batches(batches, shingle):
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([own.tobytes() for own in sets], pa.binary())], ["rep", "tokens"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([short(own).tobytes() for own in sets], pa.binary())], ["rep", "tokens"])
 
     wanted = open_members.select(F.col("rep").alias("doc_id")).distinct()
     # One row per doc_id, should it be repeated.
@@ -226,7 +234,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle: int = 5, r
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            paths = [chosen(np.frombuffer(tokens, np.uint64), bucket % 2**64, share / runs).view(np.int64) for bucket, tokens in zip(batch["bucket"].to_pylist(), batch["tokens"].to_pylist(), strict=True)]
+            paths = [chosen(np.frombuffer(tokens, np.uint32).astype(np.uint64), bucket % 2**64, share / runs).view(np.int64) for bucket, tokens in zip(batch["bucket"].to_pylist(), batch["tokens"].to_pylist(), strict=True)]
             rows = pa.array(np.repeat(np.arange(len(paths)), [len(own) for own in paths]))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.int64), *paths])), batch["rep"].take(rows), batch["copies"].take(rows)], ["bucket", "rep", "copies"])
 
