@@ -184,12 +184,16 @@ def contract_enum(df: DataFrame, contract: Contract, column: str | None = None)
 def contract_report(
     tables: dict[str, DataFrame], contract_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """``(table_name, has_contract, failures, passed)`` for each table; never raises."""
+    """``(table_name, has_contract, failures, passed)`` for each table; never raises.
+
+    A table without a contract passes with a warning.
+    """
     spark: SparkSession = next(iter(tables.values())).sparkSession
     parts = []
     for name, df in tables.items():
         contract = find_contract(name, contract_dir)
         if contract is None:
+            warnings.warn(f"no data contract for {name}; passing it unchecked", stacklevel=2)
             parts.append(
                 spark.createDataFrame([(name, False, 0)], "table_name string, has_contract boolean, failures bigint")
             )

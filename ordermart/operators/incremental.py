@@ -14,10 +14,9 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import LOOKUP_MAX_ROWS, broadcast_if_small
 from ordermart.operators.marts import FACT_SALES_COLUMNS, fact_sales
 from ordermart.session import shared_dir
 from ordermart.sources.catalog import Warehouse
@@ -39,31 +38,25 @@ def newer_than_mark(source: DataFrame, target: DataFrame, column: str = "updated
     return source.where(F.col(column) > mark)
 
 
+def zoneless(time: dt.datetime) -> Column:
+    """A zoneless timestamp literal; a plain one would be shifted by the session's time zone."""
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
+
+
 def high_water_filter(stg_order_items: DataFrame, stg_orders: DataFrame, stored_fact: DataFrame) -> DataFrame:
     """The incremental batch: fact rows of the orders newer than the stored fact's mark."""
     return fact_sales(stg_order_items, newer_than_mark(stg_orders, stored_fact))
 
 
-def upsert_by_key(
-    target: DataFrame,
-    batch: DataFrame,
-    keys=FACT_SALES_KEY,
-    max_batch_keys: int = LOOKUP_MAX_ROWS,
-    batch_is_small: bool | None = None,
-) -> DataFrame:
+def upsert_by_key(target: DataFrame, batch: DataFrame, keys=FACT_SALES_KEY) -> DataFrame:
     """Target rows whose key is in no batch row, plus every batch row.
 
     Key equality is exact; a NULL key part matches nothing, so such target rows stay. Every
-    target row sharing a batch key is removed and repeated batch keys are all kept. The batch's
-    distinct keys are broadcast when provably small, so the large target is filtered where it
-    lies instead of being shuffled. ``batch_is_small`` skips the size check when the caller
-    already knows the answer.
+    target row sharing a batch key is removed and repeated batch keys are all kept. Adaptive
+    execution broadcasts the batch's distinct keys when it has measured them as small, and the
+    target is then filtered where it lies.
     """
     batch_keys = batch.select(*[F.col(k).alias(f"__b_{k}") for k in keys]).distinct()
-    if batch_is_small is None:
-        batch_keys = broadcast_if_small(batch_keys, max_batch_keys)
-    elif batch_is_small:
-        batch_keys = F.broadcast(batch_keys)
     cond = None
     for k in keys:
         c = F.col(k) == F.col(f"__b_{k}")
@@ -103,9 +96,8 @@ class IncrementalResult:
 MARK_PROPERTY = "ordermart.high_water_mark"
 
 
-def _record_mark(warehouse: Warehouse, relation: str, mark) -> None:
-    if mark is not None:
-        warehouse.set_property(relation, MARK_PROPERTY, mark.isoformat())
+def _mark_property(mark: str | None) -> dict[str, str]:
+    return {} if mark is None else {MARK_PROPERTY: dt.datetime.fromisoformat(mark).isoformat()}
 
 
 def stored_mark(warehouse: Warehouse, relation: str, stored: DataFrame):
@@ -118,9 +110,10 @@ def stored_mark(warehouse: Warehouse, relation: str, stored: DataFrame):
 
 def _full_build(warehouse: Warehouse, stg_order_items: DataFrame, stg_orders: DataFrame, relation: str) -> DataFrame:
     fact = with_purchase_month(fact_sales(stg_order_items, stg_orders))
-    result = warehouse.publish_partitions(fact, relation, PARTITION_COLUMN)
-    _record_mark(warehouse, relation, high_water_mark(result).first()["mark"])
-    return result
+    # The mark is gathered while the fact is written.
+    written = Observation()
+    fact = fact.observe(written, F.max("updated_at").cast("string").alias("mark"))
+    return warehouse.publish_partitions(fact, relation, PARTITION_COLUMN, properties=lambda: _mark_property(written.get["mark"]))
 
 
 def fact_sales_incremental(
@@ -137,12 +130,14 @@ def fact_sales_incremental(
 
     1. the batch (fact rows of orders newer than the mark) is built and checkpointed;
     2. the months to rewrite are the batch's months plus the months of stored rows whose key is
-       in the batch, found by a broadcast semi-join over the fact's key columns only;
+       in the batch, found by a semi-join over the fact's key columns only;
     3. those months are rebuilt (stored rows minus batch keys, plus batch rows) and written to a
-       new version folder; then only those partitions are repointed, and emptied ones dropped.
+       new version folder; a new catalog entry with them and all untouched months then replaces
+       the old one, together with its mark.
 
     Untouched months are neither read in full nor rewritten.
     """
+    warehouse.finish_swap(relation)
     if full_refresh or not warehouse.exists(relation):
         return _full_build(warehouse, stg_order_items, stg_orders, relation), IncrementalResult("full", None, None, None)
     spark = warehouse.spark
@@ -155,7 +150,7 @@ def fact_sales_incremental(
     mark = stored_mark(warehouse, relation, stored)
     if mark is None:
         return _full_build(warehouse, stg_order_items, stg_orders, relation), IncrementalResult("full", None, None, None)
-    batch = with_purchase_month(fact_sales(stg_order_items, stg_orders.where(F.col("updated_at") > F.lit(mark))))
+    batch = with_purchase_month(fact_sales(stg_order_items, stg_orders.where(F.col("updated_at") > zoneless(mark))))
     # Materialise the batch once in the shared checkpoint folder: it is read four more times, and
     # its lineage (a scan of all orders and items) is cut, so a lost executor re-reads files.
     cached = batch.persist()
@@ -168,8 +163,6 @@ def fact_sales_incremental(
         return warehouse.read(relation), IncrementalResult("incremental", mark, 0, 0, ())
     keys = list(FACT_SALES_KEY)
     batch_keys = batch.select(*keys).distinct()
-    if summary["n"] <= LOOKUP_MAX_ROWS:
-        batch_keys = F.broadcast(batch_keys)
     # Stored rows replaced by the batch; a narrow scan of the key columns, filtered map-side.
     hits = stored.select(*keys, PARTITION_COLUMN).join(batch_keys, keys, "left_semi").distinct().persist()
     try:
@@ -179,10 +172,15 @@ def fact_sales_incremental(
         hits.unpersist()
     months = sorted(months | set(summary["months"]))
     touched = stored if unpartitioned else stored.where(F.col(PARTITION_COLUMN).isin(months))
-    rebuilt = upsert_by_key(touched, batch, batch_is_small=summary["n"] <= LOOKUP_MAX_ROWS)
-    result = warehouse.publish_partitions(rebuilt, relation, PARTITION_COLUMN, replace=None if unpartitioned else months)
+    rebuilt = upsert_by_key(touched, batch)
     # Every batch row is newer than every kept row, so the batch's maximum is the new mark.
-    _record_mark(warehouse, relation, summary["mark"])
+    result = warehouse.publish_partitions(
+        rebuilt,
+        relation,
+        PARTITION_COLUMN,
+        replace=None if unpartitioned else months,
+        properties=lambda: _mark_property(summary["mark"].isoformat()),
+    )
     return result, IncrementalResult("incremental", mark, summary["n"], replaced, tuple(months))
 
 
@@ -201,8 +199,8 @@ def incremental_run_summary(warehouse: Warehouse, stg_order_items: DataFrame, st
     mark_before = high_water_mark(before).first()["mark"] if before is not None else None
     result, run = fact_sales_incremental(warehouse, stg_order_items, stg_orders)
     after = result.agg(F.count(F.lit(1)).alias("n"), F.max("updated_at").alias("mark")).first()
-    batch_rows = run.batch_rows if run.mode == "incremental" else after["n"]
-    replaced = run.replaced_rows if run.mode == "incremental" else 0
+    # A full build has no batch: no order is newer than a NULL mark.
+    batch_rows, replaced = run.batch_rows or 0, run.replaced_rows or 0
     return spark.createDataFrame(
         [(mark_before, batch_rows, replaced, batch_rows - replaced, after["n"], after["mark"])],
         "mark_before timestamp_ntz, batch_rows bigint, replaced_rows bigint, inserted_rows bigint, "

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import broadcast_if_small
 from ordermart.operators.staging import (
     STG_CATEGORY_TRANSLATIONS_SQL,
     STG_CUSTOMERS_SQL,
@@ -53,10 +52,10 @@ def dim_products(stg_products: DataFrame, stg_category_translations: DataFrame)
     """Products with their English category, else the original category, else ``'unknown'``.
 
     The lookup is a left join on exact text; a category with two entries doubles its products.
-    The lookup does not grow with the data, and it is broadcast only behind a size check.
+    The lookup does not grow with the data; Spark broadcasts it by its measured size.
     """
     p = stg_products.alias("p")
-    t = broadcast_if_small(stg_category_translations).alias("t")
+    t = stg_category_translations.alias("t")
     return p.join(
         t, F.col("p.product_category_name") == F.col("t.product_category_name"), "left"
     ).select(

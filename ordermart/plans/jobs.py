@@ -26,9 +26,9 @@ from ordermart.sources.catalog import Warehouse
 from ordermart.sources.lake import (
     SnapshotNotFound,
     commit_snapshot,
+    has_snapshot,
     read_snapshot,
     run_date,
-    snapshot_path,
     stage_snapshot,
 )
 from ordermart.tables import MART_TABLES, STAGING_VIEWS, raw_name
@@ -61,15 +61,14 @@ def extract_to_lake(
 
 
 def load_raw(warehouse: Warehouse, lake_root: str, table: str, date: str | dt.date) -> DataFrame:
-    """Point raw-layer table ``raw_<table>`` at the lake snapshot of ``date``.
+    """Load raw-layer table ``raw_<table>`` from the lake snapshot of ``date``.
 
-    The snapshot folder is immutable once committed, so the raw table reads it in place: no rows
-    are copied and the schema is the snapshot's. A missing date raises :class:`SnapshotNotFound`
+    The table gets a version folder of its own, so it keeps its rows until the next load even if
+    the date is rewritten in the lake. The schema is the snapshot's. A missing date raises :class:`SnapshotNotFound`
     and leaves the raw table as it was. Returns ``(table_name, run_date, n_rows)``.
     """
     spark = warehouse.spark
-    snapshot = read_snapshot(spark, lake_root, table, date)
-    loaded = warehouse.attach(raw_name(table), snapshot_path(lake_root, table, date), snapshot.schema)
+    loaded = warehouse.publish_table(read_snapshot(spark, lake_root, table, date), raw_name(table))
     n_rows = loaded.count()
     return spark.createDataFrame([(table, dt.date.fromisoformat(run_date(date)), n_rows)], _INGEST_SCHEMA)
 
@@ -78,9 +77,22 @@ def _ingest_one(source: TableReader, warehouse: Warehouse, lake_root: str, table
     try:
         extract_to_lake(source(table), table, date, lake_root, contract_dir, strict)
     except ContractViolation as err:
-        return (table, "rejected", None, err.failures)
-    n_rows = load_raw(warehouse, lake_root, table, date).first()["n_rows"]
-    return (table, "loaded", n_rows, 0)
+        return (table, "rejected", None, err.failures), None
+    except Exception as err:  # the other tables go on; daily_ingest raises when all have finished
+        return (table, "failed", None, None), err
+    try:
+        n_rows = load_raw(warehouse, lake_root, table, date).first()["n_rows"]
+    except Exception as err:
+        return (table, "failed", None, None), err
+    return (table, "loaded", n_rows, 0), None
+
+
+class IngestFailed(RuntimeError):
+    """Some tables could not be read or loaded; ``report`` has the outcome of every table."""
+
+    def __init__(self, errors: dict[str, Exception], report: DataFrame):
+        super().__init__("; ".join(f"{table}: {str(err).splitlines()[0] if str(err) else type(err).__name__}" for table, err in errors.items()))
+        self.tables, self.report = list(errors), report
 
 
 def daily_ingest(
@@ -96,14 +108,22 @@ def daily_ingest(
     """Extract, validate, snapshot and load each table for ``date``; tables are independent.
 
     A contract violation stops only its own table: it gets no snapshot and keeps its earlier raw
-    table. The tables' Spark jobs are submitted concurrently. Returns
-    ``(table_name, status, n_rows, failures)``; rerunning a date gives the same result.
+    table. Any other error does not stop the rest either: once all tables have finished,
+    :class:`IngestFailed` names the failed ones and carries the report. The tables' Spark jobs are
+    submitted concurrently. Returns ``(table_name, status, n_rows, failures)``; rerunning a date
+    gives the same result.
     """
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tables)))) as pool:
-        rows = list(
+        outcomes = list(
             pool.map(lambda t: _ingest_one(source, warehouse, lake_root, t, date, contract_dir, strict), tables)
         )
-    return warehouse.spark.createDataFrame(rows, "table_name string, status string, n_rows bigint, failures bigint")
+    report = warehouse.spark.createDataFrame(
+        [row for row, _ in outcomes], "table_name string, status string, n_rows bigint, failures bigint"
+    )
+    errors = {row[0]: err for row, err in outcomes if err is not None}
+    if errors:
+        raise IngestFailed(errors, report) from next(iter(errors.values()))
+    return report
 
 
 def publish_staging_views(warehouse: Warehouse) -> None:
@@ -188,7 +208,7 @@ def replay_snapshot(warehouse: Warehouse, lake_root: str, date: str | dt.date, t
     """
     spark: SparkSession = warehouse.spark
     for t in tables:
-        if not fs.exists(spark, snapshot_path(lake_root, t, date)):
+        if not has_snapshot(spark, lake_root, t, date):
             raise SnapshotNotFound(f"no snapshot of {t} for {run_date(date)}")
     with ThreadPoolExecutor(max_workers=4) as pool:
         rows = list(pool.map(lambda t: (t, load_raw(warehouse, lake_root, t, date).first()["n_rows"]), tables))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -23,6 +24,12 @@ def _quote_path(path: str) -> str:
     return path.replace("\\", "\\\\").replace("'", "\\'")
 
 
+def _partition(column: str, value: str) -> str:
+    """The SQL clause naming one partition."""
+    literal = value.replace("\\", "\\\\").replace("'", "\\'")
+    return f"PARTITION (`{column}` = '{literal}')"
+
+
 def _same_columns(a, b) -> bool:
     return [(f.name, f.dataType.simpleString()) for f in a.fields] == [
         (f.name, f.dataType.simpleString()) for f in b.fields
@@ -154,21 +161,28 @@ class Warehouse:
         return [unquote(r[0].split("=", 1)[1]) for r in rows]
 
     def publish_partitions(
-        self, df: DataFrame, relation: str, partition_column: str, replace: list[str] | None = None
+        self,
+        df: DataFrame,
+        relation: str,
+        partition_column: str,
+        replace: list[str] | None = None,
+        properties: Callable[[], dict[str, str]] | None = None,
     ) -> DataFrame:
         """Store ``df`` as partitions of table ``relation``, partitioned by ``partition_column``.
 
-        Every partition present in ``df`` is written to a new version folder; once all are
-        complete, those partitions are pointed at the new folders. Partitions named in
-        ``replace`` but absent from ``df`` are dropped from the table (their files stay). With
-        ``replace=None`` the whole table is replaced. Partitions not mentioned are untouched, so
-        a run rewrites only what changed. Each partition swap is one catalog update; the swaps
-        of one publish follow each other but are not one atomic step.
+        Every partition present in ``df`` is written to a new version folder. Partitions named in
+        ``replace`` but absent from ``df`` leave the table (their files stay); with ``replace=None``
+        the whole table is replaced. All other partitions keep their folders, so a run rewrites
+        only what changed. ``properties`` is called after the write and describes the new rows.
+
+        Readers see all of the old version or all of the new one: a new catalog entry lists the
+        folders of every partition and then takes the old entry's name. If the run stops before,
+        the old version stays; if it stops while renaming, :meth:`finish_swap` completes the swap.
         """
+        self.finish_swap(relation)
         version = f"{self.root}/{relation}/version-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
-        # Rebalancing by the partition column lets adaptive execution size the files of each
-        # partition: a large month is split across tasks, small months are combined, and no task
-        # writes one small file per partition it happens to hold.
+        # Adaptive execution sizes the files: a large partition is split across tasks, small ones
+        # are combined, and no task writes one small file per partition it happens to hold.
         df.hint("rebalance", partition_column).write.mode("errorifexists").partitionBy(partition_column).parquet(version)
         # Folder names carry the partition values path-escaped (%XX), as Spark writes them.
         folders = {
@@ -176,46 +190,45 @@ class Warehouse:
             for n in fs.list_names(self.spark, version)
             if n.startswith(f"{partition_column}=")
         }
-        written = sorted(folders)
-        qualified = self.name(relation)
-        data_cols = [f for f in df.schema.fields if f.name != partition_column]
         kind = self.kind_or_none(relation)
-        self._clear_properties(relation, kind)
-        if kind is not None and not self._same_partitioned_schema(relation, kind, df.schema, partition_column):
-            self.spark.sql(f"{'DROP VIEW' if kind == 'view' else 'DROP TABLE'} {qualified}")
-            kind = None
-        if kind is None:
-            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_cols)
-            self.spark.sql(
-                f"CREATE TABLE {qualified} ({cols}, `{partition_column}` string) USING parquet "
-                f"PARTITIONED BY (`{partition_column}`) LOCATION '{_quote_path(version)}'"
-            )
-            existing: set[str] = set()
-        else:
-            existing = set(self.partitions(relation))
-        targets = set(existing) if replace is None else set(replace)
-
-        def spec(v: str) -> str:
-            literal = v.replace("\\", "\\\\").replace("'", "\\'")
-            return f"PARTITION (`{partition_column}` = '{literal}')"
-
-        added = [v for v in written if v not in existing]
-        if added:
-            self.spark.sql(
-                f"ALTER TABLE {qualified} ADD "
-                + " ".join(f"{spec(v)} LOCATION '{_quote_path(folders[v])}'" for v in added)
-            )
-        for v in written:
-            if v in existing:
-                self.spark.sql(
-                    f"ALTER TABLE {qualified} {spec(v)} SET LOCATION '{_quote_path(folders[v])}'"
-                )
-        emptied = sorted((targets & existing) - set(written))
-        if emptied:
-            self.spark.sql(f"ALTER TABLE {qualified} DROP " + ", ".join(spec(v) for v in emptied))
-        self.spark.catalog.refreshTable(f"{self.database}.{relation}")
+        if replace is not None and kind is not None:
+            if not self._same_partitioned_schema(relation, kind, df.schema, partition_column):
+                raise ValueError(f"{relation} has other columns; it can only be replaced as a whole")
+            kept = set(self.partitions(relation)) - set(replace) - set(folders)
+            folders |= {value: self._partition_location(relation, partition_column, value) for value in kept}
+        upcoming = self.name(relation + self.NEXT)
+        self.spark.sql(f"DROP TABLE IF EXISTS {upcoming}")
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields if f.name != partition_column)
+        self.spark.sql(
+            f"CREATE TABLE {upcoming} ({columns}, `{partition_column}` string) USING parquet "
+            f"PARTITIONED BY (`{partition_column}`) LOCATION '{_quote_path(version)}'"
+        )
+        if folders:
+            listed = " ".join(f"{_partition(partition_column, v)} LOCATION '{_quote_path(f)}'" for v, f in sorted(folders.items()))
+            self.spark.sql(f"ALTER TABLE {upcoming} ADD {listed}")
+        for key, value in (properties() if properties else {}).items():
+            self.set_property(relation + self.NEXT, key, value)
+        self.set_property(relation + self.NEXT, self.COMPLETE, "true")
+        if kind is not None:
+            self.spark.sql(f"DROP {kind.upper()} {self.name(relation)}")
+        self.finish_swap(relation)
         return self.read(relation)
 
+    # A new version waits under the relation's name with this ending until it is complete.
+    NEXT = "__next"
+    COMPLETE = "ordermart.complete"
+
+    def finish_swap(self, relation: str) -> None:
+        """Give a complete new version its name, should a run have stopped after dropping the old one."""
+        upcoming = relation + self.NEXT
+        if not self.exists(relation) and self.exists(upcoming) and self.COMPLETE in self.properties(upcoming):
+            self.spark.sql(f"ALTER TABLE {self.name(upcoming)} RENAME TO {self.name(relation)}")
+            self.spark.catalog.refreshTable(f"{self.database}.{relation}")
+
+    def _partition_location(self, relation: str, column: str, value: str) -> str:
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(relation)} {_partition(column, value)}").collect()
+        return next(r.data_type for r in rows if r.col_name == "Location")
+
     def _same_partitioned_schema(self, relation: str, kind: str, schema, partition_column: str) -> bool:
         if kind == "view":
             return False

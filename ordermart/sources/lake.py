@@ -6,12 +6,14 @@ snapshots are always read one date at a time by path.
 
 A write goes to a hidden scratch folder next to the target and is moved into place only when
 complete, so a failed rewrite keeps the date's previous snapshot. The previous snapshot is
-moved aside to a hidden ``_replaced-...`` folder rather than deleted.
+moved aside to a hidden ``_replaced-...`` folder rather than deleted. If a run stops between the
+two moves, the next read or write of the date moves it back.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,12 +43,26 @@ def stage_snapshot(df: DataFrame, root: str, table: str, date: str | dt.date) ->
     return scratch
 
 
+def has_snapshot(spark: SparkSession, root: str, table: str, date: str | dt.date) -> bool:
+    """Whether the date has a snapshot, after undoing a rewrite that stopped between its moves."""
+    target = snapshot_path(root, table, date)
+    if fs.exists(spark, target):
+        return True
+    folder = f"{root.rstrip('/')}/{table}"
+    names = fs.list_names(spark, folder)
+    replaced = [n for n in names if n.startswith(f"_replaced-dt={run_date(date)}-")]
+    if not replaced or not any(n.startswith(f"_incoming-dt={run_date(date)}-") for n in names):
+        return False
+    fs.rename(spark, f"{folder}/{replaced[-1]}", target)
+    return True
+
+
 def commit_snapshot(spark: SparkSession, scratch: str, root: str, table: str, date: str | dt.date) -> str:
     """Move a complete scratch folder into place as the snapshot of ``date``."""
     target = snapshot_path(root, table, date)
     aside = None
-    if fs.exists(spark, target):
-        aside = f"{root.rstrip('/')}/{table}/_replaced-dt={run_date(date)}-{uuid.uuid4().hex[:12]}"
+    if has_snapshot(spark, root, table, date):
+        aside = f"{root.rstrip('/')}/{table}/_replaced-dt={run_date(date)}-{time.time_ns()}-{uuid.uuid4().hex[:12]}"
         fs.rename(spark, target, aside)
     try:
         fs.rename(spark, scratch, target)
@@ -71,7 +87,7 @@ def write_snapshot(df: DataFrame, root: str, table: str, date: str | dt.date) ->
 def read_snapshot(spark: SparkSession, root: str, table: str, date: str | dt.date) -> DataFrame:
     """Rows of exactly one date's snapshot, without a ``dt`` column; fails when never written."""
     path = snapshot_path(root, table, date)
-    if not fs.exists(spark, path):
+    if not has_snapshot(spark, root, table, date):
         raise SnapshotNotFound(f"no snapshot of {table} for {run_date(date)} at {path}")
     return spark.read.parquet(path)
 

@@ -85,3 +85,10 @@ def test_unsupported_keyword_is_rejected(tmp_path):
     with pytest.raises(contracts.UnsupportedContract):
         contracts.find_contract("raw_things", str(tmp_path))
     assert contracts.find_contract("raw_nothing", os.fspath(tmp_path)) is None
+
+
+def test_report_warns_about_a_table_without_contract(spark):
+    from ordermart.operators.contracts import contract_report
+
+    with pytest.warns(UserWarning, match="no data contract for raw_sellers"):
+        assert contract_report({"raw_sellers": spark.range(1)}).first().passed

@@ -122,3 +122,58 @@ def test_recorded_mark_follows_each_run_and_any_other_publish_clears_it(spark, w
     warehouse.publish_partitions(fact, "fact_sales", incremental.PARTITION_COLUMN, replace=[])
     assert incremental.MARK_PROPERTY not in warehouse.properties("fact_sales")
     assert incremental.stored_mark(warehouse, "fact_sales", warehouse.read("fact_sales")) == scanned
+
+
+@pytest.mark.parametrize("zone", ["Asia/Tokyo", "America/Sao_Paulo"])
+def test_mark_is_independent_of_the_session_time_zone(spark, warehouse, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        incremental.fact_sales_incremental(warehouse, *_inputs(day_one(spark)))
+        items, orders = _inputs(day_two(spark))
+        fact, run = incremental.fact_sales_incremental(warehouse, items, orders)
+        rows = {(r.order_id, r.order_item_id) for r in fact.collect()}
+        assert run.mode == "incremental" and ("o7", 1) in rows and ("o8", 1) not in rows and len(rows) == 8
+        assert incremental.fact_sales_incremental(warehouse, items, orders)[1].batch_rows == 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+class Stopped(Exception):
+    """Raised by a test in place of a killed run."""
+
+
+def test_run_stopped_at_any_catalog_step_can_be_repeated(spark, scratch_dir, monkeypatch):
+    items, orders = _inputs(day_two(spark))
+    expected, step, finished = None, 0, False
+    run_sql = type(spark).sql
+    while not finished:
+        warehouse = Warehouse.open(spark, f"t_{uuid.uuid4().hex[:8]}", f"{scratch_dir}/wh{step}")
+        incremental.fact_sales_incremental(warehouse, *_inputs(day_one(spark)))
+        left = [step]
+
+        def stop_later(self, query, *args, **kwargs):
+            if query.split()[0] in ("CREATE", "ALTER", "DROP"):
+                if not left[0]:
+                    raise Stopped
+                left[0] -= 1
+            return run_sql(self, query, *args, **kwargs)
+
+        monkeypatch.setattr(type(spark), "sql", stop_later)
+        try:
+            incremental.fact_sales_incremental(warehouse, items, orders)
+            finished = True
+        except Stopped:
+            pass
+        monkeypatch.setattr(type(spark), "sql", run_sql)
+        fact, _ = incremental.fact_sales_incremental(warehouse, items, orders)
+        rows = sorted(map(str, fact.collect()))
+        expected = expected or rows
+        assert rows == expected and len(rows) == 8
+        step += 1
+    assert step > 4
+
+
+def test_summary_of_a_first_run_has_no_batch(spark, warehouse):
+    row = incremental.incremental_run_summary(warehouse, *_inputs(day_one(spark))).first()
+    assert (row.mark_before, row.batch_rows, row.replaced_rows, row.inserted_rows, row.rows_after) == (None, 0, 0, 0, 7)

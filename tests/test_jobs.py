@@ -147,3 +147,54 @@ def test_stream_join_shuffles_only_the_orders_when_items_are_bucketed(spark, scr
     final = plan.split("== Initial Plan ==")[0]
     assert "SortMergeJoin" in final and final.count("Exchange hashpartitioning") == 1
     assert spark.read.parquet(os.path.join(scratch_dir, "fact")).count() == 9
+
+
+def _two_rows(spark, value):
+    return spark.createDataFrame([("s1", 1, value, "SP"), ("s2", 2, value, "RJ")], "seller_id string, seller_zip_code_prefix bigint, seller_city string, seller_state string")
+
+
+def test_raw_table_keeps_its_rows_until_the_next_load(spark, scratch_dir):
+    from ordermart.sources import lake
+
+    wh, root = Warehouse.open(spark, f"t_{uuid.uuid4().hex[:8]}", f"{scratch_dir}/wh"), f"{scratch_dir}/lake"
+    lake.write_snapshot(_two_rows(spark, "old"), root, "sellers", "2024-05-01")
+    jobs.load_raw(wh, root, "sellers", "2024-05-01")
+    lake.write_snapshot(_two_rows(spark, "new"), root, "sellers", "2024-05-01")
+    cities = lambda: {r.seller_city for r in wh.read("raw_sellers").collect()}
+    spark.catalog.refreshTable(f"{wh.database}.raw_sellers")
+    assert cities() == {"old"}
+    jobs.load_raw(wh, root, "sellers", "2024-05-01")
+    assert cities() == {"new"}
+
+
+def test_snapshot_survives_a_rewrite_that_stops_between_its_moves(spark, scratch_dir, monkeypatch):
+    from ordermart.sources import fs, lake
+
+    root = f"{scratch_dir}/lake"
+    lake.write_snapshot(_two_rows(spark, "old"), root, "sellers", "2024-05-01")
+    move = fs.rename
+
+    def killed(session, source, target):
+        if "_incoming" in source:
+            raise KeyboardInterrupt  # not an Exception: nothing is tidied up, as when a process dies
+        move(session, source, target)
+
+    monkeypatch.setattr(fs, "rename", killed)
+    with pytest.raises(KeyboardInterrupt):
+        lake.write_snapshot(_two_rows(spark, "new"), root, "sellers", "2024-05-01")
+    monkeypatch.setattr(fs, "rename", move)
+    assert {r.seller_city for r in lake.read_snapshot(spark, root, "sellers", "2024-05-01").collect()} == {"old"}
+
+
+def test_one_source_down_does_not_stop_the_others(spark, scratch_dir):
+    wh = Warehouse.open(spark, f"t_{uuid.uuid4().hex[:8]}", f"{scratch_dir}/wh")
+
+    def source(table):
+        if table == "customers":
+            raise OSError("database is down")
+        return _two_rows(spark, table)
+
+    with pytest.raises(jobs.IngestFailed, match="customers: database is down") as raised:
+        jobs.daily_ingest(source, wh, f"{scratch_dir}/lake", "2024-05-01", ["customers", "sellers", "products"])
+    assert raised.value.tables == ["customers"]
+    assert {r.table_name: r.status for r in raised.value.report.collect()} == {"customers": "failed", "sellers": "loaded", "products": "loaded"}
