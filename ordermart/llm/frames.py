@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -49,11 +49,14 @@ def texts_of(column: pa.Array | pa.ChunkedArray) -> list[str]:
     return [text or "" for text in column.to_pylist()]
 
 
-def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    """Apply ``function`` to each Arrow batch of ``df`` on its own."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield function(batch)
-
-    return df.mapInArrow(run, schema)
+def text_groups(texts: list[str], characters: int, most: int = 1 << 30) -> Iterator[list[str]]:
+    """Consecutive texts in groups of about so many characters, and at most ``most`` texts."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text)
+        size += len(text)
+        if size >= characters or len(group) == most:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.llm.frames import stored, texts_of
+from ordermart.llm.frames import stored, text_groups, texts_of
 
 DIMENSIONS = 1024
 UNKNOWN = "und"
@@ -77,19 +77,6 @@ def profiles(texts: list[str]) -> np.ndarray:
     return out
 
 
-def text_groups(texts: list[str]) -> Iterator[list[str]]:
-    """Consecutive texts of about COUNTED_TOGETHER characters, at most 512."""
-    group, size = [], 0
-    for text in texts:
-        group.append(text)
-        size += len(text)
-        if size >= COUNTED_TOGETHER or len(group) == 512:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group
-
-
 def profile_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with a ``profile`` in place of text: one signed byte per dimension, NULL without letters."""
     others = [name for name in docs.columns if name != "text"]
@@ -97,7 +84,7 @@ def profile_documents(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = np.concatenate([np.zeros((0, DIMENSIONS), np.float32), *map(profiles, text_groups(texts_of(batch["text"])))])
+            vectors = np.concatenate([np.zeros((0, DIMENSIONS), np.float32), *map(profiles, text_groups(texts_of(batch["text"]), COUNTED_TOGETHER, 512))])
             largest = np.abs(vectors).max(axis=1, initial=0)
             rounded = np.rint(vectors * (127 / np.maximum(largest, 1))[:, None]).astype(np.int8)
             packed = pa.array([row.tobytes() if top else None for row, top in zip(rounded, largest, strict=True)], pa.binary())

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm.byte_bpe import byte_alphabet
-from ordermart.llm.frames import texts_of
+from ordermart.llm.frames import text_groups, texts_of
 
 ENCODED = "doc_id bigint, n_tokens bigint, ids binary, decoded string"
 DIGESTS = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
@@ -33,6 +33,9 @@ DIGESTS = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 str
 # Spaced parts whose encodings a worker keeps between batches.
 KEPT_PARTS = 300_000
 
+# Characters whose new words are merged in one go.
+ENCODED_TOGETHER = 10_000_000
+
 
 class WordBpe:
     """The rules of one tokenizer file: word pattern, merges, and the words' end mark."""
@@ -187,7 +190,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, digests: bool = False) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load(tokenizer)
         for batch in batches:
-            encoded = bpe.encode_batch(texts_of(batch["text"]))
+            encoded = [pair for group in text_groups(texts_of(batch["text"]), ENCODED_TOGETHER) for pair in bpe.encode_batch(group)]
             ids, decoded = [i for i, _ in encoded], [d for _, d in encoded]
             counts = pa.array([len(i) // 4 for i in ids], pa.int64())
             if digests:
