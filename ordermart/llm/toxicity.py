@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm.frames import texts_of
-from ordermart.llm.substring_dedup import gathered, mixed
+from ordermart.llm.substring_dedup import mixed
 
 LETTERS, SPREAD, DECAY = 4, 7, 0.6
 
@@ -37,6 +37,9 @@ LANDMARKS = 200
 SPACED_OUT = re.compile(r"(?<!\S)(?:\w[\s.,*_-]{1,2}){2,}\w(?!\w)")
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
+# Words whose subsequences are held at once.
+WORDS_AT_ONCE = 10_000
+
 # Words whose scores a worker keeps.
 KEPT_WORDS = 1_000_000
 
@@ -73,8 +76,23 @@ def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def word_scores(words: list[str], table: np.ndarray) -> np.ndarray:
     """The machine's value for each word; the bias alone (0) for words without subsequences."""
-    owners, hashes, weights = subsequences(words)
-    return np.bincount(owners, weights * table[hashes], len(words))
+    scores = np.zeros(len(words))
+    for first in range(0, len(words), WORDS_AT_ONCE):
+        own = words[first : first + WORDS_AT_ONCE]
+        owners, hashes, weights = subsequences(own)
+        scores[first : first + len(own)] = np.bincount(owners, weights * table[hashes], len(own))
+    return scores
+
+
+def texts_with_each(texts: list[list[str]]) -> np.ndarray:
+    """How many texts have each hashed subsequence."""
+    count = np.zeros(1 << TABLE_BITS)
+    for text in texts:
+        own = np.zeros(1 << TABLE_BITS, bool)
+        for first in range(0, len(text), WORDS_AT_ONCE):
+            own[subsequences(text[first : first + WORDS_AT_ONCE])[1]] = True
+        count += own
+    return count
 
 
 def kernel(words: list[str], landmarks: list[str]) -> np.ndarray:
@@ -138,20 +156,13 @@ def fit(toxic: list[set[str]], harmless: list[set[str]], rounds: int = 4) -> Tox
     texts = [np.array([number[word] for word in text]) for text in (*toxic, *harmless)]
     in_harmless = np.zeros(len(words), bool)
     in_harmless[np.concatenate(texts[len(toxic) :])] = True
-    owners, hashes, weights = subsequences(words)
-    order = np.argsort(owners, kind="stable")
-    owners, hashes, weights = owners[order], hashes[order], weights[order]
-    ends = np.searchsorted(owners, np.arange(len(words) + 1))
 
     # To begin with, a subsequence speaks for toxicity by how many more toxic texts have it.
-    seen = np.zeros((2, 1 << TABLE_BITS))
-    for i, text in enumerate(texts):
-        own = hashes[gathered(ends[text], ends[text + 1] - ends[text])]
-        seen[int(i >= len(toxic)), np.unique(own)] += 1
+    seen = np.stack([texts_with_each(toxic), texts_with_each(harmless)])
     rates = (seen + 0.5) / (np.array([[len(toxic)], [len(harmless)]]) + 1)
     table = np.where(seen[0] >= min(3, len(toxic)), np.log(rates[0] / rates[1]), 0).clip(0)
 
-    values = np.bincount(owners, weights * table[hashes], len(words))
+    values = word_scores(words, table)
     pool = np.flatnonzero(in_harmless)
     for _ in range(rounds):
         values[in_harmless & (values > 0)] -= 1e-6
@@ -172,7 +183,7 @@ def fit(toxic: list[set[str]], harmless: list[set[str]], rounds: int = 4) -> Tox
         table = np.zeros(1 << TABLE_BITS)
         which, own, weight = subsequences(landmarks)
         np.add.at(table, own, weight * (whiten @ w)[which])
-        values = np.bincount(owners, weights * table[hashes], len(words))
+        values = word_scores(words, table)
 
     strongest = np.array([values[text].max() for text in texts])
     high, low = np.median(strongest[: len(toxic)]), np.quantile(strongest[len(toxic) :], 0.99)
