@@ -31,6 +31,7 @@ from ordermart.sources.lake import (
     run_date,
     stage_snapshot,
 )
+from ordermart.sources.outcomes import IngestFailed
 from ordermart.tables import MART_TABLES, STAGING_VIEWS, raw_name
 
 TableReader = Callable[[str], DataFrame]
@@ -87,14 +88,6 @@ def _ingest_one(source: TableReader, warehouse: Warehouse, lake_root: str, table
     return (table, "loaded", n_rows, 0), None
 
 
-class IngestFailed(RuntimeError):
-    """Some tables could not be read or loaded; ``report`` has the outcome of every table."""
-
-    def __init__(self, errors: dict[str, Exception], report: DataFrame):
-        super().__init__("; ".join(f"{table}: {str(err).splitlines()[0] if str(err) else type(err).__name__}" for table, err in errors.items()))
-        self.tables, self.report = list(errors), report
-
-
 def daily_ingest(
     source: TableReader,
     warehouse: Warehouse,

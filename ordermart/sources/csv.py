@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.sources import fs
+from ordermart.sources.outcomes import IngestFailed
 from ordermart.tables import RAW_COLUMNS
 
 # Types of every known column of the nine tables; timestamps stay text until staging.
@@ -67,26 +68,40 @@ def csv_bulk_load(
     write_table: Callable[[DataFrame, str], DataFrame],
     types: Mapping[str, str] | None = None,
     parallelism: int = 4,
+    multi_line: bool | Mapping[str, bool] = True,
 ) -> DataFrame:
     """Load each CSV file ``folder/<file>`` into table ``mapping[file]`` through ``write_table``.
 
     ``write_table(df, name)`` replaces the table and returns it. A missing file is skipped with
-    a warning and its table is left untouched. Returns ``(table_name, status, n_rows)``.
+    a warning and its table is left untouched. An error does not stop the other tables: once all
+    have finished, :class:`IngestFailed` names the failed ones and carries the report.
+
+    Files whose values hold no line breaks can be read by many tasks each: set ``multi_line`` to
+    False for all, or per table by name. Returns ``(table_name, status, n_rows)``.
     """
-    missing = []
+    missing, errors = [], {}
+    if not isinstance(multi_line, Mapping):
+        multi_line = dict.fromkeys(mapping.values(), multi_line)
 
     def load(item):
         file_name, table = item
         path = f"{folder.rstrip('/')}/{file_name}"
-        if not fs.exists(spark, path):
-            missing.append(path)
-            return (table, "skipped", None)
-        loaded = write_table(csv_scan(spark, path, types), table)
-        return (table, "loaded", loaded.count())
+        try:
+            if not fs.exists(spark, path):
+                missing.append(path)
+                return (table, "skipped", None)
+            loaded = write_table(csv_scan(spark, path, types, multi_line=multi_line.get(table, True)), table)
+            return (table, "loaded", loaded.count())
+        except Exception as err:
+            errors[table] = err
+            return (table, "failed", None)
 
     # Tables are independent, so their loads run as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(mapping)))) as pool:
         rows = list(pool.map(load, mapping.items()))
     for path in missing:
         warnings.warn(f"{path} not found; its table is left as it was", stacklevel=2)
-    return spark.createDataFrame(rows, "table_name string, status string, n_rows bigint")
+    report = spark.createDataFrame(rows, "table_name string, status string, n_rows bigint")
+    if errors:
+        raise IngestFailed(errors, report) from next(iter(errors.values()))
+    return report

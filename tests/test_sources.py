@@ -12,6 +12,7 @@ from ordermart.sources import csv as csv_source
 from ordermart.sources import jdbc as jdbc_source
 from ordermart.sources.catalog import Warehouse, source_scan
 from ordermart.sources.lake import SnapshotNotFound, read_snapshot, snapshot_dates, write_snapshot
+from ordermart.sources.outcomes import IngestFailed
 from tests.fixtures import day_one
 
 
@@ -43,6 +44,22 @@ def test_csv_bulk_load_skips_missing_files(spark, scratch_dir):
     assert not wh.exists("raw_orders") and wh.read("raw_sellers").count() == 2
 
 
+def test_csv_bulk_load_finishes_the_other_tables_when_one_fails(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "files")
+    os.makedirs(folder)
+    # Made up for the test: a price that is no number, beside a sound file.
+    for name, text in (("items.csv", "order_id,price\no1,cheap\n"), ("sellers.csv", "seller_id\ns1\ns2\n")):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    wh = Warehouse.open(spark, f"t_{uuid.uuid4().hex[:8]}", os.path.join(scratch_dir, "wh"))
+    mapping = {"items.csv": "raw_order_items", "sellers.csv": "raw_sellers"}
+    with pytest.raises(IngestFailed, match="raw_order_items") as failed:
+        csv_source.csv_bulk_load(spark, folder, mapping, wh.publish_table, multi_line={"raw_sellers": False})
+    assert failed.value.tables == ["raw_order_items"]
+    got = {r.table_name: (r.status, r.n_rows) for r in failed.value.report.collect()}
+    assert got == {"raw_order_items": ("failed", None), "raw_sellers": ("loaded", 2)}
+
+
 def test_lake_replaces_one_date_only(spark, scratch_dir):
     lake = os.path.join(scratch_dir, "lake")
     orders = day_one(spark)["raw_orders"]
