@@ -5,6 +5,10 @@ hash that all sets share, so similar sets tend to choose the same one and meet i
 Buckets that stay large, as with a passage in many texts, are split again on further sampled
 shingles. Small ones are compared in full. Runs are repeated until the expected recall is reached.
 
+Within buckets, texts are compared by a sketch of 64 bytes, which leaves some room below the
+threshold. Only groups that hold together by their sketches are then compared by their shingle sets,
+which decide. So a set travels once, however many buckets it is in.
+
 Texts with equal sets count as one in all comparisons. Large groups of texts that really are
 similar are compared in blocks, spread over tasks, of which only one row per text comes back.
 """
@@ -26,13 +30,20 @@ from ordermart.llm.substring_dedup import mixed, word_hashes
 LARGE = 1000
 SPLITS = 2
 
-# So many runs are compared before the others.
-EARLY_RUNS = 2
+# A sketch has one bit for each of so many points on each of so many circles of hashes.
+CIRCLES = 8
+POINTS = 64
+
+# Sketches may show a similarity lower than the true one by this much.
+ROOM = 0.18
 
 # Bytes of text whose shingles are hashed in one go, and shingles held as columns of a matrix.
 HASHED_TOGETHER = 4 << 20
 COLUMNS = 4096
 
+# An odd number that tells circles and points apart.
+BIT_STEP = 0x9E3779B97F4A7C15
+
 COMPARED = "rep bigint, root bigint, links bigint"
 
 
@@ -65,6 +76,32 @@ def chosen(tokens: np.ndarray, path: int, share: float) -> np.ndarray:
     return scattered[scattered <= np.uint64(min(1.0, share / max(1, len(tokens))) * (2**64 - 2048))]
 
 
+def sketches(sets: list[np.ndarray]) -> list[bytes | None]:
+    """A bit string per set; of two sets' bits, a share of (1 + Jaccard similarity) / 2 agree.
+
+    Each circle scatters the tokens anew. A point stands for the first token at or after it, which
+    two sets have in common as often as they are similar, and stores one bit of that token's hash.
+    """
+    tokens = np.concatenate([np.zeros(0, np.uint64), *sets])
+    owner = np.repeat(np.arange(len(sets)) * POINTS, [len(own) for own in sets])
+    none, bits = np.uint64(2**64 - 1), []
+    for circle in range(CIRCLES):
+        scattered = mixed(tokens + np.uint64(circle + 1) * np.uint64(BIT_STEP))
+        least = np.full(len(sets) * POINTS, none)
+        np.minimum.at(least, owner + (scattered // np.uint64(2**64 // POINTS)).astype(np.int64), scattered)
+        after = np.minimum.accumulate(least.reshape(-1, POINTS)[:, ::-1], axis=1)[:, ::-1]
+        nearest = np.where(after == none, after[:, :1], after)
+        bits.append(mixed(nearest + np.arange(POINTS, dtype=np.uint64) * np.uint64(BIT_STEP)) & np.uint64(1))
+    packed = np.packbits(np.concatenate(bits, axis=1).astype(np.uint8), axis=1)
+    return [row.tobytes() if len(own) else None for row, own in zip(packed, sets, strict=True)]
+
+
+def agreeing(left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
+    """Whether sketches, as rows of 64-bit numbers, allow for a similarity of ``threshold``."""
+    differing = np.bitwise_count(left ^ right).sum(axis=-1, dtype=np.int64)
+    return differing <= CIRCLES * POINTS * (1 - threshold + ROOM) / 2
+
+
 def set_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     """Each batch with its texts' shingle sets, a few megabytes of text at a time."""
     for batch in batches:
@@ -96,23 +133,35 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def linked(sets: list[np.ndarray], blocks: np.ndarray, threshold: float) -> np.ndarray:
-    """Which pairs reach the similarity; between two blocks if there are two, else all."""
-    sizes = np.array([len(own) for own in sets], np.float64)
-    out = np.zeros((len(sets), len(sets)), bool)
+def similar_sets(left: list[bytes], right: list[bytes], threshold: float) -> np.ndarray:
+    """Which sets on the left reach the similarity with which on the right."""
+    sides = [[np.frombuffer(x, np.uint32) for x in side] for side in (left, right)]
+    a, b = (np.array([len(own) for own in side], np.float64) for side in sides)
+    common = overlaps(*sides)
+    return common >= threshold * (a[:, None] + b - common) - 1e-6
+
+
+def similar_sketches(left: list[bytes], right: list[bytes], threshold: float) -> np.ndarray:
+    """Which texts on the left may reach the similarity with which on the right."""
+    a, b = (np.frombuffer(b"".join(side), np.uint64).reshape(len(side), -1) for side in (left, right))
+    return np.stack([agreeing(row, b, threshold) for row in a])
+
+
+def linked(contents: list[bytes], blocks: np.ndarray, similar: Callable, threshold: float) -> np.ndarray:
+    """Which pairs are similar; between two blocks if there are two, else all."""
+    out = np.zeros((len(contents), len(contents)), bool)
     sides = [np.flatnonzero(blocks == b) for b in np.unique(blocks)]
     left, right = sides[0], sides[-1]
-    common = overlaps([sets[i] for i in left], [sets[i] for i in right])
-    out[np.ix_(left, right)] = common >= threshold * (sizes[left][:, None] + sizes[right] - common) - 1e-6
+    out[np.ix_(left, right)] = similar([contents[i] for i in left], [contents[i] for i in right], threshold)
     out |= out.T
     np.fill_diagonal(out, False)
     return out
 
 
-def compare_cells(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Compare all sets within each group of ``members`` (bucket, n, rep, copies).
+def compare_cells(members: DataFrame, contents: DataFrame, similar: Callable, threshold: float) -> DataFrame:
+    """Compare all texts within each group of ``members`` (bucket, n, rep, copies).
 
-    Returns for every set and cell its smallest linked set (``root``, through others if need be)
+    ``similar`` compares their ``contents`` (rep, content), which are sets or sketches. Returns for every text and cell its smallest linked text (``root``, through others if need be)
     and how many texts it links to there. Groups above LARGE are cut into blocks and each pair of
     blocks is a cell of its own.
     """
@@ -124,12 +173,12 @@ def compare_cells(members: DataFrame, sets: DataFrame, threshold: float) -> Data
         columns = [rows[name].to_numpy() for name in ("bucket", "low", "high")]
         new = np.flatnonzero(np.r_[True, np.any([c[1:] != c[:-1] for c in columns], axis=0)])
         reps, copies, blocks = (rows[name].to_numpy() for name in ("rep", "copies", "block"))
-        tokens = [np.frombuffer(x, np.uint32) for x in rows["tokens"].to_pylist()]
+        content = rows["content"].to_pylist()
         found = []
         for a, b in zip(new, [*new[1:], len(reps)], strict=True):
             if b - a < 2 or (columns[1][a] != columns[2][a] and len(np.unique(blocks[a:b])) < 2):
                 continue
-            links = linked(tokens[a:b], blocks[a:b], threshold)
+            links = linked(content[a:b], blocks[a:b], similar, threshold)
             root, before = reps[a:b].copy(), None
             while before is None or (root != before).any():
                 before = root
@@ -140,8 +189,8 @@ def compare_cells(members: DataFrame, sets: DataFrame, threshold: float) -> Data
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).astype(np.int64)) for x in zip(*found, strict=True)], ["rep", "root", "links"])
 
     keys = ["bucket", "low", "high"]
-    rows = cells.join(sets, "rep").repartition(*keys).sortWithinPartitions(*keys)
-    return rows.select(*keys, "block", "rep", "copies", "tokens").mapInArrow(whole_groups(compare, keys), COMPARED)
+    rows = cells.join(contents, "rep").repartition(*keys).sortWithinPartitions(*keys)
+    return rows.select(*keys, "block", "rep", "copies", "content").mapInArrow(whole_groups(compare, keys), COMPARED)
 
 
 def whole_groups(function: Callable[[pa.Table], Iterator[pa.RecordBatch]], keys: list[str], bytes_at_once: int = 32 << 20) -> Callable:
@@ -217,52 +266,64 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle: int = 5, r
             high = [int(own.sum(dtype=np.uint64).view(np.int64)) if len(own) else None for own in sets]
             low = [int(np.bitwise_xor.reduce(mixed(own)).view(np.int64)) if len(own) else None for own in sets]
             paths = [chosen(own, 0, share).view(np.int64) for own in sets]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(high, pa.int64()), pa.array(low, pa.int64()), pa.array(paths, pa.list_(pa.int64()))], ["doc_id", "high", "low", "paths"])
+            columns = [batch["doc_id"], pa.array(high, pa.int64()), pa.array(low, pa.int64()), pa.array(paths, pa.list_(pa.int64())), pa.array(sketches(sets), pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "high", "low", "paths", "sketch"])
 
-    described = stored(docs.mapInArrow(describe, "doc_id bigint, high bigint, low bigint, paths array<bigint>"), "shingle-paths")
-    reps = described.where("high IS NOT NULL").groupBy("high", "low").agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"), F.min("paths").alias("paths"))
+    described = stored(docs.mapInArrow(describe, "doc_id bigint, high bigint, low bigint, paths array<bigint>, sketch binary"), "shingle-paths")
+    reps = described.where("high IS NOT NULL").groupBy("high", "low").agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"), F.min("paths").alias("paths"), F.min("sketch").alias("sketch"))
     reps = stored(reps, "shingle-sets")
-    open_members = stored(shared_buckets(reps.select(F.explode("paths").alias("bucket"), "rep", "copies")), "buckets")
+    members = stored(shared_buckets(reps.select(F.explode("paths").alias("bucket"), "rep", "copies")), "buckets")
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, sets in set_batches(batches, shingle):
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([short(own).tobytes() for own in sets], pa.binary())], ["rep", "tokens"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([short(own).tobytes() for own in sets], pa.binary())], ["rep", "content"])
 
-    wanted = open_members.select(F.col("rep").alias("doc_id")).distinct()
-    # One row per doc_id, should it be repeated.
-    sets = stored(docs.join(wanted, "doc_id").mapInArrow(tokenise, "rep bigint, tokens binary").dropDuplicates(["rep"]), "shingles")
+    def sets_of(rows: DataFrame) -> DataFrame:
+        """The shingle sets (rep, content) of the texts in ``rows`` (rep)."""
+        wanted = stored(rows.select(F.col("rep").alias("doc_id")).distinct(), "wanted")
+        # One row per doc_id, should it be repeated.
+        return docs.join(wanted, "doc_id").mapInArrow(tokenise, "rep bigint, content binary").dropDuplicates(["rep"])
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            paths = [chosen(np.frombuffer(tokens, np.uint32).astype(np.uint64), bucket % 2**64, share / runs).view(np.int64) for bucket, tokens in zip(batch["bucket"].to_pylist(), batch["tokens"].to_pylist(), strict=True)]
+            paths = [chosen(np.frombuffer(tokens, np.uint32).astype(np.uint64), bucket % 2**64, share / runs).view(np.int64) for bucket, tokens in zip(batch["bucket"].to_pylist(), batch["content"].to_pylist(), strict=True)]
             rows = pa.array(np.repeat(np.arange(len(paths)), [len(own) for own in paths]))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.int64), *paths])), batch["rep"].take(rows), batch["copies"].take(rows)], ["bucket", "rep", "copies"])
 
-    small = open_members.where(F.col("n") <= LARGE)
-    for _ in range(SPLITS):
-        large = open_members.where(F.col("n") > LARGE)
-        if large.isEmpty():
-            break
-        again = large.join(sets, "rep").select("bucket", "rep", "copies", "tokens").mapInArrow(split, "bucket bigint, rep bigint, copies bigint")
-        open_members = stored(shared_buckets(again), "buckets")
-        small = small.unionByName(open_members.where(F.col("n") <= LARGE))
-    else:
-        small = small.unionByName(open_members.where(F.col("n") > LARGE))
-
-    # A first part of the runs settles most classes. The others only need buckets that still hold
-    # members of different classes.
-    small = stored(small, "buckets")
-    early = F.pmod("bucket", F.lit(runs)) < EARLY_RUNS
-    classes = components(compare_cells(small.where(early), sets, threshold).select("rep", "root"))
-    later = small.where(~early).join(classes, "rep", "left").withColumn("root", F.coalesce("root", "rep"))
-    undecided = later.groupBy("bucket").agg(F.min("root").alias("first"), F.max("root").alias("last")).where("first < last").select("bucket")
-    links = compare_cells(small.join(undecided, "bucket"), sets, threshold).select("rep", "root")
-    classes = components(classes.unionByName(links))
-    roots = classes.select("root").distinct().select(F.col("root").alias("rep"), "root")
-    members = stored(classes.unionByName(roots).join(reps.select("rep", "copies"), "rep"), "classes")
+    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                a, b = (np.frombuffer(b"".join(batch[name].to_pylist()), np.uint64).reshape(len(batch), -1) for name in ("sketch", "other"))
+                yield batch.select(["rep", "root"]).filter(pa.array(agreeing(a, b, threshold)))
+
+    # Comparing each text with the first of its bucket settles most groups of copies, at any size.
+    # Only buckets that still hold texts of different groups need more.
+    first = members.groupBy("bucket").agg(F.min("rep").alias("root"))
+    pairs = members.join(first, "bucket").where("root < rep").select("rep", "root").distinct()
+    sketched = pairs.join(reps.select("rep", "sketch"), "rep").join(reps.select(F.col("rep").alias("root"), F.col("sketch").alias("other")), "root")
+    groups = components(sketched.select("rep", "root", "sketch", "other").mapInArrow(alike, "rep bigint, root bigint"))
+    grouped = members.join(groups, "rep", "left").withColumn("root", F.coalesce("root", "rep"))
+    undecided = grouped.groupBy("bucket").agg(F.min("root").alias("first"), F.max("root").alias("last")).where("first < last").select("bucket")
+    members = stored(members.join(undecided, "bucket").select(members.columns), "buckets")
+
+    small, large = members.where(F.col("n") <= LARGE), members.where(F.col("n") > LARGE)
+    if not large.isEmpty():
+        sets = stored(sets_of(large), "shingles")
+        for _ in range(SPLITS):
+            again = large.join(sets, "rep").select("bucket", "rep", "copies", "content").mapInArrow(split, "bucket bigint, rep bigint, copies bigint")
+            members = stored(shared_buckets(again), "buckets")
+            small, large = small.unionByName(members.where(F.col("n") <= LARGE)), members.where(F.col("n") > LARGE)
+        small = small.unionByName(large)
+    links = compare_cells(small, reps.select("rep", F.col("sketch").alias("content")), similar_sketches, threshold)
+    groups = components(groups.unionByName(links.select("rep", "root")))
+
+    # The sets decide which texts of a group are linked.
+    roots = groups.select("root").distinct().select(F.col("root").alias("rep"), "root")
+    members = stored(groups.unionByName(roots).join(reps.select("rep", "copies"), "rep"), "groups")
     sized = members.join(members.groupBy("root").agg(F.count("*").alias("n")), "root").select(F.col("root").alias("bucket"), "n", "rep", "copies")
-    links = compare_cells(sized, sets, threshold).groupBy("rep").agg(F.sum("links").alias("links"))
-    known = reps.select("high", "low", "rep", "copies").join(members.select("rep", "root"), "rep", "left").join(links, "rep", "left")
+    links = stored(compare_cells(sized, sets_of(members), similar_sets, threshold), "set-links")
+    classes = components(links.select("rep", "root"))
+    known = reps.select("high", "low", "rep", "copies").join(classes, "rep", "left").join(links.groupBy("rep").agg(F.sum("links").alias("links")), "rep", "left")
     return described.select("doc_id", "high", "low").join(known, ["high", "low"], "left").select(
         "doc_id",
         F.coalesce("root", "rep", "doc_id").alias("class_id"),
