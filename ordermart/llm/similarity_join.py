@@ -86,7 +86,7 @@ def sketches(sets: list[np.ndarray]) -> list[bytes | None]:
     owner = np.repeat(np.arange(len(sets)) * POINTS, [len(own) for own in sets])
     none, bits = np.uint64(2**64 - 1), []
     for circle in range(CIRCLES):
-        scattered = mixed(tokens + np.uint64(circle + 1) * np.uint64(BIT_STEP))
+        scattered = mixed(tokens + np.uint64((circle + 1) * BIT_STEP % 2**64))
         least = np.full(len(sets) * POINTS, none)
         np.minimum.at(least, owner + (scattered // np.uint64(2**64 // POINTS)).astype(np.int64), scattered)
         after = np.minimum.accumulate(least.reshape(-1, POINTS)[:, ::-1], axis=1)[:, ::-1]

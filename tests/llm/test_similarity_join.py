@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from ordermart.llm import similarity_join
 from ordermart.llm.similarity_join import near_duplicates
 
@@ -62,3 +64,14 @@ def test_components_of_a_long_chain(spark):
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], TEXTS)).count() == 0
+
+
+def test_sketches_agree_as_often_as_texts_are_similar():
+    rng = np.random.default_rng(3)
+    for size in (12, 60, 3000):
+        tokens = rng.integers(0, 2**63, 20 * size, dtype=np.uint64)
+        # Made-up sets that share 8 of every 10 tokens, and sets that share none.
+        shared, more, other = tokens[: size * 8 // 10], tokens[size : size + size // 10], tokens[2 * size : 2 * size + size // 10]
+        left, right, far, empty = similarity_join.sketches([np.r_[shared, more], np.r_[shared, other], tokens[5 * size : 6 * size], tokens[:0]])
+        assert empty is None
+        assert similarity_join.similar_sketches([left], [left, right, far], 0.8).tolist() == [[True, True, False]]
