@@ -26,7 +26,7 @@ SYMBOLS, ORDER = 64, 4
 OTHER = SYMBOLS - 1
 CODE_POINTS = 0x110000
 
-# Bytes of models that are sent to every task at once; languages beyond that are scored in turn.
+# Bytes of models that are sent to every task at once; further models pass over the documents in turn.
 MODEL_BYTES = 256 << 20
 
 # Characters handled in one go.
@@ -41,6 +41,7 @@ BELOW, ABOVE = 10.0, 7.5
 
 SIGNS = "#*$%&|<>"
 MODEL = "lang string, alphabet binary, grams binary, chances binary, shorter binary, backoff binary, average double"
+FITS = "doc_id bigint, text string, lang string, judged string, loss double, fit double, foreign boolean"
 SCORES = "doc_id bigint, lang string, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, char_loss double, word_loss double"
 
 
@@ -203,12 +204,8 @@ def text_statistics(texts: list[str]) -> np.ndarray:
     return np.stack([n_words, lengths - per_text(space), per_text(signs), np.array(lines, np.int64), repeated], axis=1)
 
 
-def score_documents(docs: DataFrame, models: DataFrame) -> DataFrame:
-    """Statistics and losses of every document (SCORES); ``lang`` is the language that it was judged by.
-
-    All models together are sent to the tasks if they take up to MODEL_BYTES. Otherwise languages
-    are scored group by group, and foreign texts are tried within their group.
-    """
+def model_groups(models: DataFrame) -> list[list[str]]:
+    """Languages whose models together take up to MODEL_BYTES, or a single larger one."""
     size = sum((F.length(name) for name in ("alphabet", "grams", "chances", "shorter", "backoff")), F.lit(0).cast("bigint"))
     groups: list[list[str]] = [[]]
     held = 0
@@ -218,37 +215,67 @@ def score_documents(docs: DataFrame, models: DataFrame) -> DataFrame:
             held = 0
         groups[-1].append(lang)
         held += n
-    parts = [_score_group(docs if len(groups) == 1 else docs.where(F.coalesce("lang", F.lit("")).isin(langs)), models.where(F.col("lang").isin(langs))) for langs in groups]
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+    return groups
 
 
-def _score_group(docs: DataFrame, models: DataFrame) -> DataFrame:
-    rows = docs.sparkSession.sparkContext.broadcast([row.asDict() for row in models.collect()])
+def score_documents(docs: DataFrame, models: DataFrame) -> DataFrame:
+    """Statistics and losses of every document (SCORES); ``lang`` is the language that it was judged by.
+
+    Each group of models passes over all documents twice: for the texts of its own languages, then
+    for foreign texts, which keep the best fit so far. So the groups do not change the result.
+    Documents whose language has no model have no loss.
+    """
+    start = "doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("lang", F.lit("")).alias("judged"), F.lit(0.0).alias("loss"), F.lit(0.0).alias("fit"), F.lit(False).alias("foreign")
+    fitted = docs.select(*start)
+    groups = model_groups(models)
+    for foreign in (False, True):
+        if foreign:
+            fitted = fitted.withColumn("foreign", F.col("fit") > FOREIGN)
+        for langs in groups:
+            fitted = _fit_group(fitted, models.where(F.col("lang").isin(langs)), foreign)
+            if len(groups) > 1:
+                # Tasks then hold the models of one group at a time.
+                fitted = stored(fitted, "language-fits")
+    return fitted.mapInArrow(_with_statistics, SCORES)
+
+
+def _fit_group(docs: DataFrame, models: DataFrame, foreign: bool) -> DataFrame:
+    """``docs`` (FITS) with the losses by their own language's model, or by better ones of foreign texts."""
+    rows = docs.sparkSession.sparkContext.broadcast([row.asDict() for row in models.orderBy("lang").collect()])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = {row["lang"]: Model(row) for row in rows.value}
         for batch in batches:
-            all_texts = texts_of(batch["text"])
-            for lang, own in by_language(batch["lang"].to_pylist(), all_texts):
-                texts = [all_texts[i] for i in own]
-                lengths = np.maximum([len(text) for text in texts], 1)
-                loss = known[lang].losses(texts) if lang in known else np.zeros(len(texts))
-                fit = loss / lengths / known[lang].average if lang in known else np.zeros(len(texts))
-                judged = np.full(len(texts), lang, object)
-                foreign = np.flatnonzero(fit > FOREIGN)
-                for other, model in known.items() if len(foreign) else ():
-                    new = model.losses([texts[i] for i in foreign])
-                    better = new / lengths[foreign] / model.average < fit[foreign]
-                    at = foreign[better]
-                    loss[at], judged[at], fit[at] = new[better], other, new[better] / lengths[at] / model.average
-                numbers = text_statistics(texts)
-                columns = [batch["doc_id"].take(pa.array(own)), pa.array(judged, pa.string()), *map(pa.array, numbers.T), pa.array(loss / lengths), pa.array(loss / np.maximum(numbers[:, 0], 1))]
-                yield pa.RecordBatch.from_arrays(columns, [part.split()[0] for part in SCORES.split(", ")])
-
-    return docs.mapInArrow(run, SCORES)
+            texts = texts_of(batch["text"])
+            judged = np.array(batch["judged"].to_pylist(), object)
+            loss, fit = (np.array(batch[name].to_pylist(), float) for name in ("loss", "fit"))
+            if foreign:
+                some = np.flatnonzero(batch["foreign"].to_numpy(zero_copy_only=False))
+                tried = [(lang, some[own]) for _, own in by_language([None] * len(some), [texts[i] for i in some]) for lang in known]
+            else:
+                tried = [(lang, np.array(own)) for lang, own in by_language(batch["lang"].to_pylist(), texts) if lang in known]
+            for lang, own in tried:
+                new = known[lang].losses([texts[i] for i in own])
+                new_fit = new / np.maximum([len(texts[i]) for i in own], 1) / known[lang].average
+                better = new_fit < fit[own] if foreign else np.ones(len(own), bool)
+                at = own[better]
+                loss[at], judged[at], fit[at] = new[better], lang, new_fit[better]
+            columns = [batch["doc_id"], batch["text"], batch["lang"], pa.array(judged, pa.string()), pa.array(loss), pa.array(fit), batch["foreign"]]
+            yield pa.RecordBatch.from_arrays(columns, [part.split()[0] for part in FITS.split(", ")])
+
+    return docs.mapInArrow(run, FITS)
+
+
+def _with_statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        all_texts = texts_of(batch["text"])
+        for _, own in by_language([None] * len(all_texts), all_texts):
+            texts = [all_texts[i] for i in own]
+            rows = batch.take(pa.array(own))
+            loss = rows["loss"].to_numpy()
+            numbers = text_statistics(texts)
+            columns = [rows["doc_id"], rows["judged"], *map(pa.array, numbers.T), pa.array(loss / np.maximum([len(text) for text in texts], 1)), pa.array(loss / np.maximum(numbers[:, 0], 1))]
+            yield pa.RecordBatch.from_arrays(columns, [part.split()[0] for part in SCORES.split(", ")])
 
 
 def base_failed(min_words: int = 50, max_repeated_percent: int = 50) -> Column:

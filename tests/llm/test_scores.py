@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter
 
+from ordermart.llm import perplexity
 from ordermart.llm.language_id import identify_languages
 from ordermart.llm.perplexity import judge_quality
 from ordermart.llm.toxicity import score_toxicity
@@ -45,6 +46,18 @@ def test_statistics_and_bands(spark):
     assert not any(got[i]["kept"] for i in range(120, 125))
 
 
+def test_verdicts_do_not_depend_on_model_groups(spark, monkeypatch):
+    rng = random.Random(5)
+    texts = [(sentence(rng, lang, rng.randint(60, 200)), lang) for lang in ("aa", "bb") for _ in range(200)]
+    swapped = [(sentence(rng, "bb", 90), "aa"), (sentence(rng, "aa", 90), "bb")]
+    table = spark.createDataFrame(rows_of([*texts, *swapped, (None, "cc"), ("", "cc"), ("", None)]), TEXTS)
+    together = sorted(judge_quality(table).collect())
+    monkeypatch.setattr(perplexity, "MODEL_BYTES", 1)
+    assert sorted(judge_quality(table).collect()) == together
+    assert len(together) == len(texts) + 5
+    assert [row["lang"] for row in together[400:402]] == ["bb", "aa"]
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(2)
     texts = [(sentence(rng, lang, rng.randint(3, 40)), lang) for _ in range(60) for lang in ("aa", "bb")]
