@@ -6,7 +6,8 @@ one, so an n-gram is a small number and a model can never exceed SYMBOLS ** ORDE
 whatever the size of the corpus. It is kept as sorted arrays of n-gram codes and values.
 
 A document is rejected below its language's lower band of perplexity per character (text that
-repeats itself or a template) or above its upper band per word (text full of signs or noise).
+repeats itself or a template) or above its upper band per word (text full of signs or noise). Only
+words with a letter or digit count there, so signs between words (menus) make a text harder too.
 """
 
 from __future__ import annotations
@@ -177,12 +178,19 @@ def language_models(docs: DataFrame) -> DataFrame:
 
 
 def text_statistics(texts: list[str]) -> np.ndarray:
-    """Rows of n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words."""
+    """Rows of n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and words with a letter or digit."""
     codes, starts, lengths = code_points(texts)
     sums = lambda marks: np.r_[0, np.cumsum(marks)]
     per_text = lambda marks: sums(marks)[starts + lengths] - sums(marks)[starts]
     space = (codes == 32) | ((codes >= 9) & (codes <= 13))
     signs = np.isin(codes, [ord(c) for c in SIGNS])
+    lettered = np.zeros(CODE_POINTS, bool)
+    there = np.flatnonzero(np.bincount(codes))
+    lettered[there] = [chr(code).isalnum() for code in there]
+    letters = sums(lettered[codes])
+    begins = np.flatnonzero(~space & np.r_[True, space[:-1]])
+    spoken = np.zeros(len(codes), bool)
+    spoken[begins] = letters[np.r_[begins[1:], len(codes)][: len(begins)]] > letters[begins]
     words, n_words = word_hashes([text.encode() for text in texts], bits=64)
     n = max(0, len(words) - 2)
     owner = np.repeat(np.arange(len(texts), dtype=np.uint64), n_words)
@@ -201,7 +209,7 @@ def text_statistics(texts: list[str]) -> np.ndarray:
     for text in texts:
         own = [line for line in text.split("\n") if line.strip(" \t\n\v\f\r")]
         lines.append(len(own) - len(set(own)))
-    return np.stack([n_words, lengths - per_text(space), per_text(signs), np.array(lines, np.int64), repeated], axis=1)
+    return np.stack([n_words, lengths - per_text(space), per_text(signs), np.array(lines, np.int64), repeated, per_text(spoken)], axis=1)
 
 
 def model_groups(models: DataFrame) -> list[list[str]]:
@@ -274,7 +282,7 @@ def _with_statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             rows = batch.take(pa.array(own))
             loss = rows["loss"].to_numpy()
             numbers = text_statistics(texts)
-            columns = [rows["doc_id"], rows["judged"], *map(pa.array, numbers.T), pa.array(loss / np.maximum([len(text) for text in texts], 1)), pa.array(loss / np.maximum(numbers[:, 0], 1))]
+            columns = [rows["doc_id"], rows["judged"], *map(pa.array, numbers.T[:-1]), pa.array(loss / np.maximum([len(text) for text in texts], 1)), pa.array(loss / np.maximum(numbers[:, -1], 1))]
             yield pa.RecordBatch.from_arrays(columns, [part.split()[0] for part in SCORES.split(", ")])
 
 

@@ -46,6 +46,17 @@ def test_statistics_and_bands(spark):
     assert not any(got[i]["kept"] for i in range(120, 125))
 
 
+def test_menus_are_rejected(spark):
+    # The menus are made up for the test.
+    rng = random.Random(6)
+    listed = lambda lang, sign: sign.join("".join(rng.choices(PARTS[lang], k=4)) for _ in range(120))
+    texts = [(listed(lang, " "), lang) for lang in ("aa", "bb") for _ in range(100)]
+    menus = [(listed(lang, sign), lang) for lang in ("aa", "bb") for sign in (" | ", " » ")]
+    got = {r["doc_id"]: r for r in judge_quality(spark.createDataFrame(rows_of([*texts, *menus]), TEXTS)).collect()}
+    assert all(got[i]["kept"] for i in range(200))
+    assert not any(got[i]["kept"] or got[i]["base_failed"] for i in range(200, 204))
+
+
 def test_verdicts_do_not_depend_on_model_groups(spark, monkeypatch):
     rng = random.Random(5)
     texts = [(sentence(rng, lang, rng.randint(60, 200)), lang) for lang in ("aa", "bb") for _ in range(200)]
