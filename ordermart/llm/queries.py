@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm import language_id, line_dedup, packing, perplexity, similarity_join, substring_dedup, toxicity, vector_search, word_bpe
+from ordermart.llm import infill, language_id, line_dedup, packing, perplexity, similarity_join, substring_dedup, token_counts, toxicity, vector_search, word_bpe
 from ordermart.llm.frames import documents, tokenizer_file
 from ordermart.session import run_dir
 
@@ -58,3 +58,15 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten embeddings with the largest inner product for every hundredth vec_id."""
     return vector_search.top_inner_products(spark.read.parquet(f"{folder}/embeddings.parquet"), "vec_id % 100 = 0")
+
+
+def infill_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The fill-in-the-middle form of all documents, with digests of the new texts and of the originals restored from them."""
+    made = infill.fill_in_middle(documents(spark, folder))
+    original = infill.restored(F.col("text"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("text", 256).alias("output_sha256"), F.sha2(original, 256).alias("restored_sha256"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of all documents, and whether they have more than 1024 tokens."""
+    return token_counts.count_tokens(documents(spark, folder), tokenizer_file("byte_bpe_50k.json"))
