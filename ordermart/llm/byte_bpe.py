@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
+import re
 import struct
 from functools import lru_cache
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 # The split pattern of byte-level BPE vocabularies of this family.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -15,6 +17,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Words whose ids a worker keeps; the memory of one worker stays near 150 MB.
 KEPT_WORDS = 600_000
 
+LONG_SPACE = 100_000
+
 
 def byte_alphabet() -> dict[str, int]:
     """The printable character that stands for each byte in byte-level vocabularies."""
@@ -28,6 +32,11 @@ def packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def has_long_space(text: str) -> bool:
+    """Whether the split pattern may give up on the text, as it does on some 400,000 white-space characters in a row."""
+    return len(text) > LONG_SPACE and any(len(space) > LONG_SPACE for space in re.findall(r"\s++", text))
+
+
 class ByteBpe:
     """Encodes batches of texts; each distinct word of a batch is encoded once.
 
@@ -37,6 +46,7 @@ class ByteBpe:
     """
 
     def __init__(self, specification: str):
+        self.specification = specification
         spec = json.loads(specification)
         alphabet = byte_alphabet()
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -50,6 +60,9 @@ class ByteBpe:
         """The packed ids of each text."""
         if len(self.known) > KEPT_WORDS:
             self.known.clear()
+        if any(map(has_long_space, texts)):
+            encoded = Tokenizer.from_str(self.specification).encode_batch(texts, add_special_tokens=False)
+            return [packed(own.ids) for own in encoded]
         cut = [None if "  " in text or any(token in text for token in self.special) else text.split(" ") for text in texts]
         self.learn(list(set().union(*(words[1:] for words in cut if words)).difference(self.known)))
         return [
@@ -70,7 +83,6 @@ class ByteBpe:
 
 
 @lru_cache(maxsize=2)
-def load(path: str) -> ByteBpe:
-    """The encoder of a tokenizer file, one per worker process."""
-    with open(path, encoding="utf-8") as file:
-        return ByteBpe(file.read())
+def load(specification: str) -> ByteBpe:
+    """The encoder of a tokenizer, one per worker process."""
+    return ByteBpe(specification)

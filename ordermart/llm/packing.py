@@ -24,10 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ordermart.llm import byte_bpe
-from ordermart.llm.frames import stored, texts_of
+from ordermart.llm.frames import stored, text_groups, texts_of
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
+# Characters whose texts are encoded in one go.
+ENCODED_TOGETHER = 1_000_000
+
 # Rows of one length that a single task numbers.
 NUMBERED_TOGETHER = 100_000
 
@@ -44,17 +47,20 @@ def cut(n_tokens: int, capacity: int) -> list[tuple[int, int]]:
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
     """One row per piece of every document: its place in the document and its ids' CRC-32."""
     end = byte_bpe.packed([end_id])
+    with open(tokenizer, encoding="utf-8") as file:
+        specification = docs.sparkSession.sparkContext.broadcast(file.read())
+    kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_bpe.load(tokenizer)
+        encoder = byte_bpe.load(specification.value)
         for batch in batches:
-            rows = []
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode_batch(texts_of(batch["text"])), strict=True):
-                ids += end
-                rows += [(doc_id, i, start, size, zlib.crc32(ids[4 * start : 4 * (start + size)])) for i, (start, size) in enumerate(cut(len(ids) // 4, capacity))]
-            columns = list(zip(*rows, strict=True)) or [()] * 5
-            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["doc_id", "piece", "start", "length", "ids_crc32"])
+            doc_ids = iter(batch["doc_id"].to_pylist())
+            for texts in text_groups(texts_of(batch["text"]), ENCODED_TOGETHER):
+                rows = []
+                for ids in encoder.encode_batch(texts):
+                    doc_id, ids = next(doc_ids), ids + end
+                    rows += [(doc_id, i, start, size, zlib.crc32(ids[4 * start : 4 * (start + size)])) for i, (start, size) in enumerate(cut(len(ids) // 4, capacity))]
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], ["doc_id", "piece", "start", "length", "ids_crc32"])
 
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(run, PIECES)
 

@@ -31,3 +31,23 @@ def test_null_and_repeated_ids_pass_all_stages(spark):
     pieces = corpus_pipeline.pack(spark, docs, "").collect()
     assert sorted({(row["row_id"], row["doc_id"]) for row in pieces}, key=str) == sorted(map(tuple, docs.select("row_id", "doc_id").collect()), key=str)
     assert len({(row["row_id"], row["piece"]) for row in pieces}) == len(pieces)
+
+
+def test_null_empty_and_very_long_texts(spark):
+    rng = random.Random(8)
+    sentence = lambda n: " ".join("".join(rng.choices(PARTS["aa"], k=6)) for _ in range(n))
+    texts = [*(sentence(80) for _ in range(64)), sentence(300_000), None, "", " " * 1_000_000]
+    docs = spark.createDataFrame([(i, text, "aa", "made up", len(text or "")) for i, text in enumerate(texts)], DOCUMENTS)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = corpus_pipeline.stored(stage(spark, docs, ""), name.replace(" ", "-"))
+        # Texts without words fail the first stage; all others are unlike each other and stay whole.
+        assert sorted((row["doc_id"], row["text"]) for row in docs.collect()) == list(enumerate(texts[:65]))
+    if "TOKENIZER_DIR" in os.environ:
+        assert corpus_pipeline.pack(spark, docs, "").select("doc_id").distinct().count() == 65
+
+
+def test_empty_table(spark):
+    docs = spark.createDataFrame([], DOCUMENTS)
+    for name, stage in corpus_pipeline.STAGES[: None if "TOKENIZER_DIR" in os.environ else -1]:
+        docs = corpus_pipeline.stored(stage(spark, docs, ""), name.replace(" ", "-"))
+        assert docs.count() == 0

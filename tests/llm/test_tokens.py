@@ -54,7 +54,7 @@ def test_word_bpe_equals_library(spark, tokenizer_dir):
 def test_packing_keeps_all_tokens(spark, tokenizer_dir):
     path = f"{tokenizer_dir}/byte_bpe_50k.json"
     library = Tokenizer.from_file(path)
-    texts = odd_texts()
+    texts = [*odd_texts(), " " * 1_000_000 + "x", "\n" * 1_000_000, "letters" * 100_000]
     docs = spark.createDataFrame([(i, text, None, None) for i, text in enumerate(texts)], TEXTS)
     rows = pack_documents(docs, path, capacity=64).collect()
     sequences: dict[int, list] = {}
