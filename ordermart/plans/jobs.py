@@ -56,8 +56,8 @@ def extract_to_lake(
     except ContractViolation:
         fs.remove_own(spark, scratch)
         raise
-    target = commit_snapshot(spark, scratch, lake_root, table, date)
-    n_rows = spark.read.parquet(target).count()
+    n_rows = spark.read.parquet(scratch).count()
+    commit_snapshot(spark, scratch, lake_root, table, date)
     return spark.createDataFrame([(table, dt.date.fromisoformat(run_date(date)), n_rows)], _INGEST_SCHEMA)
 
 

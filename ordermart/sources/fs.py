@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -36,3 +37,35 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(p))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Write an empty file anew, which sets its time of modification."""
+    fs, p = _fs_path(spark, path)
+    fs.create(p, True).close()
+
+
+def create_new(spark: SparkSession, path: str) -> bool:
+    """Create an empty file in one atomic step; False if ``path`` exists already."""
+    fs, p = _fs_path(spark, path)
+    if fs.getUri().getScheme() == "file":
+        # Hadoop's local file system looks first and creates afterwards.
+        return bool(spark.sparkContext._jvm.java.io.File(p.toUri().getPath()).createNewFile())
+    try:
+        fs.create(p, False).close()
+        return True
+    except Py4JJavaError as error:
+        if "Already" in error.java_exception.getClass().getSimpleName():
+            return False
+        raise
+
+
+def modified(spark: SparkSession, path: str) -> int | None:
+    """When a file was last written, by the storage's clock; None if it is gone."""
+    fs, p = _fs_path(spark, path)
+    try:
+        return fs.getFileStatus(p).getModificationTime()
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() == "FileNotFoundException":
+            return None
+        raise

@@ -176,7 +176,7 @@ def test_snapshot_survives_a_rewrite_that_stops_between_its_moves(spark, scratch
 
     def killed(session, source, target):
         if "_incoming" in source:
-            raise KeyboardInterrupt  # not an Exception: nothing is tidied up, as when a process dies
+            raise KeyboardInterrupt
         move(session, source, target)
 
     monkeypatch.setattr(fs, "rename", killed)

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
 from ordermart.sources import csv as csv_source
+from ordermart.sources import fs
 from ordermart.sources import jdbc as jdbc_source
+from ordermart.sources import lease as lease_module
 from ordermart.sources.catalog import Warehouse, source_scan
 from ordermart.sources.lake import SnapshotNotFound, read_snapshot, snapshot_dates, write_snapshot
 from ordermart.sources.outcomes import IngestFailed
@@ -84,6 +87,51 @@ def test_failed_rewrite_keeps_the_previous_snapshot(spark, scratch_dir):
     assert read_snapshot(spark, lake, "orders", "2024-01-01").count() == 6
 
 
+def test_reading_during_a_rewrite_leaves_the_new_snapshot_exact(spark, scratch_dir, monkeypatch):
+    lake, orders = os.path.join(scratch_dir, "lake"), day_one(spark)["raw_orders"]
+    write_snapshot(orders, lake, "orders", "2024-01-01")
+    move, seen = fs.rename, []
+
+    def read_between(session, src, dst):
+        if os.path.basename(src).startswith("_incoming"):
+            seen.append(read_snapshot(session, lake, "orders", "2024-01-01").count())
+            assert snapshot_dates(session, lake, "orders") == ["2024-01-01"]
+        move(session, src, dst)
+
+    monkeypatch.setattr(fs, "rename", read_between)
+    assert write_snapshot(orders.limit(2), lake, "orders", "2024-01-01") == 2
+    assert seen == [6]
+    after = read_snapshot(spark, lake, "orders", "2024-01-01")
+    assert after.count() == 2 and after.columns == orders.columns
+    assert not [n for n in os.listdir(f"{lake}/orders") if n.startswith("_writer")]
+
+
+def test_rewrite_of_a_dead_writer_is_undone_and_can_be_repeated(spark, scratch_dir, monkeypatch):
+    lake, orders = os.path.join(scratch_dir, "lake"), day_one(spark)["raw_orders"]
+    write_snapshot(orders, lake, "orders", "2024-01-01")
+    # What a writer leaves that dies between its two moves.
+    os.rename(f"{lake}/orders/dt=2024-01-01", f"{lake}/orders/_replaced-dt=2024-01-01-1-x")
+    with open(f"{lake}/orders/_writer-dt=2024-01-01-000000", "w") as lease:
+        lease.write("dead")
+    assert read_snapshot(spark, lake, "orders", "2024-01-01").count() == 6
+    monkeypatch.setattr(lease_module, "LEASE_SECONDS", 0.5)
+    assert write_snapshot(orders.limit(3), lake, "orders", "2024-01-01") == 3
+    assert read_snapshot(spark, lake, "orders", "2024-01-01").count() == 3
+    # Once a rewrite is complete, a snapshot that someone removes stays removed.
+    os.rename(f"{lake}/orders/dt=2024-01-01", f"{scratch_dir}/removed")
+    with pytest.raises(SnapshotNotFound):
+        read_snapshot(spark, lake, "orders", "2024-01-01")
+
+
+def test_writers_of_one_date_take_turns(spark, scratch_dir):
+    lake, orders = os.path.join(scratch_dir, "lake"), day_one(spark)["raw_orders"]
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda n: write_snapshot(orders.limit(n), lake, "orders", "2024-01-01"), [1, 2, 3, 4]))
+    after = read_snapshot(spark, lake, "orders", "2024-01-01")
+    assert after.columns == orders.columns and after.count() in (1, 2, 3, 4)
+    assert len([n for n in os.listdir(f"{lake}/orders") if n.startswith("_replaced")]) == 3
+
+
 def test_jdbc_round_trip_split_by_text_key(spark):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
