@@ -1,9 +1,7 @@
 """Data tests on the built marts: not null, unique and relationships, with their verdicts.
 
-Each test is a query for its offending rows. The suite runs the ten declared tests as one
-Spark query per model: a single aggregation pass per model yields every count the model's
-tests need (the NULL counts and the per-value row counts), and relationships are decided on
-the distinct child values, so a hot key is collapsed before any shuffle.
+Each test is a query for its offending rows. The suite runs the ten declared tests as one Spark query:
+a single grouping of all tested values yields every count that the tests need.
 """
 
 from __future__ import annotations
@@ -98,70 +96,55 @@ def offending_rows(test: DataTest, models: Mapping[str, DataFrame]) -> DataFrame
     raise ValueError(f"unknown test kind {test.kind!r}")
 
 
-def _model_failures(model: DataFrame, tests: Sequence[DataTest], models: Mapping[str, DataFrame]) -> DataFrame:
-    """``(test_name, failures)`` for all tests of one model, from one aggregation pass."""
-    grouped = sorted({t.column for t in tests if t.kind in ("unique", "relationships")})
-    null_cols = sorted({t.column for t in tests if t.kind == "not_null"})
-    null_aggs = [F.count_if(F.col(c).isNull()).alias(f"__null_{c}") for c in null_cols]
-    n = F.count(F.lit(1)).alias("__n")
-    gid = F.grouping_id().alias("__gid")
-    # With one grouped column that also carries every not-null test, a plain groupBy gives all
-    # counts: the NULL group holds the NULL rows. Otherwise grouping sets add a grand-total row.
-    single = len(grouped) == 1 and set(null_cols) <= set(grouped)
-    if single:
-        counts = model.groupBy(grouped[0]).agg(n)
-    elif grouped:
-        # One row for the grand total (NULL counts) and one per value of each grouped column.
-        sets = [[]] + [[c] for c in grouped]
-        counts = model.groupingSets(sets, *grouped).agg(n, gid, *null_aggs)
-    else:
-        counts = model.agg(n, F.lit(0).alias("__gid"), *null_aggs)
-    # grouping_id sets bit (k-1-i) for grouped column i that is aggregated away.
-    full = (1 << len(grouped)) - 1
-
-    def set_of(c: str) -> int:
-        return full & ~(1 << (len(grouped) - 1 - grouped.index(c)))
-
-    for t in tests:
-        if t.kind == "relationships":
-            keys = (
-                models[t.parent]
-                .select(F.col(t.parent_column).alias(f"__key_{t.column}"))
-                .where(F.col(f"__key_{t.column}").isNotNull())
-                .distinct()
-            )
-            counts = counts.join(keys, F.col(t.column) == F.col(f"__key_{t.column}"), "left")
-
-    total = F.col("__gid") == F.lit(full)
-    outputs = []
-    for t in tests:
-        if t.kind == "not_null" and single:
-            expr = F.sum(F.when(F.col(t.column).isNull(), F.col("__n")).otherwise(0))
-        elif t.kind == "not_null":
-            expr = F.sum(F.when(total, F.col(f"__null_{t.column}")).otherwise(0))
-        else:
-            in_group = F.lit(True) if single else F.col("__gid") == F.lit(set_of(t.column))
-            in_set = in_group & F.col(t.column).isNotNull()
-            if t.kind == "unique":
-                expr = F.count_if(in_set & (F.col("__n") > 1))
-            else:
-                orphan = in_set & F.col(f"__key_{t.column}").isNull()
-                expr = F.sum(F.when(orphan, F.col("__n")).otherwise(0))
-        outputs.append(F.struct(F.lit(t.name).alias("test_name"), F.coalesce(expr, F.lit(0)).cast("bigint").alias("failures")))
-    return counts.agg(F.array(*outputs).alias("__tests")).select(F.inline("__tests"))
-
-
 def check_suite(models: Mapping[str, DataFrame], tests: Sequence[DataTest] = DECLARED_TESTS) -> DataFrame:
     """Run ``tests`` on ``models``: ``(test_name, failures, status, should_warn, should_error)``.
 
-    Tests only read; they change nothing.
+    Every model is read once and gives one narrow row for each tested value: the column, whose values a
+    relationship shares with its parent's, the value, and the source that holds it. One grouping of them
+    all then has what each test needs, without any join. Rows are counted before they are shuffled, so a
+    hot value costs no more than others. Tests only read; they change nothing.
     """
-    by_model: dict[str, list[DataTest]] = {}
+    sources = sorted({(t.model, t.column) for t in tests} | {(t.parent, t.parent_column) for t in tests if t.parent})
+    number = {source: i for i, source in enumerate(sources)}
+    # (column whose values are compared, source) of every value that is needed as such.
+    compared = set()
     for t in tests:
-        by_model.setdefault(t.model, []).append(t)
-    parts = [_model_failures(models[m], ts, models) for m, ts in by_model.items()]
-    failures = reduce(DataFrame.unionByName, parts)
-    return failures.select(
+        if t.kind == "unique":
+            compared.add((number[t.model, t.column],) * 2)
+        elif t.kind == "relationships":
+            parent = number[t.parent, t.parent_column]
+            compared |= {(parent, parent), (parent, number[t.model, t.column])}
+    column_of = {source: column for column, source in sorted(compared)}
+
+    parts = []
+    for model in sorted({m for m, _ in sources}):
+        rows = []
+        for i, (_, name) in ((i, s) for i, s in enumerate(sources) if s[0] == model):
+            columns = [c for c, source in sorted(compared) if source == i]
+            rows += [F.struct(F.lit(c).alias("column"), F.lit(i).alias("source"), F.col(name).cast("string").alias("value")) for c in columns]
+            if not columns:
+                # Only whether the value is NULL matters.
+                missing = F.struct(F.lit(i).alias("column"), F.lit(i).alias("source"), F.lit(None).cast("string").alias("value"))
+                rows.append(F.when(F.col(name).isNull(), missing))
+        parts.append(models[model].select(F.inline(F.array(*rows))).where(F.col("source").isNotNull()))
+    counts = reduce(DataFrame.unionByName, parts).groupBy("column", "value")
+    counts = counts.agg(*[F.count_if(F.col("source") == i).alias(f"n_{i}") for i in range(len(sources))])
+
+    results = []
+    for t in tests:
+        own = number[t.model, t.column]
+        n, there = F.col(f"n_{own}"), F.col("value").isNotNull()
+        if t.kind == "not_null":
+            failures = F.sum(F.when((F.col("column") == column_of.get(own, own)) & ~there, n))
+        elif t.kind == "unique":
+            failures = F.count_if((F.col("column") == own) & there & (n > 1))
+        elif t.kind == "relationships":
+            parent = number[t.parent, t.parent_column]
+            failures = F.sum(F.when((F.col("column") == parent) & there & (F.col(f"n_{parent}") == 0), n))
+        else:
+            raise ValueError(f"unknown test kind {t.kind!r}")
+        results.append(F.struct(F.lit(t.name).alias("test_name"), F.coalesce(failures, F.lit(0)).cast("bigint").alias("failures")))
+    return counts.agg(F.array(*results).alias("results")).select(F.inline("results")).select(
         "test_name",
         "failures",
         F.when(F.col("failures") == 0, "pass").otherwise("fail").alias("status"),

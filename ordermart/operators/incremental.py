@@ -48,20 +48,25 @@ def high_water_filter(stg_order_items: DataFrame, stg_orders: DataFrame, stored_
     return fact_sales(stg_order_items, newer_than_mark(stg_orders, stored_fact))
 
 
-def upsert_by_key(target: DataFrame, batch: DataFrame, keys=FACT_SALES_KEY) -> DataFrame:
+# A batch with at most so many distinct keys, as counted in the run, is sent to every task.
+BROADCAST_KEYS = 1_000_000
+
+
+def upsert_by_key(target: DataFrame, batch: DataFrame, keys=FACT_SALES_KEY, small_batch: bool = False) -> DataFrame:
     """Target rows whose key is in no batch row, plus every batch row.
 
     Key equality is exact; a NULL key part matches nothing, so such target rows stay. Every
-    target row sharing a batch key is removed and repeated batch keys are all kept. Adaptive
-    execution broadcasts the batch's distinct keys when it has measured them as small, and the
-    target is then filtered where it lies.
+    target row sharing a batch key is removed and repeated batch keys are all kept.
+
+    The target is filtered where it lies if the caller has counted the batch as small (its keys are then
+    broadcast), or if it is stored in buckets by the first key. Otherwise both sides are shuffled.
     """
     batch_keys = batch.select(*[F.col(k).alias(f"__b_{k}") for k in keys]).distinct()
     cond = None
     for k in keys:
         c = F.col(k) == F.col(f"__b_{k}")
         cond = c if cond is None else cond & c
-    kept = target.join(batch_keys, cond, "left_anti")
+    kept = target.join(F.broadcast(batch_keys) if small_batch else batch_keys, cond, "left_anti")
     return kept.unionByName(batch.select(*target.columns))
 
 
@@ -108,12 +113,18 @@ def stored_mark(warehouse: Warehouse, relation: str, stored: DataFrame):
     return high_water_mark(stored).first()["mark"]
 
 
-def _full_build(warehouse: Warehouse, stg_order_items: DataFrame, stg_orders: DataFrame, relation: str) -> DataFrame:
+def _full_build(warehouse: Warehouse, stg_order_items: DataFrame, stg_orders: DataFrame, relation: str, buckets: int | None) -> DataFrame:
     fact = with_purchase_month(fact_sales(stg_order_items, stg_orders))
     # The mark is gathered while the fact is written.
     written = Observation()
     fact = fact.observe(written, F.max("updated_at").cast("string").alias("mark"))
-    return warehouse.publish_partitions(fact, relation, PARTITION_COLUMN, properties=lambda: _mark_property(written.get["mark"]))
+    return warehouse.publish_partitions(
+        fact,
+        relation,
+        PARTITION_COLUMN,
+        properties=lambda: _mark_property(written.get["mark"]),
+        buckets=(FACT_SALES_KEY[0], buckets) if buckets else None,
+    )
 
 
 def fact_sales_incremental(
@@ -122,6 +133,7 @@ def fact_sales_incremental(
     stg_orders: DataFrame,
     full_refresh: bool = False,
     relation: str = "fact_sales",
+    buckets: int | None = None,
 ) -> tuple[DataFrame, IncrementalResult]:
     """Update the stored sales fact and publish the new version; returns it with a summary.
 
@@ -130,16 +142,20 @@ def fact_sales_incremental(
 
     1. the batch (fact rows of orders newer than the mark) is built and checkpointed;
     2. the months to rewrite are the batch's months plus the months of stored rows whose key is
-       in the batch, found by a semi-join over the fact's key columns only;
+       in the batch, found by a semi-join over the fact's key columns only, which stay where they lie;
     3. those months are rebuilt (stored rows minus batch keys, plus batch rows) and written to a
        new version folder; a new catalog entry with them and all untouched months then replaces
        the old one, together with its mark.
 
     Untouched months are neither read in full nor rewritten.
+
+    A full build stores every month in ``buckets`` files by order_id if given; later runs keep that
+    number. Choose it when batches have over BROADCAST_KEYS keys: at least the session's number of shuffle
+    partitions, so that Spark shuffles the batch to the buckets and not the stored fact.
     """
     warehouse.finish_swap(relation)
     if full_refresh or not warehouse.exists(relation):
-        return _full_build(warehouse, stg_order_items, stg_orders, relation), IncrementalResult("full", None, None, None)
+        return _full_build(warehouse, stg_order_items, stg_orders, relation, buckets), IncrementalResult("full", None, None, None)
     spark = warehouse.spark
     shared_dir(spark)
     stored = warehouse.read(relation)
@@ -149,7 +165,7 @@ def fact_sales_incremental(
         stored = with_purchase_month(stored)
     mark = stored_mark(warehouse, relation, stored)
     if mark is None:
-        return _full_build(warehouse, stg_order_items, stg_orders, relation), IncrementalResult("full", None, None, None)
+        return _full_build(warehouse, stg_order_items, stg_orders, relation, buckets), IncrementalResult("full", None, None, None)
     batch = with_purchase_month(fact_sales(stg_order_items, stg_orders.where(F.col("updated_at") > zoneless(mark))))
     # Materialise the batch once in the shared checkpoint folder: it is read four more times, and
     # its lineage (a scan of all orders and items) is cut, so a lost executor re-reads files.
@@ -163,8 +179,9 @@ def fact_sales_incremental(
         return warehouse.read(relation), IncrementalResult("incremental", mark, 0, 0, ())
     keys = list(FACT_SALES_KEY)
     batch_keys = batch.select(*keys).distinct()
-    # Stored rows replaced by the batch; a narrow scan of the key columns, filtered map-side.
-    hits = stored.select(*keys, PARTITION_COLUMN).join(batch_keys, keys, "left_semi").distinct().persist()
+    small = summary["n"] <= BROADCAST_KEYS
+    # Stored rows replaced by the batch, from a narrow scan of the key columns.
+    hits = stored.select(*keys, PARTITION_COLUMN).join(F.broadcast(batch_keys) if small else batch_keys, keys, "left_semi").distinct().persist()
     try:
         months = {r[0] for r in hits.select(PARTITION_COLUMN).distinct().collect()}
         replaced = batch.join(hits.select(*keys), keys, "left_semi").count() if months else 0
@@ -172,7 +189,7 @@ def fact_sales_incremental(
         hits.unpersist()
     months = sorted(months | set(summary["months"]))
     touched = stored if unpartitioned else stored.where(F.col(PARTITION_COLUMN).isin(months))
-    rebuilt = upsert_by_key(touched, batch)
+    rebuilt = upsert_by_key(touched, batch, small_batch=small)
     # Every batch row is newer than every kept row, so the batch's maximum is the new mark.
     result = warehouse.publish_partitions(
         rebuilt,
@@ -184,9 +201,9 @@ def fact_sales_incremental(
     return result, IncrementalResult("incremental", mark, summary["n"], replaced, tuple(months))
 
 
-def full_refresh(warehouse: Warehouse, stg_order_items: DataFrame, stg_orders: DataFrame, relation: str = "fact_sales") -> DataFrame:
+def full_refresh(warehouse: Warehouse, stg_order_items: DataFrame, stg_orders: DataFrame, relation: str = "fact_sales", buckets: int | None = None) -> DataFrame:
     """Rebuild the sales fact from scratch, ignoring the stored table, and publish it."""
-    return _full_build(warehouse, stg_order_items, stg_orders, relation)
+    return _full_build(warehouse, stg_order_items, stg_orders, relation, buckets)
 
 
 def incremental_run_summary(warehouse: Warehouse, stg_order_items: DataFrame, stg_orders: DataFrame) -> DataFrame:

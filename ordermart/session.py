@@ -23,6 +23,8 @@ RECOMMENDED_CONF = {
     # jobs' own broadcast hints follow a bounded row-count check.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
+    # A table in buckets by order_id is joined by (order_id, order_item_id) where it lies.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.ui.enabled": "false",

@@ -155,6 +155,11 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {self.name(temporary)} RENAME TO {self.name(relation)}")
         return self.read(relation)
 
+    def buckets(self, relation: str) -> tuple[str, int] | None:
+        """The column and number of buckets of ``relation``; None if it has none."""
+        rows = {r.col_name: r.data_type for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(relation)}").collect()}
+        return (rows["Bucket Columns"].strip("[]`"), int(rows["Num Buckets"])) if "Num Buckets" in rows else None
+
     def partitions(self, relation: str) -> list[str]:
         """Values of the single partition column of ``relation``."""
         rows = self.spark.sql(f"SHOW PARTITIONS {self.name(relation)}").collect()
@@ -167,6 +172,7 @@ class Warehouse:
         partition_column: str,
         replace: list[str] | None = None,
         properties: Callable[[], dict[str, str]] | None = None,
+        buckets: tuple[str, int] | None = None,
     ) -> DataFrame:
         """Store ``df`` as partitions of table ``relation``, partitioned by ``partition_column``.
 
@@ -175,22 +181,37 @@ class Warehouse:
         the whole table is replaced. All other partitions keep their folders, so a run rewrites
         only what changed. ``properties`` is called after the write and describes the new rows.
 
+        With ``buckets``, a column and a number, the rows of every partition are hashed into so many
+        sorted files. A join on that column then reads the table where it lies and shuffles only the other
+        side. A partial replacement keeps the buckets that the table has.
+
         Readers see all of the old version or all of the new one: a new catalog entry lists the
         folders of every partition and then takes the old entry's name. If the run stops before,
         the old version stays; if it stops while renaming, :meth:`finish_swap` completes the swap.
         """
         self.finish_swap(relation)
         version = f"{self.root}/{relation}/version-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
-        # Adaptive execution sizes the files: a large partition is split across tasks, small ones
-        # are combined, and no task writes one small file per partition it happens to hold.
-        df.hint("rebalance", partition_column).write.mode("errorifexists").partitionBy(partition_column).parquet(version)
+        kind = self.kind_or_none(relation)
+        if replace is not None and kind == "table":
+            buckets = self.buckets(relation)
+        if buckets:
+            # Each task holds one bucket, so it writes a single file for each partition. The entry
+            # that Spark needs to write buckets is dropped again; its files stay.
+            column, n = buckets
+            files = f"{relation}__files_{uuid.uuid4().hex[:8]}"
+            writer = df.repartition(n, column).write.mode("errorifexists").partitionBy(partition_column).bucketBy(n, column).sortBy(column)
+            writer.option("path", version).saveAsTable(f"{self.database}.{files}")
+            self.spark.sql(f"DROP TABLE {self.name(files)}")
+        else:
+            # Adaptive execution sizes the files: a large partition is split across tasks, small ones
+            # are combined, and no task writes one small file per partition it happens to hold.
+            df.hint("rebalance", partition_column).write.mode("errorifexists").partitionBy(partition_column).parquet(version)
         # Folder names carry the partition values path-escaped (%XX), as Spark writes them.
         folders = {
             unquote(n.split("=", 1)[1]): f"{version}/{n}"
             for n in fs.list_names(self.spark, version)
             if n.startswith(f"{partition_column}=")
         }
-        kind = self.kind_or_none(relation)
         if replace is not None and kind is not None:
             if not self._same_partitioned_schema(relation, kind, df.schema, partition_column):
                 raise ValueError(f"{relation} has other columns; it can only be replaced as a whole")
@@ -199,9 +220,10 @@ class Warehouse:
         upcoming = self.name(relation + self.NEXT)
         self.spark.sql(f"DROP TABLE IF EXISTS {upcoming}")
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields if f.name != partition_column)
+        clustered = f"CLUSTERED BY (`{buckets[0]}`) SORTED BY (`{buckets[0]}`) INTO {buckets[1]} BUCKETS " if buckets else ""
         self.spark.sql(
             f"CREATE TABLE {upcoming} ({columns}, `{partition_column}` string) USING parquet "
-            f"PARTITIONED BY (`{partition_column}`) LOCATION '{_quote_path(version)}'"
+            f"PARTITIONED BY (`{partition_column}`) {clustered}LOCATION '{_quote_path(version)}'"
         )
         if folders:
             listed = " ".join(f"{_partition(partition_column, v)} LOCATION '{_quote_path(f)}'" for v, f in sorted(folders.items()))

@@ -139,6 +139,41 @@ def test_mark_is_independent_of_the_session_time_zone(spark, warehouse, zone):
         spark.conf.set("spark.sql.session.timeZone", before)
 
 
+def test_bucketed_fact_takes_the_same_updates(spark, warehouse):
+    incremental.fact_sales_incremental(warehouse, *_inputs(day_one(spark)), buckets=8)
+    assert warehouse.buckets("fact_sales") == ("order_id", 8)
+    fact, run = incremental.fact_sales_incremental(warehouse, *_inputs(day_two(spark)))
+    assert run.months_rewritten == ("2018-01",) and warehouse.buckets("fact_sales") == ("order_id", 8)
+    plain = Warehouse.open(spark, f"t_{uuid.uuid4().hex[:8]}", f"{warehouse.root}-plain")
+    incremental.fact_sales_incremental(plain, *_inputs(day_one(spark)))
+    expected, _ = incremental.fact_sales_incremental(plain, *_inputs(day_two(spark)))
+    assert sorted(map(str, fact.collect())) == sorted(map(str, expected.collect()))
+
+
+@pytest.mark.parametrize(("buckets", "small"), [(8, False), (None, True)])
+def test_stored_rows_are_not_shuffled(spark, warehouse, buckets, small):
+    from ordermart.session import RECOMMENDED_CONF
+
+    incremental.fact_sales_incremental(warehouse, *_inputs(day_one(spark)), buckets=buckets)
+    names = [name for name in RECOMMENDED_CONF if name.startswith("spark.sql.") and spark.conf.isModifiable(name)]
+    before = {name: spark.conf.get(name, None) for name in names}
+    for name in names:
+        spark.conf.set(name, RECOMMENDED_CONF[name])
+    try:
+        stored = warehouse.read("fact_sales")
+        batch = spark.createDataFrame([("o1", 1)], "order_id string, order_item_id bigint")
+        batch = stored.drop("order_id", "order_item_id").limit(1).crossJoin(batch).select(stored.columns)
+        upserted = incremental.upsert_by_key(stored, batch, small_batch=small)
+        # The plan lists each operator after those above it; the target's scan is the first one.
+        plan = upserted._jdf.queryExecution().executedPlan().toString().split("FileScan")[0]
+        assert ("BroadcastHashJoin" if small else "SortMergeJoin") in plan
+        assert "Exchange" not in plan, plan
+        assert upserted.count() == 7
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 class Stopped(Exception):
     """Raised by a test in place of a killed run."""
 
