@@ -5,8 +5,11 @@
     python -m ordermart replay --date 2024-04-01 --lake ... --database shop --warehouse ...
     python -m ordermart build --database shop --warehouse ... [--full-refresh]
     python -m ordermart check --database shop --warehouse ...
+    python -m ordermart export --date 2024-05-01 --lake ... --jdbc-url jdbc:postgresql://host/analytics
 
-The source folder holds one Parquet table per source table, ``<source>/<table>.parquet``.
+The source is a folder with one Parquet table per source table, ``<source>/<table>.parquet``, or the
+operational database itself (``--jdbc-url``). Tables have their plain names there, such as ``customers``.
+``export`` loads a day's snapshots into an external database as ``raw_customers`` and so on.
 Each command prints its report. Tables published by one command are seen by the next only when
 the session uses a persistent catalog (for example ``spark.sql.catalogImplementation=hive``).
 """
@@ -14,62 +17,60 @@ the session uses a persistent catalog (for example ``spark.sql.catalogImplementa
 from __future__ import annotations
 
 import argparse
+import os
 
 from ordermart.plans import jobs
 from ordermart.session import build_session
 from ordermart.sources.catalog import Warehouse
 from ordermart.sources.files import parquet_folder
-from ordermart.tables import RAW_TABLES
+from ordermart.sources.jdbc import jdbc_scan, key_range_predicates
+from ordermart.tables import SOURCE_TABLES
 
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="ordermart", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     sub = p.add_subparsers(dest="command", required=True)
-    for name in ("nightly", "ingest", "replay", "build", "check"):
+    for name in ("nightly", "ingest", "replay", "build", "check", "export"):
         cmd = sub.add_parser(name)
-        cmd.add_argument("--database", required=True)
-        cmd.add_argument("--warehouse", required=True, help="folder of the warehouse's table versions")
-        cmd.add_argument("--tables", default=",".join(RAW_TABLES), help="comma-separated table names")
-        if name in ("nightly", "ingest", "replay"):
+        if name != "export":
+            cmd.add_argument("--database", required=True)
+            cmd.add_argument("--warehouse", required=True, help="folder of the warehouse's table versions")
+        cmd.add_argument("--tables", default=",".join(SOURCE_TABLES), help="comma-separated table names")
+        if name in ("nightly", "ingest", "replay", "export"):
             cmd.add_argument("--date", required=True, help="run date, YYYY-MM-DD")
             cmd.add_argument("--lake", required=True, help="root folder of the dated lake")
         if name in ("nightly", "ingest"):
             source = cmd.add_mutually_exclusive_group(required=True)
             source.add_argument("--source", help="folder of <table>.parquet extracts")
             source.add_argument("--jdbc-url", help="JDBC URL of the operational database")
+            cmd.add_argument("--split-columns", default="", help="table=column pairs of indexed keys to split reads on")
+            cmd.add_argument("--split-groups", type=int, default=64, help="read tasks per split table")
+            cmd.add_argument("--contracts", default=None, help="folder of <table>.json data contracts")
+        if name == "export":
+            cmd.add_argument("--jdbc-url", required=True, help="JDBC URL of the external database")
+        if name in ("nightly", "ingest", "export"):
             cmd.add_argument("--jdbc-driver", default=None, help="JDBC driver class")
             cmd.add_argument("--jdbc-user", default=None)
             cmd.add_argument("--jdbc-password-env", default=None, help="environment variable holding the password")
-            cmd.add_argument("--split-columns", default="", help="table=column pairs of text keys to split reads on")
-            cmd.add_argument("--split-groups", type=int, default=64, help="read tasks per split table")
-            cmd.add_argument("--split-prefix-length", type=int, default=2, help="leading characters used to split")
-            cmd.add_argument("--contracts", default=None, help="folder of <table>.json data contracts")
         if name == "build":
             cmd.add_argument("--full-refresh", action="store_true")
     return p
 
 
-def _jdbc_source(spark, args):
-    import os
+def _jdbc_properties(args) -> dict[str, str]:
+    password = os.environ[args.jdbc_password_env] if args.jdbc_password_env else None
+    given = {"driver": args.jdbc_driver, "user": args.jdbc_user, "password": password}
+    return {key: value for key, value in given.items() if value}
 
-    from ordermart.sources.jdbc import jdbc_scan, text_key_predicates
 
-    props = {}
-    if args.jdbc_driver:
-        props["driver"] = args.jdbc_driver
-    if args.jdbc_user:
-        props["user"] = args.jdbc_user
-    if args.jdbc_password_env:
-        props["password"] = os.environ[args.jdbc_password_env]
+def _jdbc_source(spark, args):
+    props = _jdbc_properties(args)
     splits = dict(pair.split("=", 1) for pair in args.split_columns.split(",") if pair)
 
     def read(table: str):
-        preds = (
-            text_key_predicates(splits[table], groups=args.split_groups, prefix_length=args.split_prefix_length)
-            if table in splits
-            else None
-        )
-        return jdbc_scan(spark, args.jdbc_url, table, props, predicates=preds)
+        column = splits.get(table)
+        ranges = key_range_predicates(spark, args.jdbc_url, table, column, args.split_groups, props) if column else None
+        return jdbc_scan(spark, args.jdbc_url, table, props, predicates=ranges)
 
     return read
 
@@ -81,8 +82,11 @@ def _source(spark, args):
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = build_session(f"ordermart-{args.command}")
-    warehouse = Warehouse.open(spark, args.database, args.warehouse)
     tables = [t for t in args.tables.split(",") if t]
+    if args.command == "export":
+        jobs.export_snapshot(spark, args.lake, args.date, tables, args.jdbc_url, _jdbc_properties(args)).show(100, truncate=False)
+        return
+    warehouse = Warehouse.open(spark, args.database, args.warehouse)
     if args.command == "nightly":
         report = jobs.nightly_refresh(_source(spark, args), warehouse, args.lake, args.date, tables, args.contracts)
     elif args.command == "ingest":

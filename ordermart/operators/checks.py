@@ -116,40 +116,39 @@ def check_suite(models: Mapping[str, DataFrame], tests: Sequence[DataTest] = DEC
             compared |= {(parent, parent), (parent, number[t.model, t.column])}
     column_of = {source: column for column, source in sorted(compared)}
 
+    # Expressions are SQL text: they are parsed at once, where each function call would cost a round trip.
     parts = []
     for model in sorted({m for m, _ in sources}):
         rows = []
-        for i, (_, name) in ((i, s) for i, s in enumerate(sources) if s[0] == model):
+        for i, name in ((i, name) for i, (m, name) in enumerate(sources) if m == model):
             columns = [c for c, source in sorted(compared) if source == i]
-            rows += [F.struct(F.lit(c).alias("column"), F.lit(i).alias("source"), F.col(name).cast("string").alias("value")) for c in columns]
+            rows += [f"struct({c} AS column, {i} AS source, cast(`{name}` AS string) AS value)" for c in columns]
             if not columns:
                 # Only whether the value is NULL matters.
-                missing = F.struct(F.lit(i).alias("column"), F.lit(i).alias("source"), F.lit(None).cast("string").alias("value"))
-                rows.append(F.when(F.col(name).isNull(), missing))
-        parts.append(models[model].select(F.inline(F.array(*rows))).where(F.col("source").isNotNull()))
-    counts = reduce(DataFrame.unionByName, parts).groupBy("column", "value")
-    counts = counts.agg(*[F.count_if(F.col("source") == i).alias(f"n_{i}") for i in range(len(sources))])
+                rows.append(f"if(`{name}` IS NULL, struct({i} AS column, {i} AS source, cast(NULL AS string) AS value), NULL)")
+        parts.append(models[model].selectExpr(f"inline(array({', '.join(rows)}))"))
+    counts = [F.expr(f"count_if(source = {i}) AS n_{i}") for i in range(len(sources))]
+    counted = reduce(DataFrame.union, parts).where("source IS NOT NULL").groupBy("column", "value").agg(*counts)
 
     results = []
     for t in tests:
         own = number[t.model, t.column]
-        n, there = F.col(f"n_{own}"), F.col("value").isNotNull()
         if t.kind == "not_null":
-            failures = F.sum(F.when((F.col("column") == column_of.get(own, own)) & ~there, n))
+            failures = f"sum(if(column = {column_of.get(own, own)} AND value IS NULL, n_{own}, 0))"
         elif t.kind == "unique":
-            failures = F.count_if((F.col("column") == own) & there & (n > 1))
+            failures = f"count_if(column = {own} AND value IS NOT NULL AND n_{own} > 1)"
         elif t.kind == "relationships":
             parent = number[t.parent, t.parent_column]
-            failures = F.sum(F.when((F.col("column") == parent) & there & (F.col(f"n_{parent}") == 0), n))
+            failures = f"sum(if(column = {parent} AND value IS NOT NULL AND n_{parent} = 0, n_{own}, 0))"
         else:
             raise ValueError(f"unknown test kind {t.kind!r}")
-        results.append(F.struct(F.lit(t.name).alias("test_name"), F.coalesce(failures, F.lit(0)).cast("bigint").alias("failures")))
-    return counts.agg(F.array(*results).alias("results")).select(F.inline("results")).select(
+        results.append(f"struct('{t.name}' AS test_name, coalesce({failures}, 0L) AS failures)")
+    return counted.selectExpr(f"inline(array({', '.join(results)}))").selectExpr(
         "test_name",
         "failures",
-        F.when(F.col("failures") == 0, "pass").otherwise("fail").alias("status"),
-        nonzero_flag("failures").alias("should_warn"),
-        nonzero_flag("failures").alias("should_error"),
+        "if(failures = 0, 'pass', 'fail') AS status",
+        "failures <> 0 AS should_warn",
+        "failures <> 0 AS should_error",
     )
 
 

@@ -11,7 +11,7 @@ Rows never pass through the Spark driver; only counts and verdicts do.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,7 @@ from ordermart.operators.incremental import fact_sales_incremental
 from ordermart.operators.staging import STAGING_MODELS, view_sql
 from ordermart.sources import fs
 from ordermart.sources.catalog import Warehouse
+from ordermart.sources.jdbc import jdbc_replace
 from ordermart.sources.lake import (
     SnapshotNotFound,
     commit_snapshot,
@@ -209,6 +210,38 @@ def replay_snapshot(warehouse: Warehouse, lake_root: str, date: str | dt.date, t
     return spark.createDataFrame(rows, "table_name string, n_rows bigint")
 
 
+def export_snapshot(
+    spark: SparkSession,
+    lake_root: str,
+    date: str | dt.date,
+    tables: Sequence[str],
+    url: str,
+    properties: Mapping[str, str] | None = None,
+    parallelism: int = 4,
+) -> DataFrame:
+    """Load the lake snapshots of ``date`` into an external database, each as table ``raw_<table>``.
+
+    For teams that run their models in a database of their own. All snapshots are located before any
+    table changes. Every table is replaced as a whole once its rows are there; an error does not stop the
+    others, and :class:`IngestFailed` then names the failed ones. Returns ``(table_name, status, n_rows)``.
+    """
+    snapshots = {t: read_snapshot(spark, lake_root, t, date) for t in tables}
+    errors: dict[str, Exception] = {}
+
+    def load(table: str) -> tuple:
+        try:
+            return (raw_name(table), "loaded", jdbc_replace(snapshots[table], url, raw_name(table), properties).first()["n_rows"])
+        except Exception as err:  # the other tables go on
+            errors[table] = err
+            return (raw_name(table), "failed", None)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tables)))) as pool:
+        report = spark.createDataFrame(list(pool.map(load, tables)), "table_name string, status string, n_rows bigint")
+    if errors:
+        raise IngestFailed(errors, report) from next(iter(errors.values()))
+    return report
+
+
 def _build_star_schema_sql() -> str:
     from ordermart.operators import marts as m
     from ordermart.operators import staging as s

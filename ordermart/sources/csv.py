@@ -1,7 +1,7 @@
 """Headed CSV files: read with known column types, and bulk-load a folder into source tables.
 
-Every column is read as text first (no inference pass over the data), then known columns are
-cast by name; unknown columns stay text. Quoted line breaks, commas, doubled quotes and Unicode
+Every column is read as text first, then known columns are cast by name. Other columns get the type that
+fits all their values, found by one aggregation over these columns alone. Quoted line breaks, commas, doubled quotes and Unicode
 stay inside their values: ``multiLine`` is on by default, which makes each file one task, so
 large inputs should arrive as many files. An empty unquoted field is NULL.
 """
@@ -9,7 +9,7 @@ large inputs should arrive as many files. An empty unquoted field is NULL.
 from __future__ import annotations
 
 import warnings
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,17 +27,49 @@ KNOWN_TYPES: dict[str, str] = {c: t for cols in RAW_COLUMNS.values() for c, t in
 _UNQUOTED_EMPTY = "\u0000"
 
 
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_TOO_LONG = r"^[+-]?[0-9]{19,}$"
+
+
+def _quoted(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
+
+
+def inferred_types(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:
+    """The type that fits every value of each text column: bigint, double, boolean or string.
+
+    Each task reduces its rows to a few flags, and the flags of all tasks are combined. NULL fits any
+    type, and a column without values stays text. So does one with whole numbers beyond the range of
+    bigint, as a double would round them.
+    """
+    if not columns:
+        return {}
+    flags = []
+    for i, name in enumerate(columns):
+        c = _quoted(name)
+        flags += [
+            f"bool_and(try_cast({c} AS bigint) IS NOT NULL) FILTER (WHERE {c} IS NOT NULL) AS whole_{i}",
+            f"bool_and({c} RLIKE r'{_NUMBER}' AND (try_cast({c} AS bigint) IS NOT NULL OR NOT {c} RLIKE r'{_TOO_LONG}')) AS number_{i}",
+            f"bool_and(lower({c}) IN ('true', 'false')) AS truth_{i}",
+        ]
+    found = df.agg(*map(F.expr, flags)).first()
+    kinds = (("whole", "bigint"), ("number", "double"), ("truth", "boolean"))
+    return {name: next((kind for flag, kind in kinds if found[f"{flag}_{i}"]), "string") for i, name in enumerate(columns)}
+
+
 def csv_scan(
     spark: SparkSession,
     path: str,
     types: Mapping[str, str] | None = None,
     null_value: str | None = None,
     multi_line: bool = True,
+    infer: bool = True,
 ) -> DataFrame:
     """Read headed CSV at ``path`` (a file or a folder of files).
 
     ``types`` maps column names to Spark types (default: :data:`KNOWN_TYPES`); a value that does
-    not parse as its type fails the query. With ``null_value`` None an empty unquoted field is
+    not parse as its type fails the query. Unlisted columns get an inferred type (:func:`inferred_types`), or
+    stay text if ``infer`` is False. With ``null_value`` None an empty unquoted field is
     NULL and a quoted empty field ``""`` is the empty string; otherwise fields equal to
     ``null_value`` are NULL.
     """
@@ -56,9 +88,10 @@ def csv_scan(
         .option("encoding", "UTF-8")
         .csv(path)
     )
-    return df.select(
-        [F.col(f"`{c}`").cast(types[c]).alias(c) if c in types and types[c] != "string" else F.col(f"`{c}`") for c in df.columns]
-    )
+    if infer:
+        types = {**inferred_types(df, [c for c in df.columns if c not in types]), **types}
+    columns = {c: F.col(_quoted(c)) for c in df.columns}
+    return df.select([col.cast(types[c]).alias(c) if types.get(c, "string") != "string" else col for c, col in columns.items()])
 
 
 def csv_bulk_load(

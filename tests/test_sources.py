@@ -210,3 +210,49 @@ def test_two_character_prefix_split_reads_every_row_once(spark):
     assert len(preds) == 17
     back = jdbc_source.jdbc_scan(spark, url, "keys", props, predicates=preds)
     assert sorted(r.n for r in back.collect()) == list(range(len(ids)))
+
+
+DERBY = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+
+
+def test_key_ranges_read_every_row_once_and_can_use_an_index(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    # Made-up keys: a very common one, quotes and NULL.
+    keys = [f"k{i:03d}" for i in range(60)] + ["k030"] * 50 + ["it's", None, None]
+    df = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "id string, n bigint")
+    df.write.jdbc(url, "loaded", properties=DERBY)
+    # Spark writes text to this database as large objects, which have no order.
+    with jdbc_source.statement(spark, url, DERBY) as sql:
+        sql.execute('CREATE TABLE keys ("id" VARCHAR(9), "n" BIGINT)')
+        sql.execute('INSERT INTO keys SELECT CAST("id" AS VARCHAR(9)), "n" FROM loaded')
+    for column, groups in (("ID", 6), ("N", 4), ("ID", 1), ("ID", 500)):
+        name = column.lower()
+        ranges = jdbc_source.key_range_predicates(spark, url, "keys", name, groups, DERBY)
+        assert all("(" not in p and " OR " not in p for p in ranges)
+        back = jdbc_source.jdbc_scan(spark, url, "keys", DERBY, predicates=ranges)
+        assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+    sizes = [len(p) for p in jdbc_source.jdbc_scan(spark, url, "keys", DERBY, predicates=jdbc_source.key_range_predicates(spark, url, "keys", "n", 4, DERBY)).rdd.glom().collect()]
+    assert max(sizes) <= 30
+    spark.createDataFrame([], "id bigint").write.jdbc(url, "no_keys", properties=DERBY)
+    assert jdbc_source.key_range_predicates(spark, url, "no_keys", "id", 4, DERBY) == ['"id" IS NOT NULL', '"id" IS NULL']
+
+
+def test_failed_replacement_leaves_the_old_table(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    jdbc_source.jdbc_replace(spark.range(5), url, "t", DERBY)
+    failing = spark.range(100, numPartitions=4).withColumn("id", F.when(F.col("id") == 99, F.raise_error(F.lit("load failed"))).otherwise(F.col("id")).cast("bigint"))
+    with pytest.raises(Exception, match="load failed"):
+        jdbc_source.jdbc_replace(failing, url, "t", DERBY)
+    assert jdbc_source.jdbc_row_count(spark, url, "t", DERBY) == 5
+    assert jdbc_source.jdbc_replace(spark.range(7), url, "t", DERBY).first().n_rows == 7
+
+
+def test_unlisted_csv_columns_get_the_type_that_fits(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "made_up.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("whole,ratio,yes,word,none,long,d`ay,review_score\n")
+        fh.write("1,1.5,true,x,,12345678901234567890,2024-01-01,4\n,2,FALSE,1,,1,2024-01-02,5\n-7,1e3,,,,,,\n")
+    df = csv_source.csv_scan(spark, path)
+    assert [t for _, t in df.dtypes] == ["bigint", "double", "boolean", "string", "string", "string", "string", "bigint"]
+    assert [tuple(r)[:3] for r in df.collect()] == [(1, 1.5, True), (None, 2.0, False), (-7, 1000.0, None)]
+    assert csv_source.csv_scan(spark, path, infer=False).dtypes[0] == ("whole", "string")
