@@ -7,6 +7,7 @@ A call refers to the result of another call of its conversation with an argument
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from typing import Any
 
@@ -17,14 +18,40 @@ from pyspark.sql import functions as F
 from ordermart.llm.frames import stored
 
 KEY = ["conv_id", "call_id"]
-REFERENCE = r'"\$result:([^"\\]+)"'
+REFERENCE = "$result:"
+SURROGATE = re.compile("[\ud800-\udfff]")
 
 KINDS: dict[str, tuple[type, ...]] = {"string": (str,), "integer": (int,), "number": (int, float), "boolean": (bool,), "array": (list,), "object": (dict,), "null": (type(None),)}
 
 
+def parse(text: str | None) -> Any:
+    """The value of a JSON text; anything else, NaN and infinity included, is a ValueError."""
+
+    def refuse(name: str) -> None:
+        raise ValueError(f"{name} is not JSON")
+
+    return json.loads(text or "", parse_constant=refuse)
+
+
 def canonical(value: Any) -> str:
-    """JSON with sorted keys, no spaces, and characters as they are."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """JSON with sorted keys, no spaces, and characters as they are, but for halves of surrogate pairs."""
+    written = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return SURROGATE.sub(lambda half: f"\\u{ord(half[0]):04x}", written)
+
+
+def references(arguments: str | None) -> list[str]:
+    """The ids of all calls whose results some arguments refer to."""
+    try:
+        left, found = [parse(arguments)], set()
+    except (ValueError, RecursionError):
+        return []
+    while left:
+        value = left.pop()
+        if isinstance(value, str) and value.startswith(REFERENCE) and not SURROGATE.search(value):
+            found.add(value[len(REFERENCE) :])
+        elif isinstance(value, dict | list):
+            left += value.values() if isinstance(value, dict) else value
+    return sorted(found)
 
 
 def problems(value: Any, schema: dict, at: str = "arguments") -> Iterator[str]:
@@ -54,9 +81,9 @@ def call_levels(calls: DataFrame) -> DataFrame:
     Calls without references have level 0, others one more than the highest they refer to. Each
     pass settles one level for all conversations at once. Calls in a circle, or after one, get none.
     """
-    references = calls.select(*KEY, F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(REFERENCE)))).alias("needs"))
+    needed = calls.select(*KEY, F.explode("needs").alias("needs"))
     there = calls.select("conv_id", F.col("call_id").alias("needs"))
-    edges = stored(references.join(there, ["conv_id", "needs"]), "call-references")
+    edges = stored(needed.join(there, ["conv_id", "needs"]), "call-references")
     waiting = edges.groupBy(*KEY).agg(F.count("*").alias("n"))
     levels = stored(calls.select(*KEY).join(waiting, KEY, "left_anti").withColumn("level", F.lit(0)), "call-levels")
     latest, level = levels, 0
@@ -84,7 +111,15 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     name with its arguments, and the smallest content, count. References to absent calls order nothing.
     """
     named = calls.where("conv_id IS NOT NULL AND call_id IS NOT NULL")
-    unique = stored(named.groupBy(*KEY).agg(F.min(F.struct("name", "arguments")).alias("call")).select(*KEY, "call.name", "call.arguments"), "calls")
+    single = named.groupBy(*KEY).agg(F.min(F.struct("name", "arguments")).alias("call"))
+
+    def find_references(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            needs = pa.array(list(map(references, batch["arguments"].to_pylist())), pa.list_(pa.string()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, needs], [*batch.schema.names, "needs"])
+
+    read = single.select(F.col("conv_id").cast("bigint"), F.col("call_id").cast("string"), F.col("call.name").cast("string").alias("name"), F.col("call.arguments").cast("string").alias("arguments"))
+    unique = stored(read.mapInArrow(find_references, "conv_id bigint, call_id string, name string, arguments string, needs array<string>"), "calls")
     answers = results.where("conv_id IS NOT NULL AND call_id IS NOT NULL").groupBy(*KEY).agg(F.min("content").alias("content"))
     linked = unique.join(answers.hint("shuffle_hash"), KEY, "left").join(call_levels(unique), KEY, "left")
 
@@ -93,20 +128,21 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
             statuses, turns = [], []
             for row in batch.select(["call_id", "name", "arguments", "content", "level"]).to_pylist():
                 try:
-                    arguments, is_json = json.loads(row["arguments"] or ""), True
+                    arguments = parse(row["arguments"])
+                    turn = canonical({"arguments": arguments, "id": row["call_id"], "name": row["name"], "result": row["content"]})
                 except (ValueError, RecursionError):
-                    arguments, is_json = None, False
+                    arguments, turn = None, None
                 schema = schemas.get(row["name"])
                 if row["level"] is None:
                     status = "circular"
                 elif schema is None:
                     status = "unknown tool"
-                elif not is_json or any(problems(arguments, schema)):
+                elif turn is None or any(problems(arguments, schema)):
                     status = "invalid"
                 else:
                     status = "no result" if row["content"] is None else "ok"
                 statuses.append(status)
-                turns.append(canonical({"arguments": arguments, "id": row["call_id"], "name": row["name"], "result": row["content"]}) if is_json else None)
+                turns.append(turn)
             yield pa.RecordBatch.from_arrays([batch["conv_id"], batch["call_id"], batch["level"], pa.array(statuses, pa.string()), pa.array(turns, pa.string())], ["conv_id", "call_id", "level", "status", "turn"])
 
     columns = linked.select(F.col("conv_id").cast("bigint"), F.col("call_id").cast("string"), "name", "arguments", "content", "level")

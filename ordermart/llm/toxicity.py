@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.llm.frames import texts_of
+from ordermart.llm.frames import text_groups, texts_of
 from ordermart.llm.substring_dedup import mixed
 
 LETTERS, SPREAD, DECAY = 4, 7, 0.6
@@ -34,11 +34,14 @@ TABLE_BITS = 20
 TRAINING_TEXTS = 1000
 LANDMARKS = 200
 
-SPACED_OUT = re.compile(r"(?<!\S)(?:\w[\s.,*_-]{1,2}){2,}\w(?!\w)")
+SPACED_OUT = re.compile(r"(?<!\S)(?:[^\W_][\s.,*_-]{1,2}){2,}[^\W_](?!\w)")
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
-# Words whose subsequences are held at once.
-WORDS_AT_ONCE = 10_000
+# Words, and their letters, whose subsequences are held at once.
+WORDS_AT_ONCE, LETTERS_AT_ONCE = 10_000, 100_000
+
+# A longer word, such as a text without spaces, counts as parts of so many letters that overlap a little.
+LONGEST_WORD, OVERLAP = 1000, 20
 
 # Words whose scores a worker keeps.
 KEPT_WORDS = 1_000_000
@@ -47,7 +50,11 @@ KEPT_WORDS = 1_000_000
 def words_of(text: str) -> set[str]:
     """The distinct spaced words in lower case; letters that stand apart also form a word."""
     lowered = text.lower()
-    return {*lowered.split(), *(re.sub(r"[\W_]", "", run) for run in SPACED_OUT.findall(lowered))}
+    words = {*lowered.split(), *(re.sub(r"[\W_]", "", run) for run in SPACED_OUT.findall(lowered))}
+    for word in [word for word in words if len(word) > LONGEST_WORD]:
+        words.remove(word)
+        words.update(word[i : i + LONGEST_WORD] for i in range(0, len(word) - OVERLAP, LONGEST_WORD - OVERLAP))
+    return words
 
 
 def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -76,11 +83,11 @@ def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def word_scores(words: list[str], table: np.ndarray) -> np.ndarray:
     """The machine's value for each word; the bias alone (0) for words without subsequences."""
-    scores = np.zeros(len(words))
-    for first in range(0, len(words), WORDS_AT_ONCE):
-        own = words[first : first + WORDS_AT_ONCE]
+    scores, first = np.zeros(len(words)), 0
+    for own in text_groups(words, LETTERS_AT_ONCE, WORDS_AT_ONCE):
         owners, hashes, weights = subsequences(own)
         scores[first : first + len(own)] = np.bincount(owners, weights * table[hashes], len(own))
+        first += len(own)
     return scores
 
 
@@ -89,8 +96,8 @@ def texts_with_each(texts: list[list[str]]) -> np.ndarray:
     count = np.zeros(1 << TABLE_BITS)
     for text in texts:
         own = np.zeros(1 << TABLE_BITS, bool)
-        for first in range(0, len(text), WORDS_AT_ONCE):
-            own[subsequences(text[first : first + WORDS_AT_ONCE])[1]] = True
+        for words in text_groups(text, LETTERS_AT_ONCE, WORDS_AT_ONCE):
+            own[subsequences(words)[1]] = True
         count += own
     return count
 
@@ -216,7 +223,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: str, threshol
     ``labels`` has doc_id and toxic (0 or 1); rows that meet the SQL condition ``learn_from`` are
     learned from, at most TRAINING_TEXTS of each label. Returns doc_id, learned (whether the
     condition holds), score (0 to 1) and predicted (1 from ``threshold`` on). A NULL or empty
-    text, and every text when one of the labels is missing, scores close to 0.
+    text, and every text when one of the labels is missing, scores close to 0. Every row gets a score of
+    its own, also where doc_id is repeated; a doc_id with several labels counts as toxic if one says so.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     labels = labels.select(F.col("doc_id").cast("bigint"), F.col("toxic").cast("int"))

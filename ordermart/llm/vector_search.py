@@ -73,9 +73,10 @@ def search(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries:
 
 
 def scaled_vectors(vectors: DataFrame, scale: int) -> DataFrame:
-    """vec_id and each component times ``scale``, rounded down; rows with unusable components go."""
+    """One row for each vec_id with its components times ``scale``, rounded down; rows with unusable components go."""
     usable = F.expr("vec_id IS NOT NULL AND embedding IS NOT NULL AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity'))")
-    return vectors.where(usable).select(F.col("vec_id").cast("bigint"), F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("double")).alias("vector"))
+    rows = vectors.where(usable).select(F.col("vec_id").cast("bigint"), F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("double")).alias("vector"))
+    return rows.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
 def top_inner_products(vectors: DataFrame, is_query: str, k: int = 10, scale: int = 1024) -> DataFrame:
@@ -83,8 +84,8 @@ def top_inner_products(vectors: DataFrame, is_query: str, k: int = 10, scale: in
 
     ``vectors`` needs vec_id and embedding; ``is_query`` is an SQL condition on vec_id. Components
     become floor(scale * x). A vector with a NULL, NaN or infinite component takes no part, and
-    neither does a NULL one; shorter vectors count as zero in the components they lack. Scores
-    must stay below 2**53. Returns query_id, rank, vec_id and score; ties go to the smaller vec_id.
+    neither does a NULL one; shorter vectors count as zero in the components they lack. If a vec_id is
+    repeated, its smallest vector counts, once. Scores must stay below 2**53. Returns query_id, rank, vec_id and score; ties go to the smaller vec_id.
     """
     rows = stored(scaled_vectors(vectors, scale), "scaled-vectors")
     n, n_queries, width = rows.agg(F.count("*"), F.count_if(F.expr(is_query)), F.max(F.size("vector"))).first()

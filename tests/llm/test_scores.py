@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 import random
+import time
 from collections import Counter
 
 from ordermart.llm import perplexity
 from ordermart.llm.language_id import identify_languages
 from ordermart.llm.perplexity import judge_quality
-from ordermart.llm.toxicity import score_toxicity
+from ordermart.llm.toxicity import score_toxicity, words_of
 from ordermart.llm.vector_search import top_inner_products
 
 TEXTS = "doc_id bigint, text string, lang string, score double, toxic string"
@@ -103,12 +104,27 @@ def test_altered_insults_are_found(spark):
     assert nothing.where("predicted = 1").count() == 0
 
 
+def test_forms_and_very_long_words_are_scored(spark):
+    started = time.monotonic()
+    assert words_of("_" * 5000 + "ab" + " x_" * 5000)
+    assert time.monotonic() - started < 5
+    # Made up for the test: one word of a million letters, with an insult within.
+    rng = random.Random(9)
+    run = lambda n: "".join(rng.choices(PARTS["aa"], k=n))
+    texts = [(f"{sentence(rng, 'aa', 20)} {'grumbolt' if i % 2 else ''}", "aa") for i in range(100)] + [(run(400_000), "aa"), (f"{run(200_000)}grumbolt{run(200_000)}", "aa"), ("_" * 100 + "ab", "aa")]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(100)], "doc_id bigint, toxic int")
+    rows = rows_of(texts)
+    got = score_toxicity(spark.createDataFrame([*rows, rows[1]], TEXTS), labels, "true").orderBy("doc_id").collect()
+    assert [r["predicted"] for r in got if r["doc_id"] in (0, 1, 102)] == [0, 1, 1, 0] and len(got) == len(rows) + 1
+
+
 def test_top_products_equal_brute_force(spark):
     rng = random.Random(4)
     vectors = [[rng.gauss(0, 1) for _ in range(6)] for _ in range(900)] + [[1.0] * 6] * 300 + [[1.0, 2.0]]
     rows = [(i, vector, 0, None) for i, vector in enumerate(vectors)]
     bad = [(5000, None, 0, None), (5010, [1.0, None], 0, None), (5020, [math.nan] * 6, 0, None), (5030, [math.inf] * 6, 0, None)]
-    table = spark.createDataFrame([*rows, *bad], "vec_id bigint, embedding array<double>, shard int, score string")
+    repeated = [rows[0], rows[0], rows[700], (30, [math.inf] * 6, 0, None)]
+    table = spark.createDataFrame([*rows, *bad, *repeated], "vec_id bigint, embedding array<double>, shard int, score string")
     got: dict[int, list] = {}
     for r in top_inner_products(table, "vec_id % 10 = 0", k=7).orderBy("query_id", "rank").collect():
         got.setdefault(r["query_id"], []).append((-r["score"], r["vec_id"]))

@@ -44,5 +44,24 @@ def test_calls_are_linked_ordered_and_checked(spark):
     assert got[2, "w"] == (0, "unknown tool", None)
 
 
+def test_escapes_long_and_broken_arguments(spark):
+    # Made-up arguments: half a surrogate pair, a reference written with an escape, NaN, and very long or deep ones.
+    rows = [
+        (1, "café", "add", '{"a":1,"b":"\\ud83d"}'),
+        (1, "b", "add", '{"a":1,"b":"$result:caf\\u00e9"}'),
+        (1, "c", "add", '{"a":1,"c":[NaN]}'),
+        (1, "d", "add", '{"a":1,"b":"' + "x" * 3_000_000 + '"}'),
+        (1, "e", "add", "[" * 100_000 + "]" * 100_000),
+        (1, "f", "add", '{"a":1,"b":"say \\"$result:b\\""}'),
+    ]
+    calls = spark.createDataFrame([(*row, None, None) for row in rows], CALLS)
+    got = {r["call_id"]: (r["level"], r["status"], r["turn"]) for r in link_tool_calls(calls, spark.createDataFrame([], RESULTS), SCHEMAS).collect()}
+    assert got["café"] == (0, "no result", '{"arguments":{"a":1,"b":"\\ud83d"},"id":"café","name":"add","result":null}')
+    assert got["b"][:2] == (1, "no result")
+    assert got["c"] == got["e"] == (0, "invalid", None)
+    assert got["d"][:2] == (0, "no result") and len(got["d"][2]) > 3_000_000
+    assert got["f"][:2] == (0, "no result")
+
+
 def test_empty_tables(spark):
     assert link_tool_calls(spark.createDataFrame([], CALLS), spark.createDataFrame([], RESULTS), SCHEMAS).count() == 0
