@@ -51,6 +51,9 @@ def high_water_filter(stg_order_items: DataFrame, stg_orders: DataFrame, stored_
 # A batch with at most so many distinct keys, as counted in the run, is sent to every task.
 BROADCAST_KEYS = 1_000_000
 
+# The orders of a batch are looked up by name if there are at most so many.
+LISTED_ORDERS = 1000
+
 
 def upsert_by_key(target: DataFrame, batch: DataFrame, keys=FACT_SALES_KEY, small_batch: bool = False) -> DataFrame:
     """Target rows whose key is in no batch row, plus every batch row.
@@ -124,9 +127,21 @@ def _full_build(warehouse: Warehouse, stg_order_items: DataFrame, stg_orders: Da
         PARTITION_COLUMN,
         properties=lambda: _mark_property(written.get["mark"]),
         buckets=(FACT_SALES_KEY[0], buckets) if buckets else None,
+        find_by=FACT_SALES_KEY[0],
     )
 
 
+def may_hold(stored: DataFrame, batch_keys: DataFrame) -> DataFrame:
+    """Stored rows without most of those that share no order with the batch.
+
+    For a batch of few orders, months whose Bloom filters know none of them are not read. With more
+    orders nearly every month holds one, so nothing is left out.
+    """
+    order = FACT_SALES_KEY[0]
+    listed = [r[0] for r in batch_keys.select(order).distinct().limit(LISTED_ORDERS + 1).collect()]
+    return stored if len(listed) > LISTED_ORDERS else stored.where(F.col(order).isin(*listed))
+
+
 def fact_sales_incremental(
     warehouse: Warehouse,
     stg_order_items: DataFrame,
@@ -181,7 +196,7 @@ def fact_sales_incremental(
     batch_keys = batch.select(*keys).distinct()
     small = summary["n"] <= BROADCAST_KEYS
     # Stored rows replaced by the batch, from a narrow scan of the key columns.
-    hits = stored.select(*keys, PARTITION_COLUMN).join(F.broadcast(batch_keys) if small else batch_keys, keys, "left_semi").distinct().persist()
+    hits = may_hold(stored, batch_keys).select(*keys, PARTITION_COLUMN).join(F.broadcast(batch_keys) if small else batch_keys, keys, "left_semi").distinct().persist()
     try:
         months = {r[0] for r in hits.select(PARTITION_COLUMN).distinct().collect()}
         replaced = batch.join(hits.select(*keys), keys, "left_semi").count() if months else 0
@@ -197,6 +212,7 @@ def fact_sales_incremental(
         PARTITION_COLUMN,
         replace=None if unpartitioned else months,
         properties=lambda: _mark_property(summary["mark"].isoformat()),
+        find_by=FACT_SALES_KEY[0],
     )
     return result, IncrementalResult("incremental", mark, summary["n"], replaced, tuple(months))
 

@@ -36,6 +36,10 @@ def _same_columns(a, b) -> bool:
     ]
 
 
+# Settings of Parquet's Bloom filters: sized to the values of each row group, and wrong for one value in 100,000.
+BLOOM_FILTERS = {"adaptive.enabled": "true", "max.bytes": str(8 << 20), "fpp": "0.00001"}
+
+
 class Warehouse:
     """A catalog database ``database`` whose table versions live below ``root``."""
 
@@ -173,6 +177,7 @@ class Warehouse:
         replace: list[str] | None = None,
         properties: Callable[[], dict[str, str]] | None = None,
         buckets: tuple[str, int] | None = None,
+        find_by: str | None = None,
     ) -> DataFrame:
         """Store ``df`` as partitions of table ``relation``, partitioned by ``partition_column``.
 
@@ -185,6 +190,9 @@ class Warehouse:
         sorted files. A join on that column then reads the table where it lies and shuffles only the other
         side. A partial replacement keeps the buckets that the table has.
 
+        The files of every partition get a Bloom filter of the column ``find_by``, so that a search for a
+        list of its values passes over partitions that hold none of them.
+
         Readers see all of the old version or all of the new one: a new catalog entry lists the
         folders of every partition and then takes the old entry's name. If the run stops before,
         the old version stays; if it stops while renaming, :meth:`finish_swap` completes the swap.
@@ -192,6 +200,9 @@ class Warehouse:
         self.finish_swap(relation)
         version = f"{self.root}/{relation}/version-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
         kind = self.kind_or_none(relation)
+        filters = {f"parquet.bloom.filter.{key}": value for key, value in BLOOM_FILTERS.items()} if find_by else {}
+        if find_by:
+            filters[f"parquet.bloom.filter.enabled#{find_by}"] = "true"
         if replace is not None and kind == "table":
             buckets = self.buckets(relation)
         if buckets:
@@ -200,12 +211,12 @@ class Warehouse:
             column, n = buckets
             files = f"{relation}__files_{uuid.uuid4().hex[:8]}"
             writer = df.repartition(n, column).write.mode("errorifexists").partitionBy(partition_column).bucketBy(n, column).sortBy(column)
-            writer.option("path", version).saveAsTable(f"{self.database}.{files}")
+            writer.options(**filters).option("path", version).saveAsTable(f"{self.database}.{files}")
             self.spark.sql(f"DROP TABLE {self.name(files)}")
         else:
             # Adaptive execution sizes the files: a large partition is split across tasks, small ones
             # are combined, and no task writes one small file per partition it happens to hold.
-            df.hint("rebalance", partition_column).write.mode("errorifexists").partitionBy(partition_column).parquet(version)
+            df.hint("rebalance", partition_column).write.mode("errorifexists").options(**filters).partitionBy(partition_column).parquet(version)
         # Folder names carry the partition values path-escaped (%XX), as Spark writes them.
         folders = {
             unquote(n.split("=", 1)[1]): f"{version}/{n}"

@@ -174,6 +174,29 @@ def test_stored_rows_are_not_shuffled(spark, warehouse, buckets, small):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+def _rows_read(df) -> int:
+    """Rows that the scans of a query without shuffles gave out."""
+    df.collect()
+    left, rows = [df._jdf.queryExecution().executedPlan()], 0
+    while left:
+        node = left.pop()
+        if node.nodeName().startswith("Scan"):
+            rows += node.metrics().apply("numOutputRows").value()
+        left += [node.children().apply(i) for i in range(node.children().size())]
+    return rows
+
+
+def test_small_batch_opens_only_months_that_can_hold_its_orders(spark, warehouse, monkeypatch):
+    incremental.fact_sales_incremental(warehouse, *_inputs(day_one(spark)))
+    stored = warehouse.read("fact_sales")
+    months = {r[0]: r[1] for r in stored.groupBy("purchase_month").count().collect()}
+    one = stored.where("purchase_month = 'unknown'").select("order_id", "order_item_id")
+    found = incremental.may_hold(stored, one)
+    assert _rows_read(found) == months["unknown"] < sum(months.values())
+    monkeypatch.setattr(incremental, "LISTED_ORDERS", 0)
+    assert incremental.may_hold(stored, one).count() == sum(months.values())
+
+
 class Stopped(Exception):
     """Raised by a test in place of a killed run."""
 
