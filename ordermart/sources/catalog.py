@@ -121,6 +121,7 @@ class Warehouse:
         loc = _quote_path(folder)
         if schema is None:
             schema = self.spark.read.parquet(folder).schema
+        self.finish_swap(relation)
         kind = self.kind_or_none(relation)
         self._clear_properties(relation, kind)
         if kind is None:
@@ -128,10 +129,14 @@ class Warehouse:
         elif kind == "table" and _same_columns(self.read(relation).schema, schema):
             self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{loc}'")
         else:
-            # A view of the same name, or a new schema: the entry itself must be replaced.
-            drop = "DROP VIEW" if kind == "view" else "DROP TABLE"
-            self.spark.sql(f"{drop} {qualified}")
-            self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{loc}'")
+            # A view of the same name, or a new schema: the entry itself must be replaced. The new one is
+            # complete before the old one goes, so a run that stops here can be finished by the next.
+            upcoming = self.name(relation + self.NEXT)
+            self.spark.sql(f"DROP TABLE IF EXISTS {upcoming}")
+            self.spark.sql(f"CREATE TABLE {upcoming} USING parquet LOCATION '{loc}'")
+            self.set_property(relation + self.NEXT, self.COMPLETE, "true")
+            self.spark.sql(f"DROP {kind.upper()} {qualified}")
+            self.finish_swap(relation)
         self.spark.catalog.refreshTable(f"{self.database}.{relation}")
         return self.read(relation)
 
@@ -258,6 +263,24 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {self.name(upcoming)} RENAME TO {self.name(relation)}")
             self.spark.catalog.refreshTable(f"{self.database}.{relation}")
 
+    def unused_versions(self) -> list[str]:
+        """Version folders below the warehouse's root that no table of the catalog uses any more.
+
+        A table in use may span many versions, as untouched partitions keep theirs, so folders must not be
+        expired by age. This library deletes none; pass the list to the storage's own clean-up once no
+        running query reads an earlier version.
+        """
+        used = set()
+        for table in self.spark.catalog.listTables(self.database):
+            if table.tableType == "VIEW":
+                continue
+            used.add(self.location(table.name))
+            columns = [c.name for c in self.spark.catalog.listColumns(f"{self.database}.{table.name}") if c.isPartition]
+            used |= {self._partition_location(table.name, columns[0], value) for value in (self.partitions(table.name) if columns else [])}
+        live = {part for location in used for part in location.split("/") if part.startswith("version-")}
+        found = [f"{relation}/{version}" for relation in fs.list_names(self.spark, self.root) for version in fs.list_names(self.spark, f"{self.root}/{relation}")]
+        return [f"{self.root}/{path}" for path in found if path.split("/")[1].startswith("version-") and path.split("/")[1] not in live]
+
     def _partition_location(self, relation: str, column: str, value: str) -> str:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(relation)} {_partition(column, value)}").collect()
         return next(r.data_type for r in rows if r.col_name == "Location")

@@ -189,6 +189,48 @@ def test_partitioned_publish_replaces_a_view_and_keeps_untouched_partitions(spar
     assert sorted(wh.partitions("sales")) == ["2020-01", "2020-02"] and emptied.count() == 2
 
 
+def test_unused_versions_leave_out_months_in_use(spark, scratch_dir):
+    wh = Warehouse.open(spark, f"t_{uuid.uuid4().hex[:8]}", os.path.join(scratch_dir, "wh"))
+    df = spark.createDataFrame([("a", "2020-01"), ("b", "2020-02")], "k string, month string")
+    wh.publish_partitions(df, "sales", "month")
+    wh.publish_table(df, "plain")
+    assert wh.unused_versions() == []
+    wh.publish_partitions(df.where("month = '2020-02'"), "sales", "month", replace=["2020-02"])
+    assert wh.unused_versions() == []  # January still lies in the first version
+    wh.publish_partitions(df.where("month = '2020-01'"), "sales", "month", replace=["2020-01"])
+    wh.publish_table(df.limit(1), "plain")
+    assert sorted(path.split("/")[-2] for path in wh.unused_versions()) == ["plain", "sales"]
+
+
+def test_publish_with_other_columns_stopped_at_any_step_can_be_repeated(spark, scratch_dir, monkeypatch):
+    run_sql, left, step = type(spark).sql, [0], 0
+    old, new = spark.range(3), spark.range(5).withColumn("more", F.lit(1))
+
+    def stop_later(self, query, *args, **kwargs):
+        if query.split()[0] in ("CREATE", "ALTER", "DROP"):
+            if not left[0]:
+                raise InterruptedError
+            left[0] -= 1
+        return run_sql(self, query, *args, **kwargs)
+
+    while True:
+        wh = Warehouse.open(spark, f"t_{uuid.uuid4().hex[:8]}", os.path.join(scratch_dir, f"wh{step}"))
+        wh.publish_table(old, "t")
+        left[0] = step
+        monkeypatch.setattr(type(spark), "sql", stop_later)
+        try:
+            wh.publish_table(new, "t")
+            return
+        except InterruptedError:
+            pass
+        finally:
+            monkeypatch.setattr(type(spark), "sql", run_sql)
+        wh.finish_swap("t")
+        assert wh.read("t").count() in (3, 5)
+        assert wh.publish_table(new, "t").count() == 5
+        step += 1
+
+
 def test_partition_values_with_spaces_slashes_and_quotes(spark, scratch_dir):
     wh = Warehouse.open(spark, f"t_{uuid.uuid4().hex[:8]}", os.path.join(scratch_dir, "wh"))
     # Made-up partition values chosen for their awkward characters.
