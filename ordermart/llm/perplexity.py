@@ -12,7 +12,7 @@ words with a letter or digit count there, so signs between words (menus) make a
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -235,21 +235,38 @@ def score_documents(docs: DataFrame, models: DataFrame) -> DataFrame:
     """
     start = "doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("lang", F.lit("")).alias("judged"), F.lit(0.0).alias("loss"), F.lit(0.0).alias("fit"), F.lit(False).alias("foreign")
     fitted = docs.select(*start)
-    groups = model_groups(models)
-    for foreign in (False, True):
-        if foreign:
-            fitted = fitted.withColumn("foreign", F.col("fit") > FOREIGN)
-        for langs in groups:
-            fitted = _fit_group(fitted, models.where(F.col("lang").isin(langs)), foreign)
-            if len(groups) > 1:
-                # Tasks then hold the models of one group at a time.
-                fitted = stored(fitted, "language-fits")
-    return fitted.mapInArrow(_with_statistics, SCORES)
-
-
-def _fit_group(docs: DataFrame, models: DataFrame, foreign: bool) -> DataFrame:
-    """``docs`` (FITS) with the losses by their own language's model, or by better ones of foreign texts."""
-    rows = docs.sparkSession.sparkContext.broadcast([row.asDict() for row in models.orderBy("lang").collect()])
+    sent = [docs.sparkSession.sparkContext.broadcast([row.asDict() for row in models.where(F.col("lang").isin(langs)).orderBy("lang").collect()]) for langs in model_groups(models)]
+    steps: list[Step] = []
+    for step in (*(_fit(rows, foreign=False) for rows in sent), _mark_foreign, *(_fit(rows, foreign=True) for rows in sent)):
+        steps.append(step)
+        if len(sent) > 1 and step is not _mark_foreign:
+            # Tasks then hold the models of one group at a time.
+            fitted, steps = stored(fitted.mapInArrow(_in_turn(steps), FITS), "language-fits"), []
+    return fitted.mapInArrow(_in_turn([*steps, _with_statistics]), SCORES)
+
+
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def _in_turn(steps: list[Step]) -> Step:
+    """All steps in one Python worker, where a call of mapInArrow for each would need one each."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for step in steps:
+            batches = step(batches)
+        return batches
+
+    return run
+
+
+def _mark_foreign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Mark texts that fit their own language badly (FITS)."""
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(batch["fit"].to_numpy() > FOREIGN)], batch.schema.names)
+
+
+def _fit(rows, foreign: bool) -> Step:
+    """Enter losses (FITS) by the own language's model, or by better ones for foreign texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = {row["lang"]: Model(row) for row in rows.value}
@@ -271,7 +288,7 @@ def _fit_group(docs: DataFrame, models: DataFrame, foreign: bool) -> DataFrame:
             columns = [batch["doc_id"], batch["text"], batch["lang"], pa.array(judged, pa.string()), pa.array(loss), pa.array(fit), batch["foreign"]]
             yield pa.RecordBatch.from_arrays(columns, [part.split()[0] for part in FITS.split(", ")])
 
-    return docs.mapInArrow(run, FITS)
+    return run
 
 
 def _with_statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -310,7 +327,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         .select("lang", (F.col("char")[1] - BELOW * spread("char")).alias("lowest"), (F.col("word")[1] + ABOVE * spread("word")).alias("highest"))
     )
     fits = F.coalesce((F.col("char_loss") >= F.col("lowest")) & (F.col("word_loss") <= F.col("highest")), F.lit(False))
-    return scored.join(bands, "lang", "left").select(
+    return scored.join(F.broadcast(bands), "lang", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", (~F.col("base_failed") & fits).alias("kept"),
         "lang", F.exp("char_loss").alias("char_perplexity"), F.exp("word_loss").alias("word_perplexity"),
     )
