@@ -3,7 +3,8 @@
 Each stage takes (spark, docs, folder) and returns documents with the same columns, except the
 last, which returns packed token pieces. The first adds a unique row_id, by which the others match
 rows: a doc_id may be NULL or repeated. ``run`` writes each stage's result to the shared folder and
-reads it again for the next.
+reads it again for the next. Call single stages the same way: the second one removes the numbered rows that
+the first one stored, unless its own input reads them.
 """
 
 from __future__ import annotations
@@ -11,13 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm.frames import documents, stored, tokenizer_file
+from ordermart.llm.frames import documents, stored, tokenizer_file, written
 from ordermart.llm.line_dedup import deduplicate_lines
 from ordermart.llm.packing import pack_documents
 from ordermart.llm.perplexity import judge_quality
 from ordermart.llm.similarity_join import near_duplicates
 from ordermart.llm.substring_dedup import remove_repeats
 from ordermart.session import run_dir
+from ordermart.sources.fs import remove_own
+
+# Folders of numbered rows that this process has made.
+_numbered: list[str] = []
 
 
 def with_row_ids(docs: DataFrame) -> DataFrame:
@@ -27,7 +32,16 @@ def with_row_ids(docs: DataFrame) -> DataFrame:
     stored, since reading the rows again could number them differently.
     """
     placed = docs.withColumn("row_id", F.monotonically_increasing_id())
-    return stored(placed.orderBy(F.asc_nulls_last("doc_id"), "row_id").withColumn("row_id", F.monotonically_increasing_id()), "row-ids")
+    _numbered.append(run_dir(docs.sparkSession, "row-ids"))
+    return written(placed.orderBy(F.asc_nulls_last("doc_id"), "row_id").withColumn("row_id", F.monotonically_increasing_id()), f"{_numbered[-1]}/rows")
+
+
+def remove_numbered_rows(docs: DataFrame) -> None:
+    """Remove the folders of :func:`with_row_ids` that ``docs`` does not read; each is a copy of all texts."""
+    read = docs.inputFiles()
+    for folder in [folder for folder in _numbered if not any(folder.rsplit("/", 1)[1] in file for file in read)]:
+        remove_own(docs.sparkSession, folder)
+        _numbered.remove(folder)
 
 
 def by_row(docs: DataFrame) -> DataFrame:
@@ -49,6 +63,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without lines that three or more share."""
+    remove_numbered_rows(docs)
     return with_texts(docs, deduplicate_lines(by_row(docs), run_dir(spark, "line-index")))
 
 
