@@ -7,6 +7,8 @@ import random
 import time
 from collections import Counter
 
+import pytest
+
 from ordermart.llm import perplexity
 from ordermart.llm.language_id import identify_languages
 from ordermart.llm.perplexity import judge_quality
@@ -58,14 +60,69 @@ def test_menus_are_rejected(spark):
     assert not any(got[i]["kept"] or got[i]["base_failed"] for i in range(200, 204))
 
 
+def kneser_ney_loss(texts: list[str], scored: str, order: int) -> float:
+    """Minus the log probability of ``scored`` under a model of ``texts``, worked out from the definition."""
+    lead = "\n" * (order - 1)
+    counts = {order: Counter((lead + text)[i : i + order] for text in texts for i in range(len(text)))}
+    for n in range(order - 1, 0, -1):
+        counts[n] = Counter(gram[1:] for gram in counts[n + 1])
+
+    def taken(n: int, count: int) -> float:
+        k = min(count, 3)
+        having = Counter(counts[n].values())
+        y = having[1] / max(having[1] + 2 * having[2], 1)
+        return min(max(k - (k + 1) * y * having[k + 1] / max(having[k], 1), 0.1 * k), 0.9 * k)
+
+    def chance(gram: str) -> float:
+        if not gram:
+            return 1 / 0x110000
+        after = {key: count for key, count in counts[len(gram)].items() if key[:-1] == gram[:-1]}
+        if not after:
+            return chance(gram[1:])
+        total = sum(after.values())
+        own = after[gram] - taken(len(gram), after[gram]) if gram in after else 0
+        return own / total + sum(taken(len(gram), count) for count in after.values()) / total * chance(gram[1:])
+
+    return -sum(math.log(chance((lead + scored)[i : i + order])) for i in range(len(scored)))
+
+
+def test_perplexity_equals_its_definition(spark):
+    rng = random.Random(10)
+    texts = [sentence(rng, "aa", 6) for _ in range(5)] + ["ton\0x", "日本 ton"]
+    docs = spark.createDataFrame(rows_of([(text, "aa") for text in texts]), TEXTS)
+    models, averages = perplexity.language_models(docs)
+    model = perplexity.ModelPart(models.first().asDict(), 1)
+    clean = [text.replace("\0", "\ufffd") for text in texts]
+    for text, loss in zip([*texts, "né tonri\n語", ""], model.losses([*texts, "né tonri\n語", ""]), strict=True):
+        assert loss == pytest.approx(kneser_ney_loss(clean, text.replace("\0", "\ufffd"), perplexity.ORDER), rel=1e-4)
+    assert averages["aa"] == pytest.approx(sum(kneser_ney_loss(clean, text, perplexity.ORDER) for text in clean) / sum(map(len, clean)), rel=1e-4)
+
+
+def test_noise_among_thousands_of_characters_is_rejected(spark):
+    # Made up for the test: words of two to four out of 3,000 characters, and the same characters at random.
+    rng = random.Random(11)
+    letters = [chr(0x4E00 + i) for i in range(3000)]
+    words = ["".join(rng.choices(letters, k=rng.randint(2, 4))) for _ in range(2000)]
+    clean = [" ".join(rng.choices(words, k=rng.randint(80, 160))) for _ in range(150)]
+    noise = [" ".join("".join(rng.choices(letters, k=3)) for _ in range(100)) for _ in range(5)]
+    got = {r["doc_id"]: r["kept"] for r in judge_quality(spark.createDataFrame(rows_of([(text, "zz") for text in clean + noise]), TEXTS)).collect()}
+    assert all(got[i] for i in range(150))
+    assert not any(got[i] for i in range(150, 155))
+
+
 def test_verdicts_do_not_depend_on_model_groups(spark, monkeypatch):
     rng = random.Random(5)
     texts = [(sentence(rng, lang, rng.randint(60, 200)), lang) for lang in ("aa", "bb") for _ in range(200)]
     swapped = [(sentence(rng, "bb", 90), "aa"), (sentence(rng, "aa", 90), "bb")]
     table = spark.createDataFrame(rows_of([*texts, *swapped, (None, "cc"), ("", "cc"), ("", None)]), TEXTS)
     together = sorted(judge_quality(table).collect())
-    monkeypatch.setattr(perplexity, "MODEL_BYTES", 1)
-    assert sorted(judge_quality(table).collect()) == together
+    # Models of both languages then have several parts, and no two groups fit at once.
+    monkeypatch.setattr(perplexity, "MODEL_BYTES", 15_000)
+    apart = sorted(judge_quality(table).collect())
+    assert len(perplexity.part_groups(perplexity.language_models(table)[0])) > 2
+    for one, other in zip(together, apart, strict=True):
+        assert one[:9] == other[:9]
+        assert one[9:] == pytest.approx(other[9:], rel=1e-4)
     assert len(together) == len(texts) + 5
     assert [row["lang"] for row in together[400:402]] == ["bb", "aa"]
 
