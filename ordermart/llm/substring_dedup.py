@@ -9,11 +9,15 @@ string is cut into its windows again, and sorting brings equal ones together.
 Strings that one task has met before, as in copies of a document, are settled there: only the
 smallest doc_id needs to travel. So a passage in a large part of all documents sends one row per
 task to its bucket.
+
+Some word triples are so common that their buckets would be too large for one task. A sample shows
+which; their windows go to buckets of their own instead, by the hash of the whole window. The
+sample decides only where windows are compared, so the result is the same without it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +35,10 @@ REPEATS = "doc_id bigint, at int, n int"
 HASHED_TOGETHER = 4 << 20
 COMPARED_TOGETHER = 200_000
 
+# Runs that make a bucket too large for one task, and the share of documents in which they are counted.
+LARGE_BUCKET = 1_000_000
+SAMPLED = 0.01
+
 # Odd multipliers of the polynomial hashes, and its inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -75,8 +83,11 @@ def gathered(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
 
 
-def window_runs(doc_ids: np.ndarray, texts: list[bytes], window: int, seed_words: int) -> dict[str, np.ndarray]:
-    """The texts' windows as runs with one minimiser; ``first`` is a run's place among all words."""
+def window_runs(doc_ids: np.ndarray, texts: list[bytes], window: int, seed_words: int, large: np.ndarray) -> dict[str, np.ndarray]:
+    """The texts' windows as runs with one minimiser; ``first`` is a run's place among all words.
+
+    Windows whose minimiser is one of ``large`` go by the hash of all their words instead.
+    """
     words, counts = word_hashes(texts)
     wide = words.astype(np.uint64)
     n = max(0, len(words) - window + 1)
@@ -90,6 +101,9 @@ def window_runs(doc_ids: np.ndarray, texts: list[bytes], window: int, seed_words
     for i in range(1, window - seed_words + 1):
         np.minimum(smallest, grams[i : i + n], out=smallest)
     smallest, own = smallest[inside], owner[inside]
+    if len(large):
+        split = np.flatnonzero(np.isin(smallest, large))
+        smallest[split] = slice_hashes(wide + np.uint64(1), inside[split], inside[split] + window)
     new = np.flatnonzero(np.r_[True, (smallest[1:] != smallest[:-1]) | (own[1:] != own[:-1])][: len(inside)])
     lengths = np.diff(np.r_[new, len(inside)])
     first = inside[new]
@@ -105,7 +119,7 @@ def window_runs(doc_ids: np.ndarray, texts: list[bytes], window: int, seed_words
     }
 
 
-def batch_runs(batch: pa.RecordBatch, window: int, seed_words: int) -> Iterator[pa.RecordBatch]:
+def batch_runs(batch: pa.RecordBatch, window: int, seed_words: int, large: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The runs of a batch of documents; those that a smaller doc_id of the batch also has lose their words."""
     doc_ids = batch["doc_id"].to_numpy()
     parts, texts, size, since = [], [], 0, 0
@@ -113,7 +127,7 @@ def batch_runs(batch: pa.RecordBatch, window: int, seed_words: int) -> Iterator[
         texts.append(text.encode())
         size += len(texts[-1])
         if size >= HASHED_TOGETHER or i + 1 == len(doc_ids):
-            parts.append(window_runs(doc_ids[since : i + 1], texts, window, seed_words))
+            parts.append(window_runs(doc_ids[since : i + 1], texts, window, seed_words, large))
             texts, size, since = [], 0, i + 1
     if not parts:
         return
@@ -180,9 +194,12 @@ def repeats_among(runs: pa.Table, window: int) -> pa.RecordBatch:
 def repeated_windows(docs: DataFrame, window: int, seed_words: int) -> DataFrame:
     """doc_id, at, n: the n windows from word ``at`` on also occur in a smaller doc_id."""
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from batch_runs(batch, window, seed_words)
+    def cut_with(large: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from batch_runs(batch, window, seed_words, large)
+
+        return cut
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -199,7 +216,11 @@ def repeated_windows(docs: DataFrame, window: int, seed_words: int) -> DataFrame
         if rows:
             yield repeats_among(pa.Table.from_batches(held), window)
 
-    runs = docs.where("doc_id IS NOT NULL").mapInArrow(cut, RUNS)
+    docs = docs.where("doc_id IS NOT NULL")
+    sizes = docs.sample(SAMPLED, seed=1).mapInArrow(cut_with(np.zeros(0, np.uint64)), RUNS).groupBy("bucket").count()
+    # At most one bucket for every LARGE_BUCKET runs.
+    large = np.array([row["bucket"] for row in sizes.where(F.col("count") >= LARGE_BUCKET * SAMPLED).select("bucket").collect()], np.int64).view(np.uint64)
+    runs = docs.mapInArrow(cut_with(large), RUNS)
     return runs.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(compare, REPEATS)
 
 

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
+from ordermart.llm import line_dedup, substring_dedup
 from ordermart.llm.cuckoo import CuckooFilter
 from ordermart.llm.line_dedup import LineIndex, deduplicate_lines
-from ordermart.llm.substring_dedup import remove_repeats
+from ordermart.llm.substring_dedup import BASE, batch_runs, mixed, remove_repeats, word_hashes
 
 TEXTS = "doc_id bigint, text string, lang string, drops string, spans int"
 
@@ -49,6 +52,22 @@ def test_repeated_lines_stay_once(spark, scratch_dir):
     assert sorted(map(tuple, got.collect()), key=str) == expected_lines(rows)
 
 
+def test_index_of_several_sessions_and_filter_groups(spark, scratch_dir, monkeypatch):
+    # Shards double, and filters are asked in several groups.
+    monkeypatch.setattr(line_dedup, "SHARD_LINES", 1)
+    monkeypatch.setattr(line_dedup, "FILTER_BYTES", 300)
+    rows = list({row[0]: row for row in made_up_docs(6) if row[0] is not None}.values())
+    LineIndex(spark, f"{scratch_dir}/index", shards=2).insert(spark.createDataFrame(rows[:20], TEXTS))
+    LineIndex.opened(spark, f"{scratch_dir}/index").insert(spark.createDataFrame(rows[20:], TEXTS))
+    index = LineIndex.opened(spark, f"{scratch_dir}/index")
+    assert index.shards > 2 and index.filters.count() > 2
+    assert sorted(map(tuple, index.deduplicate(spark.createDataFrame(rows, TEXTS)).collect()), key=str) == expected_lines(rows)
+    index.delete(spark.createDataFrame([(i,) for i in range(5, 45)], "doc_id bigint"))
+    left = [row for row in rows if row[0] not in range(5, 45)]
+    again = LineIndex.opened(spark, f"{scratch_dir}/index")
+    assert sorted(map(tuple, again.deduplicate(spark.createDataFrame(left, TEXTS)).collect()), key=str) == expected_lines(left)
+
+
 def test_deleted_documents_leave_no_trace(spark, scratch_dir):
     rows = list({row[0]: row for row in made_up_docs(2) if row[0] is not None}.values())
     first, second, gone = rows[:30], rows[30:], set(range(5, 45))
@@ -94,6 +113,25 @@ def test_repeated_passages_go(spark):
         assert sorted(map(tuple, got.collect()), key=str) == expected_passages(rows, window)
 
 
+def test_common_word_triples_are_spread(spark, monkeypatch):
+    # Made up for the test: all texts share the triple with the smallest hash, in different passages.
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(400)]
+    passages = [" ".join([*rng.choices(words, k=10), "on the tin", *rng.choices(words, k=10)]) for _ in range(40)]
+    rows = [(i, " ".join(rng.choices(passages, k=4)), None, None, None) for i in range(200)]
+    table = spark.createDataFrame(rows, TEXTS)
+    triple, _ = word_hashes([b"on the tin"])
+    wide = triple.astype(np.uint64)
+    own = mixed((wide[:1] * np.uint64(BASE) + wide[1:2]) * np.uint64(BASE) + wide[2:])
+    runs = lambda large: batch_runs(pa.RecordBatch.from_pylist([{"doc_id": i, "text": text} for i, text, *_ in rows]), 13, 3, large)
+    buckets = lambda large: Counter(bucket for batch in runs(large) for bucket in batch["bucket"].to_pylist())
+    hot = int(own.view(np.int64)[0])
+    assert buckets(np.zeros(0, np.uint64))[hot] > 0 and hot not in buckets(own)
+    monkeypatch.setattr(substring_dedup, "SAMPLED", 1.0)
+    monkeypatch.setattr(substring_dedup, "LARGE_BUCKET", 30)
+    assert sorted(map(tuple, remove_repeats(table).collect()), key=str) == expected_passages(rows, 13)
+
+
 def test_empty_tables(spark, scratch_dir):
     empty = spark.createDataFrame([], TEXTS)
     assert remove_repeats(empty).count() == 0
