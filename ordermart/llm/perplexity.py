@@ -106,6 +106,8 @@ def smoothed(counts: DataFrame) -> DataFrame:
     weight that the context leaves to shorter ones. Shorter n-grams count the different characters seen
     before them. A context has at most as many rows as there are characters.
     """
+    # Used twice below; stored, so that the texts are counted only once.
+    counts = stored(counts, "language-counts")
     endings = F.explode(F.array(*(F.expr(f"right(gram, {n})") for n in range(2, ORDER + 1)))).alias("gram")
     shorter = counts.select("lang", endings).distinct().groupBy("lang", F.expr("substring(gram, 2)").alias("gram")).agg(F.count("*").alias("n"))
     levels = counts.select("lang", "gram", "n").unionByName(shorter).withColumn("length", F.length("gram"))
