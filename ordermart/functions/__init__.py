@@ -8,6 +8,7 @@ from ordermart.functions.columns import (
     stringify_columns,
     timestamp_ntz_sql,
     to_timestamp_ntz,
+    with_short_ids,
 )
 
 __all__ = [
@@ -18,4 +19,5 @@ __all__ = [
     "stringify_columns",
     "timestamp_ntz_sql",
     "to_timestamp_ntz",
+    "with_short_ids",
 ]

@@ -6,6 +6,8 @@ timestamp reader is also available as SQL text, because staging views are publis
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,3 +58,36 @@ def month_start(c: Column | str) -> Column:
 def stringify_columns(df: DataFrame) -> DataFrame:
     """Every column rendered as text, as a per-record validator sees it; NULL stays NULL."""
     return df.select([F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
+
+
+def short_id(column: str) -> Column:
+    """Text column ``column`` as bytes that tell the same values apart: 16 for an id of 32 hexadecimal digits.
+
+    Any other text keeps its bytes and gets one or two more, so that it never has 16. NULL stays NULL.
+    :func:`full_id` gives the text back.
+    """
+    c = f"`{column}`"
+    return F.expr(
+        f"if(octet_length({c}) = 32 AND lower(hex(unhex({c}))) = {c}, unhex({c}), "
+        f"concat(cast({c} AS BINARY), if(octet_length({c}) < 15, X'00', X'0000')))"
+    )
+
+
+def full_id(column: str) -> Column:
+    """The text that :func:`short_id` was given."""
+    c = f"`{column}`"
+    return F.expr(
+        f"if(octet_length({c}) = 16, lower(hex({c})), "
+        f"cast(substring({c}, 1, octet_length({c}) - if(octet_length({c}) < 16, 1, 2)) AS STRING))"
+    )
+
+
+def with_short_ids(build: Callable[..., DataFrame], *inputs: DataFrame) -> DataFrame:
+    """``build(*inputs)``, with the text columns named ``..._id`` in their short form meanwhile.
+
+    Ids are most of a row's bytes, and shuffle files cannot compress them. ``build`` may compare, group and
+    pass on ids under their names, and nothing else.
+    """
+    ids = {f.name for df in inputs for f in df.schema.fields if f.name.endswith("_id") and f.dataType.simpleString() == "string"}
+    built = build(*[df.select([short_id(c).alias(c) if c in ids else F.col(f"`{c}`") for c in df.columns]) for df in inputs])
+    return built.select([full_id(c).alias(c) if c in ids else F.col(f"`{c}`") for c in built.columns])

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from ordermart.functions.columns import with_short_ids
 from ordermart.operators.marts import FACT_SALES_COLUMNS, fact_sales
 from ordermart.session import shared_dir
 from ordermart.sources.catalog import Warehouse
@@ -117,7 +118,7 @@ def stored_mark(warehouse: Warehouse, relation: str, stored: DataFrame):
 
 
 def _full_build(warehouse: Warehouse, stg_order_items: DataFrame, stg_orders: DataFrame, relation: str, buckets: int | None) -> DataFrame:
-    fact = with_purchase_month(fact_sales(stg_order_items, stg_orders))
+    fact = with_purchase_month(with_short_ids(fact_sales, stg_order_items, stg_orders))
     # The mark is gathered while the fact is written.
     written = Observation()
     fact = fact.observe(written, F.max("updated_at").cast("string").alias("mark"))
@@ -181,7 +182,9 @@ def fact_sales_incremental(
     mark = stored_mark(warehouse, relation, stored)
     if mark is None:
         return _full_build(warehouse, stg_order_items, stg_orders, relation, buckets), IncrementalResult("full", None, None, None)
-    batch = with_purchase_month(fact_sales(stg_order_items, stg_orders.where(F.col("updated_at") > zoneless(mark))))
+    batch = with_purchase_month(
+        with_short_ids(fact_sales, stg_order_items, stg_orders.where(F.col("updated_at") > zoneless(mark)))
+    )
     # Materialise the batch once in the shared checkpoint folder: it is read four more times, and
     # its lineage (a scan of all orders and items) is cut, so a lost executor re-reads files.
     cached = batch.persist()

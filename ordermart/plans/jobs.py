@@ -16,6 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermart.functions.columns import with_short_ids
 from ordermart.operators import marts
 from ordermart.operators.checks import DECLARED_TESTS, check_suite
 from ordermart.operators.contracts import ContractViolation, contract_gate
@@ -131,8 +132,8 @@ def build_marts(warehouse: Warehouse, full_refresh: bool = False, parallelism: i
     """Publish the six marts from the staging views; ``fact_sales`` incrementally when it exists."""
     read = warehouse.read
     builders = {
-        "dim_customers": lambda: warehouse.publish_table(marts.dim_customers(read("stg_customers")), "dim_customers"),
-        "dim_sellers": lambda: warehouse.publish_table(marts.dim_sellers(read("stg_sellers")), "dim_sellers"),
+        "dim_customers": lambda: warehouse.publish_table(with_short_ids(marts.dim_customers, read("stg_customers")), "dim_customers"),
+        "dim_sellers": lambda: warehouse.publish_table(with_short_ids(marts.dim_sellers, read("stg_sellers")), "dim_sellers"),
         "dim_products": lambda: warehouse.publish_table(
             marts.dim_products(read("stg_products"), read("stg_category_translations")), "dim_products"
         ),
@@ -140,10 +141,10 @@ def build_marts(warehouse: Warehouse, full_refresh: bool = False, parallelism: i
             warehouse, read("stg_order_items"), read("stg_orders"), full_refresh=full_refresh
         ),
         "fact_payments": lambda: warehouse.publish_table(
-            marts.fact_payments(read("stg_order_payments"), read("stg_orders")), "fact_payments"
+            with_short_ids(marts.fact_payments, read("stg_order_payments"), read("stg_orders")), "fact_payments"
         ),
         "fact_reviews": lambda: warehouse.publish_table(
-            marts.fact_reviews(read("stg_order_reviews"), read("stg_orders")), "fact_reviews"
+            with_short_ids(marts.fact_reviews, read("stg_order_reviews"), read("stg_orders")), "fact_reviews"
         ),
     }
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:

@@ -16,7 +16,9 @@ from urllib.parse import unquote
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermart.functions.columns import with_short_ids
 from ordermart.sources import fs
+from ordermart.sources.files import COMPRESSION
 from ordermart.tables import MART_TABLES, RAW_TABLES, STAGING_VIEWS
 
 
@@ -112,7 +114,7 @@ class Warehouse:
         Earlier versions are left on storage for recovery and are never deleted here.
         """
         version = f"{self.root}/{relation}/version-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(version)
+        df.write.mode("errorifexists").parquet(version, compression=COMPRESSION)
         return self.attach(relation, version, df.schema)
 
     def attach(self, relation: str, folder: str, schema=None) -> DataFrame:
@@ -154,6 +156,7 @@ class Warehouse:
             df.write.mode("errorifexists")
             .bucketBy(buckets, column)
             .sortBy(column)
+            .option("compression", COMPRESSION)
             .option("path", version)
             .saveAsTable(f"{self.database}.{temporary}")
         )
@@ -205,9 +208,10 @@ class Warehouse:
         self.finish_swap(relation)
         version = f"{self.root}/{relation}/version-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
         kind = self.kind_or_none(relation)
-        filters = {f"parquet.bloom.filter.{key}": value for key, value in BLOOM_FILTERS.items()} if find_by else {}
+        options = {"compression": COMPRESSION}
         if find_by:
-            filters[f"parquet.bloom.filter.enabled#{find_by}"] = "true"
+            options |= {f"parquet.bloom.filter.{key}": value for key, value in BLOOM_FILTERS.items()}
+            options[f"parquet.bloom.filter.enabled#{find_by}"] = "true"
         if replace is not None and kind == "table":
             buckets = self.buckets(relation)
         if buckets:
@@ -216,12 +220,13 @@ class Warehouse:
             column, n = buckets
             files = f"{relation}__files_{uuid.uuid4().hex[:8]}"
             writer = df.repartition(n, column).write.mode("errorifexists").partitionBy(partition_column).bucketBy(n, column).sortBy(column)
-            writer.options(**filters).option("path", version).saveAsTable(f"{self.database}.{files}")
+            writer.options(**options).option("path", version).saveAsTable(f"{self.database}.{files}")
             self.spark.sql(f"DROP TABLE {self.name(files)}")
         else:
             # Adaptive execution sizes the files: a large partition is split across tasks, small ones
             # are combined, and no task writes one small file per partition it happens to hold.
-            df.hint("rebalance", partition_column).write.mode("errorifexists").options(**filters).partitionBy(partition_column).parquet(version)
+            rows = with_short_ids(lambda rows: rows.hint("rebalance", partition_column), df)
+            rows.write.mode("errorifexists").options(**options).partitionBy(partition_column).parquet(version)
         # Folder names carry the partition values path-escaped (%XX), as Spark writes them.
         folders = {
             unquote(n.split("=", 1)[1]): f"{version}/{n}"

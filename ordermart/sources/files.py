@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 TableReader = Callable[[str], DataFrame]
 
+# Compression of the stored tables. Most of their bytes are random hexadecimal ids, which zstd halves
+# and Spark's default, snappy, cannot shorten.
+COMPRESSION = "zstd"
+
 
 def parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``<folder>/<name>.parquet``."""

@@ -22,6 +22,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.sources import fs
+from ordermart.sources.files import COMPRESSION
 from ordermart.sources.lease import Lease, LeaseLost, lease_files
 
 
@@ -43,7 +44,7 @@ def snapshot_path(root: str, table: str, date: str | dt.date) -> str:
 def stage_snapshot(df: DataFrame, root: str, table: str, date: str | dt.date) -> str:
     """Write ``df`` to a new hidden scratch folder beside the snapshot; returns its path."""
     scratch = f"{root.rstrip('/')}/{table}/_incoming-dt={run_date(date)}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(scratch)
+    df.write.mode("errorifexists").parquet(scratch, compression=COMPRESSION)
     return scratch
 
 
