@@ -24,6 +24,7 @@ from ordermart.operators.incremental import fact_sales_incremental
 from ordermart.operators.staging import STAGING_MODELS, view_sql
 from ordermart.sources import fs
 from ordermart.sources.catalog import Warehouse
+from ordermart.sources.files import counted
 from ordermart.sources.jdbc import jdbc_replace
 from ordermart.sources.lake import (
     SnapshotNotFound,
@@ -52,15 +53,15 @@ def extract_to_lake(
     scratch folder replaces that date's snapshot. Returns ``(table_name, run_date, n_rows)``.
     """
     spark = df.sparkSession
-    scratch = stage_snapshot(df, lake_root, table, date)
+    rows, n_rows = counted(df)
+    scratch = stage_snapshot(rows, lake_root, table, date)
     try:
         contract_gate(spark.read.parquet(scratch), table, contract_dir, strict)
     except ContractViolation:
         fs.remove_own(spark, scratch)
         raise
-    n_rows = spark.read.parquet(scratch).count()
     commit_snapshot(spark, scratch, lake_root, table, date)
-    return spark.createDataFrame([(table, dt.date.fromisoformat(run_date(date)), n_rows)], _INGEST_SCHEMA)
+    return spark.createDataFrame([(table, dt.date.fromisoformat(run_date(date)), n_rows())], _INGEST_SCHEMA)
 
 
 def load_raw(warehouse: Warehouse, lake_root: str, table: str, date: str | dt.date) -> DataFrame:
@@ -71,9 +72,9 @@ def load_raw(warehouse: Warehouse, lake_root: str, table: str, date: str | dt.da
     and leaves the raw table as it was. Returns ``(table_name, run_date, n_rows)``.
     """
     spark = warehouse.spark
-    loaded = warehouse.publish_table(read_snapshot(spark, lake_root, table, date), raw_name(table))
-    n_rows = loaded.count()
-    return spark.createDataFrame([(table, dt.date.fromisoformat(run_date(date)), n_rows)], _INGEST_SCHEMA)
+    rows, n_rows = counted(read_snapshot(spark, lake_root, table, date))
+    warehouse.publish_table(rows, raw_name(table))
+    return spark.createDataFrame([(table, dt.date.fromisoformat(run_date(date)), n_rows())], _INGEST_SCHEMA)
 
 
 def _ingest_one(source: TableReader, warehouse: Warehouse, lake_root: str, table: str, date, contract_dir, strict):
@@ -128,45 +129,65 @@ def publish_staging_views(warehouse: Warehouse) -> None:
         warehouse.publish_view(model, view_sql(model, warehouse.name(raw)))
 
 
-def build_marts(warehouse: Warehouse, full_refresh: bool = False, parallelism: int = 6) -> None:
-    """Publish the six marts from the staging views; ``fact_sales`` incrementally when it exists."""
+def build_marts(warehouse: Warehouse, full_refresh: bool = False, parallelism: int = 6) -> dict[str, int]:
+    """Publish the six marts from the staging views; ``fact_sales`` incrementally when it exists.
+
+    Returns the number of rows of each mart but ``fact_sales``, of which a run may write only a part.
+    """
     read = warehouse.read
+
+    def publish(mart: str, df: DataFrame) -> int:
+        rows, n_rows = counted(df)
+        warehouse.publish_table(rows, mart)
+        return n_rows()
+
     builders = {
-        "dim_customers": lambda: warehouse.publish_table(with_short_ids(marts.dim_customers, read("stg_customers")), "dim_customers"),
-        "dim_sellers": lambda: warehouse.publish_table(with_short_ids(marts.dim_sellers, read("stg_sellers")), "dim_sellers"),
-        "dim_products": lambda: warehouse.publish_table(
-            marts.dim_products(read("stg_products"), read("stg_category_translations")), "dim_products"
-        ),
+        "dim_customers": lambda: publish("dim_customers", with_short_ids(marts.dim_customers, read("stg_customers"))),
+        "dim_sellers": lambda: publish("dim_sellers", with_short_ids(marts.dim_sellers, read("stg_sellers"))),
+        "dim_products": lambda: publish("dim_products", marts.dim_products(read("stg_products"), read("stg_category_translations"))),
         "fact_sales": lambda: fact_sales_incremental(
             warehouse, read("stg_order_items"), read("stg_orders"), full_refresh=full_refresh
         ),
-        "fact_payments": lambda: warehouse.publish_table(
-            with_short_ids(marts.fact_payments, read("stg_order_payments"), read("stg_orders")), "fact_payments"
-        ),
-        "fact_reviews": lambda: warehouse.publish_table(
-            with_short_ids(marts.fact_reviews, read("stg_order_reviews"), read("stg_orders")), "fact_reviews"
-        ),
+        "fact_payments": lambda: publish("fact_payments", with_short_ids(marts.fact_payments, read("stg_order_payments"), read("stg_orders"))),
+        "fact_reviews": lambda: publish("fact_reviews", with_short_ids(marts.fact_reviews, read("stg_order_reviews"), read("stg_orders"))),
     }
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        for f in [pool.submit(builders[m]) for m in MART_TABLES]:
-            f.result()
+        running = {m: pool.submit(builders[m]) for m in MART_TABLES}
+        results = {m: f.result() for m, f in running.items()}
+    del results["fact_sales"]
+    return results
 
 
-def relation_counts(warehouse: Warehouse, relations: Sequence[str], parallelism: int = 8) -> DataFrame:
-    """``(relation, kind, n_rows)`` for published relations; the counts run concurrently."""
+def relation_counts(
+    warehouse: Warehouse, relations: Sequence[str], parallelism: int = 8, known: Mapping[str, int] | None = None
+) -> DataFrame:
+    """``(relation, kind, n_rows)`` for published relations; the counts run concurrently.
+
+    Relations in ``known``, whose rows the caller has counted while writing them, are not read.
+    """
+    known = known or {}
+
+    def count(relation: str) -> int:
+        return known[relation] if relation in known else warehouse.read(relation).count()
+
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        rows = list(pool.map(lambda r: (r, warehouse.kind(r), warehouse.read(r).count()), relations))
+        rows = list(pool.map(lambda r: (r, warehouse.kind(r), count(r)), relations))
     return warehouse.spark.createDataFrame(rows, "relation string, kind string, n_rows bigint")
 
 
-def build_star_schema(warehouse: Warehouse, full_refresh: bool = False) -> DataFrame:
-    """Publish the nine staging views, then the six marts; returns ``(relation, kind, n_rows)``."""
+def build_star_schema(warehouse: Warehouse, full_refresh: bool = False, loaded: Mapping[str, int] | None = None) -> DataFrame:
+    """Publish the nine staging views, then the six marts; returns ``(relation, kind, n_rows)``.
+
+    ``loaded`` has the number of rows of the raw tables that the caller has just loaded. It is also that of
+    their staging views, which keep every row, so these are not counted again.
+    """
     missing = [STAGING_MODELS[m][0] for m in STAGING_VIEWS if not warehouse.exists(STAGING_MODELS[m][0])]
     if missing:
         raise ValueError(f"raw tables never loaded: {', '.join(missing)}; no mart was replaced")
     publish_staging_views(warehouse)
-    build_marts(warehouse, full_refresh=full_refresh)
-    return relation_counts(warehouse, STAGING_VIEWS + MART_TABLES)
+    known = {m: loaded[STAGING_MODELS[m][0]] for m in STAGING_VIEWS if STAGING_MODELS[m][0] in (loaded or {})}
+    known |= build_marts(warehouse, full_refresh=full_refresh)
+    return relation_counts(warehouse, STAGING_VIEWS + MART_TABLES, known=known)
 
 
 def run_check_suite(warehouse: Warehouse) -> DataFrame:
@@ -189,8 +210,8 @@ def nightly_refresh(
     never been loaded the run stops after the ingest without replacing any mart. Failing tests
     are reported, not undone.
     """
-    daily_ingest(source, warehouse, lake_root, date, tables, contract_dir)
-    build_star_schema(warehouse)
+    report = daily_ingest(source, warehouse, lake_root, date, tables, contract_dir).collect()
+    build_star_schema(warehouse, loaded={raw_name(r.table_name): r.n_rows for r in report if r.status == "loaded"})
     return run_check_suite(warehouse)
 
 

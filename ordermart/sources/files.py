@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 TableReader = Callable[[str], DataFrame]
 
@@ -13,6 +14,15 @@ TableReader = Callable[[str], DataFrame]
 COMPRESSION = "zstd"
 
 
+def counted(df: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """``df``, whose rows are counted while it is written, and a function that gives their number afterwards.
+
+    Write it once and as it is: tasks before a shuffle may run twice, and their rows would count twice.
+    """
+    written = Observation()
+    return df.observe(written, F.count(F.lit(1)).alias("n_rows")), lambda: written.get["n_rows"]
+
+
 def parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")

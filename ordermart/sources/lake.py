@@ -22,7 +22,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.sources import fs
-from ordermart.sources.files import COMPRESSION
+from ordermart.sources.files import COMPRESSION, counted
 from ordermart.sources.lease import Lease, LeaseLost, lease_files
 
 
@@ -94,11 +94,10 @@ def write_snapshot(df: DataFrame, root: str, table: str, date: str | dt.date) ->
 
     Returns the number of rows in the snapshot.
     """
-    spark = df.sparkSession
-    scratch = stage_snapshot(df, root, table, date)
-    n_rows = spark.read.parquet(scratch).count()
-    commit_snapshot(spark, scratch, root, table, date)
-    return n_rows
+    rows, n_rows = counted(df)
+    scratch = stage_snapshot(rows, root, table, date)
+    commit_snapshot(df.sparkSession, scratch, root, table, date)
+    return n_rows()
 
 
 def read_snapshot(spark: SparkSession, root: str, table: str, date: str | dt.date) -> DataFrame:

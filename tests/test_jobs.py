@@ -71,6 +71,33 @@ def test_nightly_refresh_updates_the_fact_incrementally(spark, env):
     assert wh.read("fact_sales").count() == 8
 
 
+def test_nightly_refresh_reads_no_table_just_to_count_it(spark, env, monkeypatch):
+    wh, lake = env
+    jobs.nightly_refresh(day_one(spark).__getitem__, wh, lake, "2024-01-01", TABLES)
+    read, frame = [], type(spark.range(0))
+    count = frame.count
+    monkeypatch.setattr(frame, "count", lambda df: read.append(df.columns) or count(df))
+    jobs.nightly_refresh(day_two(spark).__getitem__, wh, lake, "2024-01-02", TABLES)
+    # A run writes only some months of the sales fact, so that one is still read.
+    assert [columns for columns in read if "order_id" not in columns or "purchase_month" not in columns] == []
+
+
+def test_build_tells_the_rows_that_its_relations_hold(spark, env):
+    wh, lake = env
+    # Made-up changes: every item and seller comes twice, one seller has no values, and there is no payment.
+    tables = dict(day_two(spark))
+    tables["raw_order_items"] = tables["raw_order_items"].union(tables["raw_order_items"])
+    sellers = tables["raw_sellers"]
+    tables["raw_sellers"] = sellers.union(sellers).union(spark.createDataFrame([(None,) * len(sellers.columns)], sellers.schema))
+    tables["raw_order_payments"] = tables["raw_order_payments"].limit(0)
+    report = jobs.daily_ingest(tables.__getitem__, wh, lake, "2024-01-01", TABLES).collect()
+    loaded = {r.table_name: r.n_rows for r in report}
+    assert loaded == {t: tables[t].count() for t in TABLES} and loaded["raw_order_payments"] == 0
+    built = {r.relation: r.n_rows for r in jobs.build_star_schema(wh, loaded=loaded).collect()}
+    assert built == {relation: wh.read(relation).count() for relation in built} and len(built) == 15
+    assert built["fact_payments"] == 0 and built["stg_order_items"] == 20
+
+
 def test_nightly_refresh_without_orders_raises_and_replaces_nothing(spark, env):
     wh, lake = env
     broken = dict(day_one(spark))
