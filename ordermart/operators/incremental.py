replay_snapshot: no table is read only to count it

Symptom: after restoring all raw tables, whose rows it had just counted, a replay counted them again through the staging views, and read the rebuilt sales fact once more for its number of rows.
Evidence: on 11 MB of tables replay_snapshot read 2,112,044 rows in 76 table scans (3,334,338 in 122 before writes counted their own rows).
Fix: the replay hands its counts to the build, and a full build of the sales fact counts the rows as they are written, after the last shuffle. A first build without any fact row, which used to fail, now works too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1358 -> 1273 s, shuffle 3.30 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 6.38 -> 6.37 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 7815 -> 4901 s, shuffle 19.76 -> 19.76 GB, spill 0.00 -> 0.00 GB, read 38.26 -> 38.26 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1284 -> 1263 s, shuffle 3.22 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 6.29 -> 6.29 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -99,6 +99,7 @@ class IncrementalResult:
     batch_rows: int | None
     replaced_rows: int | None
     months_rewritten: tuple[str, ...] = ()
+    rows_built: int | None = None  # all rows of the fact after a full build
 
 
 # Table property holding the stored fact's high-water mark, written after each build or run.
@@ -117,19 +118,22 @@ def stored_mark(warehouse: Warehouse, relation: str, stored: DataFrame):
     return high_water_mark(stored).first()["mark"]
 
 
-def _full_build(warehouse: Warehouse, stg_order_items: DataFrame, stg_orders: DataFrame, relation: str, buckets: int | None) -> DataFrame:
-    fact = with_purchase_month(with_short_ids(fact_sales, stg_order_items, stg_orders))
-    # The mark is gathered while the fact is written.
+def _full_build(
+    warehouse: Warehouse, stg_order_items: DataFrame, stg_orders: DataFrame, relation: str, buckets: int | None
+) -> tuple[DataFrame, IncrementalResult]:
+    # The mark and the number of rows are gathered while the fact is written.
     written = Observation()
-    fact = fact.observe(written, F.max("updated_at").cast("string").alias("mark"))
-    return warehouse.publish_partitions(
-        fact,
+    measures = F.max("updated_at").cast("string").alias("mark"), F.count(F.lit(1)).alias("n_rows")
+    fact = warehouse.publish_partitions(
+        with_purchase_month(with_short_ids(fact_sales, stg_order_items, stg_orders)),
         relation,
         PARTITION_COLUMN,
         properties=lambda: _mark_property(written.get["mark"]),
         buckets=(FACT_SALES_KEY[0], buckets) if buckets else None,
         find_by=FACT_SALES_KEY[0],
+        measure=lambda rows: rows.observe(written, *measures),
     )
+    return fact, IncrementalResult("full", None, None, None, rows_built=written.get["n_rows"])
 
 
 def may_hold(stored: DataFrame, batch_keys: DataFrame) -> DataFrame:
@@ -171,7 +175,7 @@ def fact_sales_incremental(
     """
     warehouse.finish_swap(relation)
     if full_refresh or not warehouse.exists(relation):
-        return _full_build(warehouse, stg_order_items, stg_orders, relation, buckets), IncrementalResult("full", None, None, None)
+        return _full_build(warehouse, stg_order_items, stg_orders, relation, buckets)
     spark = warehouse.spark
     shared_dir(spark)
     stored = warehouse.read(relation)
@@ -181,7 +185,7 @@ def fact_sales_incremental(
         stored = with_purchase_month(stored)
     mark = stored_mark(warehouse, relation, stored)
     if mark is None:
-        return _full_build(warehouse, stg_order_items, stg_orders, relation, buckets), IncrementalResult("full", None, None, None)
+        return _full_build(warehouse, stg_order_items, stg_orders, relation, buckets)
     batch = with_purchase_month(
         with_short_ids(fact_sales, stg_order_items, stg_orders.where(F.col("updated_at") > zoneless(mark)))
     )
@@ -222,7 +226,7 @@ def fact_sales_incremental(
 
 def full_refresh(warehouse: Warehouse, stg_order_items: DataFrame, stg_orders: DataFrame, relation: str = "fact_sales", buckets: int | None = None) -> DataFrame:
     """Rebuild the sales fact from scratch, ignoring the stored table, and publish it."""
-    return _full_build(warehouse, stg_order_items, stg_orders, relation, buckets)
+    return _full_build(warehouse, stg_order_items, stg_orders, relation, buckets)[0]
 
 
 def incremental_run_summary(warehouse: Warehouse, stg_order_items: DataFrame, stg_orders: DataFrame) -> DataFrame:

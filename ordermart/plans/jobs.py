@@ -132,7 +132,7 @@ def publish_staging_views(warehouse: Warehouse) -> None:
 def build_marts(warehouse: Warehouse, full_refresh: bool = False, parallelism: int = 6) -> dict[str, int]:
     """Publish the six marts from the staging views; ``fact_sales`` incrementally when it exists.
 
-    Returns the number of rows of each mart but ``fact_sales``, of which a run may write only a part.
+    Returns the number of rows of each mart that was written whole.
     """
     read = warehouse.read
 
@@ -147,15 +147,14 @@ def build_marts(warehouse: Warehouse, full_refresh: bool = False, parallelism: i
         "dim_products": lambda: publish("dim_products", marts.dim_products(read("stg_products"), read("stg_category_translations"))),
         "fact_sales": lambda: fact_sales_incremental(
             warehouse, read("stg_order_items"), read("stg_orders"), full_refresh=full_refresh
-        ),
+        )[1].rows_built,
         "fact_payments": lambda: publish("fact_payments", with_short_ids(marts.fact_payments, read("stg_order_payments"), read("stg_orders"))),
         "fact_reviews": lambda: publish("fact_reviews", with_short_ids(marts.fact_reviews, read("stg_order_reviews"), read("stg_orders"))),
     }
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         running = {m: pool.submit(builders[m]) for m in MART_TABLES}
-        results = {m: f.result() for m, f in running.items()}
-    del results["fact_sales"]
-    return results
+        written = {m: f.result() for m, f in running.items()}
+    return {m: n_rows for m, n_rows in written.items() if n_rows is not None}
 
 
 def relation_counts(
@@ -228,7 +227,7 @@ def replay_snapshot(warehouse: Warehouse, lake_root: str, date: str | dt.date, t
             raise SnapshotNotFound(f"no snapshot of {t} for {run_date(date)}")
     with ThreadPoolExecutor(max_workers=4) as pool:
         rows = list(pool.map(lambda t: (t, load_raw(warehouse, lake_root, t, date).first()["n_rows"]), tables))
-    build_star_schema(warehouse, full_refresh=True)
+    build_star_schema(warehouse, full_refresh=True, loaded={raw_name(t): n for t, n in rows})
     return spark.createDataFrame(rows, "table_name string, n_rows bigint")
 
 

@@ -186,6 +186,7 @@ class Warehouse:
         properties: Callable[[], dict[str, str]] | None = None,
         buckets: tuple[str, int] | None = None,
         find_by: str | None = None,
+        measure: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
         """Store ``df`` as partitions of table ``relation``, partitioned by ``partition_column``.
 
@@ -193,6 +194,7 @@ class Warehouse:
         ``replace`` but absent from ``df`` leave the table (their files stay); with ``replace=None``
         the whole table is replaced. All other partitions keep their folders, so a run rewrites
         only what changed. ``properties`` is called after the write and describes the new rows.
+        ``measure`` may observe the rows as they are written: after the last shuffle, so that none counts twice.
 
         With ``buckets``, a column and a number, the rows of every partition are hashed into so many
         sorted files. A join on that column then reads the table where it lies and shuffles only the other
@@ -219,14 +221,14 @@ class Warehouse:
             # that Spark needs to write buckets is dropped again; its files stay.
             column, n = buckets
             files = f"{relation}__files_{uuid.uuid4().hex[:8]}"
-            writer = df.repartition(n, column).write.mode("errorifexists").partitionBy(partition_column).bucketBy(n, column).sortBy(column)
+            writer = measure(df.repartition(n, column)).write.mode("errorifexists").partitionBy(partition_column).bucketBy(n, column).sortBy(column)
             writer.options(**options).option("path", version).saveAsTable(f"{self.database}.{files}")
             self.spark.sql(f"DROP TABLE {self.name(files)}")
         else:
             # Adaptive execution sizes the files: a large partition is split across tasks, small ones
             # are combined, and no task writes one small file per partition it happens to hold.
             rows = with_short_ids(lambda rows: rows.hint("rebalance", partition_column), df)
-            rows.write.mode("errorifexists").options(**options).partitionBy(partition_column).parquet(version)
+            measure(rows).write.mode("errorifexists").options(**options).partitionBy(partition_column).parquet(version)
         # Folder names carry the partition values path-escaped (%XX), as Spark writes them.
         folders = {
             unquote(n.split("=", 1)[1]): f"{version}/{n}"

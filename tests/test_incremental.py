@@ -30,6 +30,15 @@ def test_first_run_builds_everything(spark, warehouse):
     assert run.mode == "full" and fact.count() == 7
 
 
+@pytest.mark.parametrize("buckets", [None, 8])
+def test_full_build_tells_its_rows(spark, warehouse, buckets):
+    items, orders = _inputs(day_one(spark))
+    fact, run = incremental.fact_sales_incremental(warehouse, items.union(items), orders, buckets=buckets)
+    assert run.rows_built == fact.count() == 14
+    fact, run = incremental.fact_sales_incremental(warehouse, items, orders.limit(0), full_refresh=True, buckets=buckets)
+    assert run.rows_built == fact.count() == 0 and incremental.MARK_PROPERTY not in warehouse.properties("fact_sales")
+
+
 def test_day_two_incremental_then_full_refresh(spark, warehouse):
     incremental.fact_sales_incremental(warehouse, *_inputs(day_one(spark)))
     assert incremental.high_water_mark(warehouse.read("fact_sales")).first().mark.isoformat() == "2018-01-05T12:00:00"

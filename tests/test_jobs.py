@@ -118,6 +118,16 @@ def test_replay_brings_back_an_earlier_day(spark, env):
     assert wh.read("raw_orders").count() == 6
 
 
+def test_replay_reads_no_table_just_to_count_it(spark, env, monkeypatch):
+    wh, lake = env
+    jobs.daily_ingest(day_one(spark).__getitem__, wh, lake, "2024-01-01", TABLES)
+    read, frame = [], type(spark.range(0))
+    count = frame.count
+    monkeypatch.setattr(frame, "count", lambda df: read.append(df.columns) or count(df))
+    jobs.replay_snapshot(wh, lake, "2024-01-01", TABLES)
+    assert read == [], read
+
+
 def test_fact_stream_resumes_from_its_checkpoint(spark, scratch_dir):
     raw = day_two(spark)
     orders = raw["raw_orders"]
