@@ -200,16 +200,22 @@ def fact_sales_incremental(
     if summary["n"] == 0:
         return warehouse.read(relation), IncrementalResult("incremental", mark, 0, 0, ())
     keys = list(FACT_SALES_KEY)
-    batch_keys = batch.select(*keys).distinct()
+    batch_keys = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("batch_rows"))
     small = summary["n"] <= BROADCAST_KEYS
-    # Stored rows replaced by the batch, from a narrow scan of the key columns.
-    hits = may_hold(stored, batch_keys).select(*keys, PARTITION_COLUMN).join(F.broadcast(batch_keys) if small else batch_keys, keys, "left_semi").distinct().persist()
-    try:
-        months = {r[0] for r in hits.select(PARTITION_COLUMN).distinct().collect()}
-        replaced = batch.join(hits.select(*keys), keys, "left_semi").count() if months else 0
-    finally:
-        hits.unpersist()
-    months = sorted(months | set(summary["months"]))
+    # Keys that are stored already, from a narrow scan of the key columns: how many batch rows replace
+    # them, and the months that hold them.
+    hits = (
+        may_hold(stored, batch)
+        .select(*keys, PARTITION_COLUMN)
+        .join(F.broadcast(batch_keys) if small else batch_keys, keys)
+        .groupBy(*keys, "batch_rows")
+        .agg(F.collect_set(PARTITION_COLUMN).alias("months"))
+        .groupBy("months")
+        .agg(F.sum("batch_rows").alias("batch_rows"))
+        .collect()
+    )
+    replaced = sum(r["batch_rows"] for r in hits)
+    months = sorted({month for r in hits for month in r["months"]} | set(summary["months"]))
     touched = stored if unpartitioned else stored.where(F.col(PARTITION_COLUMN).isin(months))
     rebuilt = upsert_by_key(touched, batch, small_batch=small)
     # Every batch row is newer than every kept row, so the batch's maximum is the new mark.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordermart.operators import incremental, marts
 from ordermart.operators.staging import stage
@@ -113,6 +114,21 @@ def test_a_key_moving_to_another_month_leaves_its_old_month(spark, warehouse):
     assert warehouse.partitions("fact_sales") == ["2018-02"] and fact.count() == 1
 
 
+def test_repeated_keys_in_several_months_are_all_replaced(spark, warehouse):
+    schema_orders = day_one(spark)["raw_orders"].schema
+    items = day_one(spark)["raw_order_items"].where("order_id = 'o6'").limit(1)
+    # Made-up rows: order o6 is stored for two months, then comes twice in a third; one of its items has no number.
+    without_number = items.withColumn("order_item_id", F.lit(None).cast(items.schema["order_item_id"].dataType))
+    items = stage("stg_order_items", items.union(without_number))
+    first = [("o6", "c3", "created", f"2018-0{month}-01 00:00:00", None, None, None) for month in (1, 2)]
+    later = [("o6", "c3", "created", "2018-03-01 00:00:00", None, None, None)] * 2
+    incremental.fact_sales_incremental(warehouse, items, stage("stg_orders", spark.createDataFrame(first, schema_orders)))
+    fact, run = incremental.fact_sales_incremental(warehouse, items, stage("stg_orders", spark.createDataFrame(later, schema_orders)))
+    assert (run.batch_rows, run.replaced_rows, run.months_rewritten) == (4, 2, ("2018-01", "2018-02", "2018-03"))
+    held = {(r.purchase_month, r.order_item_id is None): r["count"] for r in fact.groupBy("purchase_month", "order_item_id").count().collect()}
+    assert held == {("2018-01", True): 1, ("2018-02", True): 1, ("2018-03", True): 2, ("2018-03", False): 2}
+
+
 def test_unpartitioned_stored_fact_is_rewritten_whole(spark, warehouse):
     items, orders = _inputs(day_one(spark))
     warehouse.publish_table(marts.fact_sales(items, orders), "fact_sales")
